@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import is_record
-from reeltally.maintenance.product import load_ratings
+from reeltally.maintenance.product import load_ratings, restate_titles
 from reeltally.model import (
     BRONZE_MOVIES,
     BRONZE_RATINGS,
     DOUBLE,
     LONG,
     RATINGS_HEADER,
+    SILVER,
     STRING,
     TIMESTAMP,
     Table,
@@ -73,5 +74,14 @@ def publish_deliveries(
     bronze = transaction.append(
         BRONZE_RATINGS.extended(run_key=LONG), bronze_ratings(typed, run_time)
     )
+    load_ratings(transaction, bronze, _publish_catalog(transaction, movies, run_time))
+
+
+def _publish_catalog(transaction: Transaction, movies: DataFrame, run_time: datetime) -> DataFrame:
+    """Replace Bronze movies, carrying any changed titles into what is already published."""
+    old = transaction.read(BRONZE_MOVIES).select("movie_id", "title")
     catalog = transaction.overwrite(BRONZE_MOVIES, bronze_movies(movies, run_time))
-    load_ratings(transaction, bronze, catalog)
+    changed = old.union(catalog.select(old.columns)).groupBy(old.columns).count().where("count = 1")
+    if transaction.folders(SILVER) and not changed.isEmpty():
+        restate_titles(transaction, catalog)
+    return catalog

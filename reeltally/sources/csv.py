@@ -47,9 +47,10 @@ def read_csv_stream(spark: SparkSession, folder: str, header: Collection[str]) -
 
 
 def split_lines(lines: DataFrame, header: Collection[str], line: str = "csv_line") -> DataFrame:
-    """Add one text column per header name to every line, blank ones included."""
+    """Add one text column per header name to every line; a blank line gets only nulls."""
     fields = {name: csv_field("_fields", at) for at, name in enumerate(header, start=1)}
-    return lines.withColumn("_fields", csv_fields(line)).withColumns(fields).drop("_fields")
+    pieces = F.when(is_record(line), csv_fields(line))
+    return lines.withColumn("_fields", pieces).withColumns(fields).drop("_fields")
 
 
 def parse_lines(lines: DataFrame, header: Collection[str], line: str = "csv_line") -> DataFrame:
