@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from reeltally.functions.calendar import month_start
 from reeltally.operators.joins import lookup
 from reeltally.plans.layers import dated_ratings
+from reeltally.storage.scratch import materialize
 
 
 def profiles(ratings: DataFrame) -> DataFrame:
     """Each user's activity, their mean, and everyone's mean for the movies they rated."""
     rated = dated_ratings(ratings, "user_id", "movie_id")
-    movie_means = rated.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    # Once stored, the means have a known size, which can spare the ratings a shuffle.
+    movie_means = materialize(rated.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
     taste = (
         lookup(rated, movie_means, "movie_id")
         .groupBy("user_id")

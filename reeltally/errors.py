@@ -1,5 +1,12 @@
 """Errors that callers are expected to handle."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class DataQualityError(Exception):
     """A source is missing or unusable, or the data fails a quality gate."""
@@ -7,3 +14,14 @@ class DataQualityError(Exception):
 
 class CommitConflictError(Exception):
     """Another writer committed first. Nothing was published, so the step can be run again."""
+
+
+@contextmanager
+def required_source(path: str) -> Iterator[None]:
+    """Turn Spark's failure to find any file at `path` into a `DataQualityError` naming it."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise DataQualityError(f"No source file at {path}") from error
+        raise

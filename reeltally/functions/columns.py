@@ -18,6 +18,15 @@ def zero_if_null(column: ColumnOrName) -> Column:
     return F.coalesce(column, F.lit(0))
 
 
+def computed_once(column: Column) -> Column:
+    """A costly value that later filters must reuse.
+
+    The optimizer copies an ordinary column's expression into every place that a filter uses it.
+    It never moves a filter past a generator, even one that yields a single row.
+    """
+    return F.explode_outer(F.array(column))
+
+
 def sums(names: Iterable[str]) -> list[Column]:
     """One sum per column, each keeping its column's name."""
     return [F.sum(name).alias(name) for name in names]

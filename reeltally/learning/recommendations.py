@@ -7,9 +7,6 @@ step scores every movie for every user, so the cost is linear in the ratings.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +17,20 @@ from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.joins import lookup, side_by_side
 from reeltally.operators.ordered import scan, slice_in_order
 from reeltally.operators.ranking import top_per_group
+from reeltally.operators.spectral import spectral_profiles
 from reeltally.storage.folders import ParquetFolders
-from reeltally.storage.scratch import checkpoint_measuring, materialize
+from reeltally.storage.scratch import materialize
 
 RECOMMENDATIONS = Table(
     "gold/recommendations", columns(user_id=LONG, rank=INT, movie_id=LONG, score=DOUBLE)
 )
 
 _PAIR = ["user_id", "movie_id"]
-_TASTE_PASSES = 4
 # Beyond this many movies a user's taste counts as known, and they weigh no more in k-means.
 _KNOWN_TASTE = 20
 # What a rating from another segment counts for; it orders the movies a segment hasn't rated.
 _OUTSIDE_WEIGHT = 0.01
-_POSITIONS_PER_ROW = 4096
+_PLACES_PER_ROW = 4096
 
 
 def recommend(
@@ -54,11 +51,10 @@ def recommend(
         F.lit(1).alias("weight"), F.unix_date(F.max("rating_date")).alias("day")
     )
     with Bipartite(pairs, "movie_id", "user_id") as graph:
-        tastes = materialize(_tastes(graph, dimensions=segments))
+        tastes = materialize(spectral_profiles(graph, "user_id", "movie_id", dimensions=segments))
     seen = graph.edges
-    users = materialize(
-        assign_segments(tastes, segments, "known", iterations=10).drop("profile", "known")
-    )
+    tastes = tastes.withColumn("known", F.least("degree", F.lit(_KNOWN_TASTE)))
+    users = materialize(assign_segments(tastes, segments, "known", iterations=10).drop("profile"))
     chart = _segment_scores(seen, users, segments, half_life_days)
     lists = output.overwrite(RECOMMENDATIONS, first_unseen(chart, users, seen, count))
 
@@ -77,66 +73,21 @@ def first_unseen(scores: DataFrame, users: DataFrame, seen: DataFrame, count: in
     """
     order = ["negated", "movie_id"]
     sliced = slice_in_order(scores.withColumn("negated", -F.col("score")), ["segment", *order])
-    chart = materialize(
-        scan(sliced, ["segment"], order, running={"place": F.lit(1)}).select(
-            "segment", "place", "movie_id", "score"
-        )
+    ranked = scan(sliced, ["segment"], order, running={"place": F.lit(1)})
+    chart = materialize(ranked.select("segment", "place", "movie_id", "score"))
+
+    depth = F.least(F.col("degree") + count, chart.agg(F.max("place")).scalar())
+    last_of_row = F.least(F.col("start") + _PLACES_PER_ROW - 1, "depth")
+    places = (
+        users.withColumn("depth", depth)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
+        .withColumn("place", F.explode(F.sequence("start", last_of_row)))
     )
-    depth, start = F.col("degree") + count, F.col("start")
-    places = users.withColumn(
-        "start", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW)))
-    ).withColumn("place", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, depth))))
-    unseen = lookup(places, chart, ["segment", "place"], "inner").join(seen, _PAIR, "left_anti")
+    offered = lookup(places, chart, ["segment", "place"])
+    unseen = offered.join(seen.hint("merge"), _PAIR, "left_anti")
     return top_per_group(unseen, ["user_id"], ["place"], count)
 
 
-def _tastes(graph: Bipartite, dimensions: int) -> DataFrame:
-    """Each user's unit-length `profile`, by subspace iteration from hashed starting values.
-
-    Degrees are padded with their mean, so that rarely seen users and movies don't each claim a
-    direction of their own.
-    """
-    axes = [f"axis_{at}" for at in range(dimensions)]
-    edges = graph.edges
-    user_pad, movie_pad = edges.agg(
-        *(F.coalesce(F.try_divide(F.count("*"), F.approx_count_distinct(side)), F.lit(1.0)) for side in _PAIR)
-    ).first()
-    movies = edges.select("movie_id").distinct()
-    movies = movies.selectExpr("*", *(f"xxhash64('{axis}', movie_id) / 1e19 AS {axis}" for axis in axes))
-
-    cells = list(combinations_with_replacement(range(dimensions), 2))
-    padded = f"(degree + {movie_pad}D)"
-    products = {f"{i}_{j}": F.expr(f"sum({axes[i]} * {axes[j]} / {padded})") for i, j in cells}
-    for _ in range(_TASTE_PASSES):
-        echoed = graph.echo(movies, "movie_id", axes, 1 / (F.col("degree") + user_pad))
-        echoed, measured = checkpoint_measuring(echoed, **products)
-        gram = np.zeros((dimensions, dimensions))
-        for i, j in cells:
-            gram[i, j] = gram[j, i] = measured[f"{i}_{j}"] or 0.0
-        mixtures = (
-            " + ".join(f"{weight:.17e} * {axis}" for weight, axis in zip(weights, axes))
-            for weights in _orthonormalizer(gram).T
-        )
-        movies = echoed.selectExpr(
-            "movie_id", *(f"({mix}) / {padded} AS {axis}" for mix, axis in zip(mixtures, axes))
-        )
-
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)} + 1e-300)"
-    return graph.send(movies, "movie_id", axes).select(
-        "user_id",
-        "degree",
-        F.least("degree", F.lit(_KNOWN_TASTE)).alias("known"),
-        F.expr(f"array({', '.join(f'{axis} / {length}' for axis in axes)})").alias("profile"),
-    )
-
-
-def _orthonormalizer(gram: np.ndarray) -> np.ndarray:
-    """The mixing of columns that makes them orthonormal; dependent ones become zero."""
-    variances, directions = np.linalg.eigh(gram)
-    independent = variances > 1e-12 * variances.max()
-    return directions * independent / np.sqrt(np.where(independent, variances, 1.0))
-
-
 def _segment_scores(
     seen: DataFrame, users: DataFrame, segments: int, half_life_days: float
 ) -> DataFrame:
@@ -155,4 +106,5 @@ def _segment_scores(
 
 
 def _hits(lists: DataFrame, later: DataFrame, name: str) -> DataFrame:
-    return lists.join(later.select(*_PAIR).distinct(), _PAIR).agg(F.count("*").alias(name))
+    rated = later.select(*_PAIR).distinct()
+    return lists.join(rated.hint("merge"), _PAIR).agg(F.count("*").alias(name))

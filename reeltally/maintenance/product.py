@@ -81,7 +81,7 @@ def withdraw_runs(transaction: Transaction, runs: DataFrame, catalog: DataFrame)
     withdrawn = lookup(transaction.read(MONTHLY_SILVER), runs, "run_key", "left_semi")
     if months := partitions_of(MONTHLY_SILVER, withdrawn):
         remaining = lookup(transaction.read(MONTHLY_SILVER, months), runs, "run_key", "left_anti")
-        silver = transaction.replace(MONTHLY_SILVER, remaining, months)
+        silver = transaction.replace(MONTHLY_SILVER, remaining, months, rebalance=False)
         transaction.replace(MONTHLY_GOLD, titled_totals(daily_totals(silver), catalog), months)
 
 
@@ -93,7 +93,7 @@ def restate_titles(transaction: Transaction, catalog: DataFrame) -> None:
         stale = compared.where(~F.col("title").eqNullSafe(F.col("wanted")))
         if months := partitions_of(table, stale):
             untitled = transaction.read(table, months).drop("title")
-            transaction.replace(table, enrich(untitled, catalog, "title"), months)
+            transaction.replace(table, enrich(untitled, catalog, "title"), months, rebalance=False)
 
 
 def gold_changes(before: Snapshot, after: Snapshot) -> DataFrame:

@@ -20,33 +20,35 @@ _SIGNATURE_SLACK = 0.15
 
 
 def near_duplicate_sets(
-    memberships: DataFrame,
-    min_size: int,
-    min_similarity: float = 0.5,
-    sets_per_part: int = SETS_PER_PART,
+    memberships: DataFrame, min_similarity: float = 0.5, sets_per_part: int = SETS_PER_PART
 ) -> DataFrame:
-    """Pairs of sets as (low, high, similarity), where similarity is exact and high enough.
+    """Pairs of sets, in both directions, as (anchor, partner, shared, similarity).
 
-    `memberships` has two columns, the set and the member, without nulls or repeats. The only
-    error is a missed pair, which is rare from a similarity of 0.5 on.
+    `memberships` has stored (id, member) rows without nulls or repeats. Candidates are counted
+    exactly, so the only error is a missed pair, which is rare from a similarity of 0.5 on.
     """
-    memberships = materialize(memberships.toDF("id", "member"))
-    signatures = materialize(_signatures(memberships).where(F.col("size") >= min_size))
-
+    signatures = materialize(_signatures(memberships))
     likely = _candidates(signatures, sets_per_part)
     for end in ("low", "high"):
         likely = lookup(likely, signatures.toDF(end, f"{end}_size", f"{end}_signature"), end)
     agreeing = F.size(F.array_intersect("low_signature", "high_signature"))
-    likely = likely.where(
-        agreeing >= (min_similarity - _SIGNATURE_SLACK) * BANDS * HASHES_PER_BAND
-    ).select("low", "high", (F.col("low_size") + F.col("high_size")).alias("sizes"))
-
+    enough = (min_similarity - _SIGNATURE_SLACK) * BANDS * HASHES_PER_BAND
+    sizes = (F.col("low_size") + F.col("high_size")).alias("sizes")
+    likely = materialize(likely.where(agreeing >= enough).select("low", "high", sizes))
+
+    lows = lookup(memberships.toDF("low", "member"), likely, "low", "inner")
+    highs = lookup(memberships.toDF("high", "member"), likely, "high", "left_semi")
+    shared = F.count("*")
+    directions = [
+        F.struct(F.col(anchor).alias("anchor"), F.col(partner).alias("partner"))
+        for anchor, partner in (("low", "high"), ("high", "low"))
+    ]
     return (
-        lookup(memberships.toDF("low", "member"), materialize(likely), "low", "inner")
-        .join(memberships.toDF("high", "member"), ["high", "member"])
+        lows.join(highs, ["high", "member"])
         .groupBy("low", "high")
-        .agg((F.count("*") / (F.max("sizes") - F.count("*"))).alias("similarity"))
+        .agg(shared.alias("shared"), (shared / (F.max("sizes") - shared)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .select(F.inline(F.array(*directions)), "shared", "similarity")
     )
 
 
@@ -92,5 +94,5 @@ def _candidates(signatures: DataFrame, sets_per_part: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("id").alias("high"),
     )
-    pairs = lows.join(highs, ["bucket", "part"]).where(F.col("low") < F.col("high"))
-    return pairs.select("low", "high").distinct()
+    pairs = lows.join(highs.hint("merge"), ["bucket", "part"])
+    return pairs.where(F.col("low") < F.col("high")).select("low", "high").distinct()

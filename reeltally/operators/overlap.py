@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +44,15 @@ def set_overlaps(
 ) -> DataFrame:
     """Pairs of sets, in both directions, as (anchor, partner, shared, similarity).
 
-    `memberships` has two integer columns, the set and the member, without nulls or repeats.
+    `memberships` has stored (id, member) rows without nulls or repeats, and the ids are longs.
     Similarity is the members in both sets over the members in either. With `top`, the result is
     sure to hold only each anchor's `top` most similar partners, lowest id first on a tie.
     """
-    entries = _entries(materialize(memberships.toDF("id", "member")), min_shared)
-    work = entries.groupBy("id").agg(F.sum("degree").alias("work"))
-    total, longest = entries.agg(F.sum(F.col("degree").cast("double")), F.max("degree")).first()
+    entries = _entries(memberships, min_shared)
+    work = materialize(
+        entries.groupBy("id").agg(F.sum("degree").alias("work"), F.max("degree").alias("longest"))
+    )
+    total, longest = work.agg(F.sum(F.col("work").cast("double")), F.max("longest")).first()
 
     cores = memberships.sparkSession.sparkContext.defaultParallelism
     tiles = max(cores, math.ceil((total or 0) / additions_per_tile))
@@ -68,11 +71,12 @@ def set_overlaps(
     partners = entries.withColumn("tile_column", hash_bucket(tile_columns, "id"))
     tile = (F.col("tile_row") * tile_columns + F.col("tile_column")).cast("int")
 
-    def count(rows):
+    def count(rows: pa.Table) -> pa.Table:
         return overlap_tiles.count_tile(rows, min_shared, min_similarity, top)
 
     counts = (
         _as_arrays(anchors, "tile_row", "anchor", ["id", "size", "busy", "split"])
+        .hint("merge")
         .join(_as_arrays(partners, "tile_column", "partner", ["id", "size", "busy"]), "member")
         .withColumn("tile", tile)
         .repartitionById(tile_rows * tile_columns, "tile")
@@ -91,9 +95,8 @@ def _entries(memberships: DataFrame, min_shared: int) -> DataFrame:
     """The memberships that can link two sets, with the set's size and bits and member's degree."""
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     busiest = degrees.orderBy(F.desc("degree"), "member").take(min(min_shared - 1, _BUSY_BITS))
-    bit = F.coalesce(
-        *(F.when(F.col("member") == row.member, 1 << at) for at, row in enumerate(busiest)), F.lit(0)
-    )
+    bits = [F.when(F.col("member") == row.member, 1 << at) for at, row in enumerate(busiest)]
+    bit = F.coalesce(*bits, F.lit(0))
     sets = memberships.groupBy("id").agg(
         F.count("*").alias("size"), F.bit_or(bit).cast("byte").alias("busy")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.context import context_columns
-from reeltally.functions.columns import zero_if_null
+from reeltally.functions.columns import computed_once, zero_if_null
 from reeltally.functions.numbers import is_malformed, parse_as
 from reeltally.functions.text import is_record
 from reeltally.model import (
@@ -24,7 +24,7 @@ from reeltally.model import (
     columns,
 )
 from reeltally.operators.joins import lookup
-from reeltally.plans.layers import bronze_ratings, typed_ratings, valid_ratings
+from reeltally.plans.layers import bronze_ratings, typed_ratings
 from reeltally.quality.refusals import report_refusals
 from reeltally.sources.csv import parse_lines, split_lines
 from reeltally.storage.folders import ParquetFolders
@@ -89,18 +89,19 @@ def quarantine_ratings(lines: DataFrame, output: ParquetFolders, run_time: datet
 
     Returns the quarantined lines.
     """
-    records = parse_lines(lines, RATINGS_HEADER)
-    accepted = valid_ratings(typed_ratings(records, keep=["line_id"]))
-    output.overwrite(ACCEPTED, bronze_ratings(accepted, run_time))
-
-    value = parse_as("rating", DOUBLE)
     reason = (
         F.when(F.col("rating").isNull(), "missing_rating")
-        .when(value.isNull(), "malformed_rating")
-        .when(~value.between(MIN_RATING, MAX_RATING), "out_of_range")
+        .when(F.col("value").isNull(), "malformed_rating")
+        .when(~F.col("value").between(MIN_RATING, MAX_RATING), "out_of_range")
     )
-    rejected = records.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return output.overwrite(QUARANTINE, rejected)
+    records = (
+        parse_lines(lines, RATINGS_HEADER)
+        .withColumn("value", computed_once(parse_as("rating", DOUBLE)))
+        .withColumn("reason", reason)
+    )
+    accepted = typed_ratings(records.where(F.col("reason").isNull()), keep=["line_id"])
+    output.overwrite(ACCEPTED, bronze_ratings(accepted, run_time))
+    return output.overwrite(QUARANTINE, records.where(F.col("reason").isNotNull()))
 
 
 def record_ingestion(

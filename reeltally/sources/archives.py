@@ -6,17 +6,17 @@ DataFrame work on those blocks, so even one large archive is parsed by many task
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from functools import partial
-from urllib.parse import quote
 
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reeltally.errors import DataQualityError
+from reeltally.errors import required_source
+from reeltally.functions.columns import computed_once
 from reeltally.functions.text import csv_field, csv_fields
 from reeltally.model import MOVIES_HEADER, RATINGS_HEADER
 from reeltally.sources import zipfiles
@@ -31,16 +31,22 @@ MEMBER_HEADERS = {RATINGS_MEMBER: RATINGS_HEADER, MOVIES_MEMBER: MOVIES_HEADER}
 # The statuses of drops whose two files can be loaded.
 USABLE = ("empty_ratings", "empty_movies", "ok")
 
+_BYTES_PER_TASK = 16 << 20
+_ARCHIVES_PER_TASK = 1_000
+
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path or glob as (archive, content), each named by its location."""
-    try:
+    with required_source(path):
         files = spark.read.format("binaryFile").load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise DataQualityError(f"No source archive at {path}") from error
-        raise
-    return files.select(F.col("path").alias("archive"), "content")
+    # Spark would start a task, and with it a Python call, for every few dozen small files.
+    count, size = files.agg(F.count("*"), F.sum("length")).first()
+    tasks = max(
+        spark.sparkContext.defaultParallelism,
+        math.ceil((size or 0) / _BYTES_PER_TASK),
+        math.ceil(count / _ARCHIVES_PER_TASK),
+    )
+    return files.select(F.col("path").alias("archive"), "content").coalesce(tasks)
 
 
 def land_archives(drops: DataFrame, folder: str) -> DataFrame:
@@ -52,9 +58,8 @@ def land_archives(drops: DataFrame, folder: str) -> DataFrame:
     named = drops.select(
         F.concat_ws("_", "archive_id", safe_name).alias("name"), F.col("zip_bytes").alias("content")
     )
-    location = folder if folder.startswith("/") else quote(folder, safe=":/@")
-    written = named.mapInArrow(partial(zipfiles.write_files, folder=location), "name string")
-    written.write.format("noop").mode("append").save()
+    write = partial(zipfiles.write_files, folder=folder)
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
     landed = read_archives(drops.sparkSession, folder).withColumn(
         "archive", F.substring_index("archive", "/", -1)
@@ -140,8 +145,8 @@ def member_records(blocks: DataFrame, member: str) -> DataFrame:
         blocks.where(_is_member(member))
         .withColumn("_names", _header_names())
         .withColumn("_positions", positions)
-        .select("archive", "member", "records_before", "_positions", F.posexplode("records"))
-        .withColumn("_fields", csv_fields("col"))
+        .select("*", F.posexplode(F.split("records", "\n")))
+        .withColumn("_fields", computed_once(csv_fields("col")))
         .select(
             "archive",
             "member",

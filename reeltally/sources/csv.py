@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.errors import DataQualityError
+from reeltally.errors import DataQualityError, required_source
+from reeltally.functions.columns import computed_once
 from reeltally.functions.text import csv_field, csv_fields, is_record
 from reeltally.model import STRING, columns
 from reeltally.storage.files import Files
@@ -28,12 +28,8 @@ _ROW_IN_TASK = (1 << 33) - 1
 
 def read_csv(spark: SparkSession, path: str, header: Collection[str]) -> DataFrame:
     """The named columns of a CSV file or folder, as text, wherever the header puts them."""
-    try:
+    with required_source(path):
         raw = spark.read.options(**_READER_OPTIONS).csv(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise DataQualityError(f"No source file at {path}") from error
-        raise
     absent = [name for name in header if name not in raw.columns]
     if absent:
         raise DataQualityError(f"The header of {path} lacks {', '.join(absent)}")
@@ -49,7 +45,7 @@ def read_csv_stream(spark: SparkSession, folder: str, header: Collection[str]) -
 def split_lines(lines: DataFrame, header: Collection[str], line: str = "csv_line") -> DataFrame:
     """Add one text column per header name to every line; a blank line gets only nulls."""
     fields = {name: csv_field("_fields", at) for at, name in enumerate(header, start=1)}
-    pieces = F.when(is_record(line), csv_fields(line))
+    pieces = computed_once(F.when(is_record(line), csv_fields(line)))
     return lines.withColumn("_fields", pieces).withColumns(fields).drop("_fields")
 
 

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.errors import required_source
 from reeltally.model import BINARY, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, columns
 
 SCHEMAS = {
@@ -49,7 +50,9 @@ MEASURE_TIME = datetime(2025, 1, 1, 12, tzinfo=timezone.utc)
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One feed, with its declared schema, which saves a pass over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    with required_source(path):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

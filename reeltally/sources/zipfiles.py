@@ -7,16 +7,22 @@ from __future__ import annotations
 
 import io
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
+from itertools import islice
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 
-BLOCK_CHARACTERS = 1 << 20
-_RECORDS_PER_BATCH = 100_000
+# Spark reads stored blocks thousands at a time, so each must be small.
+BLOCK_CHARACTERS = 8_192
+_BLOCKS_PER_BATCH = 1_000
+
+_BLANK_LINE = re.compile(r"\n *(?=\n|\Z)")
 
 BLOCK_SCHEMA = pa.schema(
     {
@@ -25,7 +31,7 @@ BLOCK_SCHEMA = pa.schema(
         "member": pa.string(),
         "header": pa.string(),
         "records_before": pa.int64(),
-        "records": pa.list_(pa.string()),
+        "records": pa.string(),
         "record_count": pa.int64(),
         "error": pa.string(),
     }
@@ -48,16 +54,14 @@ def inflate(
     batches: Iterable[pa.RecordBatch], names: Collection[str], block_characters: int
 ) -> Iterator[pa.RecordBatch]:
     """Turn (archive, content) rows into blocks of records, never holding a whole member."""
-    blocks, held = [], 0
-    for batch in batches:
-        for archive, content in zip(batch["archive"], batch["content"]):
-            for block in _archive_blocks(content.as_py(), names, block_characters):
-                blocks.append({"archive": archive.as_py(), **block})
-                held += 1 + block.get("record_count", 0)
-                if held >= _RECORDS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
-                    blocks, held = [], 0
-    yield pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
+    blocks = (
+        {"archive": archive, **block}
+        for batch in batches
+        for archive, content in zip(batch["archive"].to_pylist(), batch["content"])
+        for block in _archive_blocks(content.as_py(), names, block_characters)
+    )
+    while some := list(islice(blocks, _BLOCKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, BLOCK_SCHEMA)
 
 
 def _archive_blocks(content: bytes, names: Collection[str], size: int) -> Iterator[dict]:
@@ -82,21 +86,24 @@ def _member_blocks(member: io.BufferedIOBase, size: int) -> Iterator[dict]:
     before = 0
     while True:
         chunk = text.read(size) + text.readline()
-        records = [line for line in chunk.replace("\r\n", "\n").split("\n") if line.strip(" ")]
+        records = _BLANK_LINE.sub("", "\n" + chunk.replace("\r\n", "\n"))
+        count = records.count("\n")
         yield {
             "header": header,
             "records_before": before,
-            "records": records,
-            "record_count": len(records),
+            "records": records[1:] or None,
+            "record_count": count,
         }
         if len(chunk) < size:
             return
-        before += len(records)
+        before += count
 
 
 def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write (name, content) rows as files. A retried task replaces each file with its equal."""
-    system, base = fs.FileSystem.from_uri(folder)
+    # Hadoop leaves its URIs unescaped, and has its own name for S3.
+    uri = quote(re.sub("^s3a:", "s3:", folder), safe=":/@")
+    system, base = fs.FileSystem.from_uri(folder if folder.startswith("/") else uri)
     system.create_dir(base)
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"]):

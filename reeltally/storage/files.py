@@ -33,13 +33,15 @@ class Files:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. Returns False if the name is already taken."""
+        if self.exists(name):
+            return False
         draft = self._path(f"_draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._system.rename(draft, self._path(name))
+        return self._system.rename(draft, self._path(name))
 
     def create_temporary_folder(self, label: str) -> str:
         """Make a new, uniquely named folder that goes away when this application ends."""

@@ -12,18 +12,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+    """The folder that the session names in `spark.checkpoint.dir`.
 
-    Only a single-machine session may go without the setting: on a cluster, a local temporary
-    folder would be a different folder on every machine.
+    Only a single-machine session may go without one: on a cluster, a local temporary folder
+    would be a different folder on every machine.
     """
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reeltally-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

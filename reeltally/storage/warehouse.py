@@ -63,6 +63,10 @@ class Snapshot:
         """The folders that make up each partition of a table."""
         return self._tables.setdefault(table.folder, {})
 
+    def all_folders(self) -> set[str]:
+        parts = (part for table in self._tables.values() for part in table.values())
+        return set().union(*parts)
+
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table, or only the named partitions of it. A table never written is empty."""
         stored = self.folders(table)
@@ -102,14 +106,14 @@ class Transaction(Snapshot):
     def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that the table doesn't hold yet, and return them as stored.
 
-        Null equals null. Only the partitions that the rows fall into are searched.
+        Null equals null. Only the partitions that the rows fall into are searched, and copies
+        collapse before the shuffle, however many there are.
         """
         rows = table.conform(rows)
-        stored = self.read(table, self._touched(table, rows))
-        # An anti-join would be pushed below a distinct, and send all copies of a row to one task.
-        flagged = stored.withColumn("_seen", F.lit(True)).union(rows.withColumn("_seen", F.lit(False)))
-        distinct = flagged.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
-        return self.append(table, distinct.where(~F.col("_seen")))
+        stored = self.read(table, self._touched(table, rows)).withColumn("_stored", F.lit(True))
+        both = stored.unionByName(rows, allowMissingColumns=True)
+        distinct = both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored"))
+        return self.append(table, distinct.where(F.col("_stored").isNull()))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table's content and return the stored rows."""
@@ -185,6 +189,14 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def superseded_folders(self, oldest_kept: int) -> set[str]:
+        """The folders, relative to the root, that only versions before `oldest_kept` read.
+
+        The library never removes them; when to give up old versions is for their owner to decide.
+        """
+        earlier = (self.snapshot(version).all_folders() for version in range(1, oldest_kept))
+        return set().union(*earlier) - self.snapshot(oldest_kept).all_folders()
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all that the block writes, or nothing if it raises."""

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltally.storage.journal import Journal
 from reeltally.storage.scratch import scratch_folder
 from reeltally.storage.warehouse import Batch, Warehouse
 
+# Keeps aggregation state on disk instead of on the heap, and checkpoints only what changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamSink:
@@ -47,7 +57,8 @@ class StreamSink:
             finally:
                 updates.unpersist()
 
-        return self.writer(aggregated).outputMode("update").foreachBatch(handle).start()
+        with _default_settings(aggregated.sparkSession, _STATE_SETTINGS):
+            return self.writer(aggregated).outputMode("update").foreachBatch(handle).start()
 
     def counters(self) -> DataFrame:
         """One row with the batches taken in and the batches published, over all restarts."""
@@ -75,6 +86,19 @@ class StreamSink:
         return handle
 
 
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream started meanwhile keeps them."""
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def replay(start: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) -> None:
     """Run a stream over stored feeds, each given as its waves. `start` gets one stream per feed.
 

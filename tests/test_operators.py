@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.asof import asof_join
 from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.components import connected_components
+from reeltally.operators.copies import DistinctSets
 from reeltally.operators.minhash import near_duplicate_sets
 from reeltally.operators.ordered import SLICE, scan, slice_in_order
 from reeltally.operators.overlap import set_overlaps
@@ -120,39 +121,55 @@ def similarity(sets, a, b):
     return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
 
+def all_pairs(sets):
+    pairs = permutations(sets, 2)
+    return [(a, b, len(sets[a] & sets[b]), similarity(sets, a, b)) for a, b in pairs]
+
+
+def best(pairs, count):
+    return top_per_group(pairs, ["anchor"], [F.desc("similarity"), "partner"], count)
+
+
 @pytest.mark.parametrize("additions_per_tile", [200, 1 << 24])
 @pytest.mark.parametrize("min_shared", [1, 5, 12])
 def test_set_overlaps_are_exact(spark, sets, min_shared, additions_per_tile):
-    pairs = [(a, b, len(sets[a] & sets[b]), similarity(sets, a, b)) for a, b in permutations(sets, 2)]
     found = set_overlaps(
         memberships(spark, sets),
         min_shared,
         min_similarity=0.2,
         additions_per_tile=additions_per_tile,
     )
-    assert rows(found) == bag(*(p for p in pairs if p[2] >= min_shared and p[3] >= 0.2))
+    assert rows(found) == bag(*(p for p in all_pairs(sets) if p[2] >= min_shared and p[3] >= 0.2))
 
 
 @pytest.mark.parametrize("additions_per_tile", [200, 1 << 24])
 def test_set_overlaps_keep_the_best_partners(spark, sets, additions_per_tile):
     found = set_overlaps(memberships(spark, sets), 5, top=3, additions_per_tile=additions_per_tile)
-    best = top_per_group(found, ["anchor"], [F.desc("similarity"), "partner"], 3)
     expected = [
         (a, b)
         for a in sets
         for _, b in sorted((-similarity(sets, a, b), b) for b in sets if b != a)[:3]
     ]
-    assert rows(best, "anchor", "partner") == bag(*expected)
+    assert rows(best(found, 3), "anchor", "partner") == bag(*expected)
 
 
 @pytest.mark.parametrize("sets_per_part", [2, 1_000])
 def test_near_duplicates_are_true_and_nearly_complete(spark, sets, sets_per_part):
-    large = sorted(at for at in sets if len(sets[at]) >= 10)
-    pairs = [(a, b, similarity(sets, a, b)) for a, b in combinations(large, 2)]
-    true = bag(*(pair for pair in pairs if pair[2] >= 0.5))
-    found = rows(near_duplicate_sets(memberships(spark, sets), 10, sets_per_part=sets_per_part))
+    true = bag(*(pair for pair in all_pairs(sets) if pair[3] >= 0.5))
+    found = rows(near_duplicate_sets(memberships(spark, sets), sets_per_part=sets_per_part))
     assert found <= true
-    assert len(found) >= 0.97 * len(true) > 50
+    assert len(found) >= 0.97 * len(true) > 100
+
+
+def test_copies_are_compared_once_and_then_restored(spark):
+    sets = {at: {1, 2, 3} if at % 3 else {1, 2, 3, 4} for at in range(30)}
+    sets |= {40: {3, 4}, 50: {9}, 51: {9}}
+    distinct = DistinctSets.of(memberships(spark, sets), min_size=2)
+    assert rows(distinct.memberships.select("id").distinct()) == bag((0,), (1,), (40,))
+
+    pairs = set_overlaps(distinct.memberships, 2)
+    assert rows(distinct.expand(pairs)) == bag(*(pair for pair in all_pairs(sets) if pair[2] >= 2))
+    assert rows(best(distinct.expand(pairs, top=3), 3)) == rows(best(distinct.expand(pairs), 3))
 
 
 def test_bipartite_solves_like_a_dense_solver(spark):
@@ -170,8 +187,8 @@ def test_bipartite_solves_like_a_dense_solver(spark):
     edges = frame(spark, "m long, u long, weight long", [(*k, w) for k, w in weights.items()])
     system = frame(
         spark,
-        "m long, diagonal double, target double, tolerance double",
-        [(at, diagonal[at], target[at], 1e-9) for at in range(60)],
+        "m long, diagonal double, scale double, target double, tolerance double",
+        [(at, diagonal[at], diagonal[at], target[at], 1e-9) for at in range(60)],
     )
     with Bipartite(edges, "m", "u") as graph:
         solved = graph.solve(system, "m", 1 / (F.col("degree") + 2))

@@ -56,6 +56,8 @@ def test_a_merge_rewrites_only_touched_partitions_and_keeps_older_versions(spark
     assert rows(before.read(SPLIT)) == bag((1, 1), (2, 1), (None, 1))
     assert rows(after.read(SPLIT)) == bag((1, 1), (2, 6), (None, 6), (3, 5))
     assert before.folders(SPLIT)["1"] == after.folders(SPLIT)["1"]
+    replaced = before.folders(SPLIT)["2"] + before.folders(SPLIT)["none"]
+    assert warehouse.superseded_folders(oldest_kept=2) == set(replaced)
 
 
 def test_append_unseen_treats_nulls_as_equal(spark, warehouse):
@@ -76,7 +78,7 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    assert shared_folder(spark) in first
 
 
 def test_a_cluster_must_name_its_shared_folder():
