@@ -29,7 +29,8 @@ def rating_shapes(ratings: DataFrame, low: float = 2.0, high: float = 4.0) -> Da
         valid_ratings(ratings, "movie_id")
         .groupBy("movie_id", rating)
         .count()
-        .withColumns({"at_or_below": F.sum(count).over(ascending), "total": F.sum(count).over(whole)})
+        .withColumn("at_or_below", F.sum(count).over(ascending))
+        .withColumn("total", F.sum(count).over(whole))
         .groupBy("movie_id")
         .agg(
             F.sum(count).alias("ratings_count"),

@@ -10,7 +10,7 @@ from reeltally.functions.columns import sums, zero_if_null
 from reeltally.functions.numbers import ratio_half_up
 from reeltally.functions.ratings import published_mean
 from reeltally.functions.text import genre_names, release_year
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.rows import keep_present
 from reeltally.operators.totals import rating_totals, with_mean
@@ -27,7 +27,7 @@ def genre_months(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     dated = dated_ratings(ratings, "movie_id").withColumn("month_start", month_start("rating_date"))
     months = dated.groupBy("month_start").agg(F.count("*").alias("month_ratings"))
     genres = (
-        lookup(dated, movie_genres(catalog), "movie_id")
+        salted_lookup(dated, movie_genres(catalog).drop("title"), "movie_id")
         .groupBy("month_start", "genre")
         .agg(
             F.count("*").alias("ratings_count"),

@@ -16,7 +16,7 @@ from reeltally.analytics import (
 )
 from reeltally.model import GOLD
 from reeltally.plans.jobs import gold_daily_metrics
-from reeltally.plans.layers import enrich, movie_catalog
+from reeltally.plans.layers import movie_catalog, with_title
 from reeltally.sources.tables import read_table
 from reeltally.storage.folders import ParquetFolders
 
@@ -42,7 +42,7 @@ def sql_top_daily_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_active_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated movies of every month."""
     top = popularity.most_rated(_ratings(spark, data_dir))
-    return enrich(top, _catalog(spark, data_dir), "title").select(
+    return with_title(top, _catalog(spark, data_dir)).select(
         "month_start", "rank", "movie_id", "title", "ratings_count"
     )
 
@@ -50,7 +50,7 @@ def most_active_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten fastest risers of every week."""
     top = popularity.fastest_risers(_ratings(spark, data_dir))
-    return enrich(top, _catalog(spark, data_dir), "title").select(
+    return with_title(top, _catalog(spark, data_dir)).select(
         "week_start", "rank", "movie_id", "title", "ratings_count", "previous_count", "gain"
     )
 
@@ -68,7 +68,7 @@ def daily_avg_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which titles have stable ratings, by the spread of their daily means."""
     spread = series.stability(_days(spark, data_dir))
-    return enrich(spread, _catalog(spark, data_dir), "title").select(
+    return with_title(spread, _catalog(spark, data_dir)).select(
         "movie_id",
         "title",
         "rated_days",

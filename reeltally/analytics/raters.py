@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.calendar import month_start
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import salted_lookup
 from reeltally.plans.layers import dated_ratings
 from reeltally.storage.scratch import materialize
 
@@ -17,7 +17,7 @@ def profiles(ratings: DataFrame) -> DataFrame:
     # Once stored, the means have a known size, which can spare the ratings a shuffle.
     movie_means = materialize(rated.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
     taste = (
-        lookup(rated, movie_means, "movie_id")
+        salted_lookup(rated, movie_means, "movie_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("ratings_count"),

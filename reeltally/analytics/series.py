@@ -92,14 +92,16 @@ def spike_days(
     """Days with at least `factor` times the movie's recent daily number of ratings."""
     count = F.col("ratings_count")
     prior_count, prior_mean = _count_and_mean(-history_days, -1)
-    return _numbered(days).select(
+    compared = _numbered(days).select(
         "movie_id",
         "rating_date",
         count,
         (F.col("rating_sum") / count).alias("avg_rating"),
         zero_if_null(prior_count).alias("prior_count"),
         prior_mean.alias("prior_avg"),
-    ).where((count >= min_count) & (count * history_days >= F.col("prior_count") * factor))
+    )
+    jumps = count * history_days >= F.col("prior_count") * factor
+    return compared.where((count >= min_count) & jumps)
 
 
 def trends(days: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, for questions whose exact answer needs a large shuffle."""
+"""Estimates from summaries of fixed size, where exact answers need a large shuffle."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from reeltally.learning.evaluation import report_evaluation
 from reeltally.learning.segments import assign_segments
 from reeltally.model import DOUBLE, INT, LONG, Table, columns
 from reeltally.operators.bipartite import Bipartite
-from reeltally.operators.joins import lookup, side_by_side
+from reeltally.operators.joins import lookup, salted_lookup, side_by_side
 from reeltally.operators.ordered import scan, slice_in_order
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.spectral import spectral_profiles
@@ -98,7 +98,8 @@ def _segment_scores(
         for at in range(segments)
     ]
     return (
-        lookup(seen.withColumn("recency", F.pow(0.5, age / half_life_days)), users, "user_id")
+        salted_lookup(seen, users, "user_id")
+        .withColumn("recency", F.pow(0.5, age / half_life_days))
         .groupBy("movie_id")
         .agg(F.array(*scores).alias("scores"))
         .select("movie_id", F.posexplode("scores").alias("segment", "score"))

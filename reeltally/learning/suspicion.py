@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.calendar import HOUR
 from reeltally.functions.columns import zero_if_null
 from reeltally.model import MAX_RATING, MIN_RATING
-from reeltally.operators.joins import lookup, side_by_side
+from reeltally.operators.joins import salted_lookup, side_by_side
 from reeltally.plans.layers import dated_ratings
 from reeltally.storage.scratch import checkpoint, materialize
 
@@ -98,9 +98,10 @@ def _raid_exposure(events: DataFrame) -> DataFrame:
 
     usual = (on_other_days("extreme") + _PRIOR_EXTREME) / (on_other_days("count") + _PRIOR_RATINGS)
     surprise = _surprise(F.col("count"), F.col("extreme") / F.col("count"), usual)
+    key = ["movie_id", "rating_date", "rating"]
     raids = days.withColumn("surprise", surprise).where(F.col("extreme") > 1)
     return (
-        lookup(events, raids, ["movie_id", "rating_date", "rating"])
+        salted_lookup(events, materialize(raids.select(*key, "surprise")), key)
         .groupBy("user_id")
         .agg(F.avg(zero_if_null("surprise")).alias("raid"))
     )

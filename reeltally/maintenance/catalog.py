@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.model import BOOLEAN, INT, LONG, STRING, TIMESTAMP, Table, columns
 from reeltally.operators.asof import asof_join
-from reeltally.operators.joins import lookup, stack
+from reeltally.operators.joins import salted_lookup, stack
 from reeltally.operators.ordered import scan, slice_in_order
 from reeltally.operators.ranking import last_per_key
 from reeltally.operators.rows import keep_present
@@ -107,7 +107,7 @@ def enrich_as_of(frame: DataFrame, catalog: DataFrame, changes: DataFrame, at: C
     starting = catalog.select("movie_id", F.struct("title", "genres").alias("starting"))
     matched = asof_join(frame, versions, "movie_id", F.unix_micros(at), "since")
     listing = F.when(F.col("change_id").isNull(), F.col("starting")).otherwise(F.col("changed"))
-    return lookup(matched, starting, "movie_id").select(
+    return salted_lookup(matched, starting, "movie_id", census=frame).select(
         *frame.columns,
         listing["title"].alias("title"),
         listing["genres"].alias("genres"),

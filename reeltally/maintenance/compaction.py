@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import hash_bucket
 from reeltally.model import Table
-from reeltally.operators.joins import lookup
 from reeltally.storage.warehouse import PARTITION, Transaction, partition_name
 
 TARGET_FILE_BYTES = 128 << 20
@@ -30,6 +29,7 @@ def compact(transaction: Transaction, table: Table, target_bytes: int = TARGET_F
     if not wanted:
         return
     *first_files, total = accumulate(wanted.values(), initial=0)
+    # One row per partition.
     layout = transaction.spark.createDataFrame(
         pa.table({PARTITION: list(wanted), "_first": first_files, "_files": list(wanted.values())})
     )
@@ -40,6 +40,6 @@ def compact(transaction: Transaction, table: Table, target_bytes: int = TARGET_F
             "_place": F.xxhash64("_metadata.file_path", "_metadata.row_index"),
         }
     )
-    file_number = F.col("_first") + hash_bucket(F.col("_files"), "_place")
-    placed = lookup(rows, layout, PARTITION).repartitionById(total, file_number.cast("int"))
+    file_number = (F.col("_first") + hash_bucket(F.col("_files"), "_place")).cast("int")
+    placed = rows.join(F.broadcast(layout), PARTITION).repartitionById(total, file_number)
     transaction.replace(table, placed, wanted, rebalance=False)

@@ -131,10 +131,10 @@ def silver_compaction(
 ) -> DataFrame:
     """Per month of Silver: its content after compaction, and its files before and after."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    silver = product.MONTHLY_SILVER
+    movies, silver = movie_catalog(movies), product.MONTHLY_SILVER
     warehouse = Warehouse.temporary(spark)
     for number, wave in enumerate(in_waves(ratings, F.col("run_key"))):
-        warehouse.apply(Batch("ratings", number), product.append_silver, wave, movie_catalog(movies))
+        warehouse.apply(Batch("ratings", number), product.append_silver, wave, movies)
     before = warehouse.snapshot()
     with warehouse.transaction() as transaction:
         compact(transaction, silver, target_bytes)

@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.calendar import DAY, calendar_day, midnight, month_start
-from reeltally.functions.columns import zero_if_null
+from reeltally.functions.columns import ColumnOrName, zero_if_null
 from reeltally.model import DOUBLE, GOLD, GOLD_KEY, LONG, SILVER
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.operators.totals import combine_totals, single_totals
 from reeltally.plans.layers import (
     daily_totals,
-    enrich,
     silver_ratings,
     titled_totals,
     valid_ratings,
     with_rating_date,
+    with_title,
 )
+from reeltally.storage.scratch import materialize
 from reeltally.storage.warehouse import Snapshot, Transaction, partitions_of
 
 
@@ -78,22 +79,27 @@ def withdraw_runs(transaction: Transaction, runs: DataFrame, catalog: DataFrame)
     Minimum and maximum can't be subtracted, so the touched months are aggregated again.
     """
     runs = runs.select("run_key")
-    withdrawn = lookup(transaction.read(MONTHLY_SILVER), runs, "run_key", "left_semi")
-    if months := partitions_of(MONTHLY_SILVER, withdrawn):
-        remaining = lookup(transaction.read(MONTHLY_SILVER, months), runs, "run_key", "left_anti")
+    loaded = _monthly_values(transaction.read(MONTHLY_SILVER), "run_key")
+    if months := partitions_of(MONTHLY_SILVER, lookup(loaded, runs, "run_key", "left_semi")):
+        touched = transaction.read(MONTHLY_SILVER, months)
+        remaining = salted_lookup(touched, runs, "run_key", "left_anti")
         silver = transaction.replace(MONTHLY_SILVER, remaining, months, rebalance=False)
         transaction.replace(MONTHLY_GOLD, titled_totals(daily_totals(silver), catalog), months)
 
 
 def restate_titles(transaction: Transaction, catalog: DataFrame) -> None:
-    """Give every Silver and Gold row its movie's title in `catalog`, null if it isn't listed."""
-    wanted = catalog.select("movie_id", F.col("title").alias("wanted"))
+    """Give every Silver and Gold row its movie's title in `catalog`, null if it isn't listed.
+
+    The rows are joined only to the titles that change, which are far fewer than the catalogue's.
+    """
     for table in (MONTHLY_SILVER, MONTHLY_GOLD):
-        compared = lookup(transaction.read(table), wanted, "movie_id")
-        stale = compared.where(~F.col("title").eqNullSafe(F.col("wanted")))
+        stored = _monthly_values(transaction.read(table), "movie_id", F.col("title").alias("old"))
+        stale = materialize(with_title(stored, catalog).where(~F.equal_null("old", "title")))
         if months := partitions_of(table, stale):
-            untitled = transaction.read(table, months).drop("title")
-            transaction.replace(table, enrich(untitled, catalog, "title"), months, rebalance=False)
+            changes = stale.select("movie_id", F.struct("title").alias("new")).distinct()
+            title = F.coalesce("new", F.struct("title"))["title"]
+            rows = salted_lookup(transaction.read(table, months), changes, "movie_id")
+            transaction.replace(table, rows.withColumn("title", title), months, rebalance=False)
 
 
 def gold_changes(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -121,8 +127,10 @@ def gold_changes(before: Snapshot, after: Snapshot) -> DataFrame:
 
 def title_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per movie and former title in Gold: the new title, and the rows that were restated."""
-    old = before.read(GOLD).groupBy("movie_id", F.col("title").alias("old_title")).agg(
-        F.sum("ratings_count").alias("silver_rows"), F.count("*").alias("gold_rows")
+    old = (
+        before.read(GOLD)
+        .groupBy("movie_id", F.col("title").alias("old_title"))
+        .agg(F.sum("ratings_count").alias("silver_rows"), F.count("*").alias("gold_rows"))
     )
     new = after.read(GOLD).select("movie_id", F.col("title").alias("new_title")).distinct()
     return (
@@ -130,3 +138,8 @@ def title_changes(before: Snapshot, after: Snapshot) -> DataFrame:
         .where(~F.col("old_title").eqNullSafe(F.col("new_title")))
         .select("movie_id", "old_title", "new_title", "silver_rows", "gold_rows")
     )
+
+
+def _monthly_values(rows: DataFrame, *values: ColumnOrName) -> DataFrame:
+    """The distinct values in each month, whose first day stands in as their `rating_date`."""
+    return rows.select(_month_of_rating().alias("rating_date"), *values).distinct()

@@ -2,7 +2,8 @@ WITH editions AS (
     SELECT *, lead(from_edition) OVER (PARTITION BY rating_date, movie_id ORDER BY from_edition)
               AS to_edition
     FROM (
-        SELECT DISTINCT rating_date, movie_id, date_trunc('month', ingested_at)::DATE AS from_edition
+        SELECT DISTINCT rating_date, movie_id,
+               date_trunc('month', ingested_at)::DATE AS from_edition
         FROM valid_ratings
     )
 )

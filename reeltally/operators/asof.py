@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import salted_lookup
 from reeltally.operators.ordered import SLICE, scan, slice_in_order
 from reeltally.storage.scratch import materialize
 
@@ -34,7 +34,7 @@ def asof_join(
         F.min(since).alias("_first"), F.collect_set("_shift").alias("_shifts")
     )
     probes = (
-        lookup(facts.withColumn("_at", at), directory, key)
+        salted_lookup(facts.withColumn("_at", at), directory, key)
         .withColumn(
             "_shift", F.explode_outer(F.when(F.col("_at") >= F.col("_first"), F.col("_shifts")))
         )
@@ -43,7 +43,7 @@ def asof_join(
     )
     in_force = (F.col(since) <= F.col("_at")) & (F.col("_at") < F.col("_until"))
     return (
-        lookup(probes, periods, [key, "_shift", "_bin"])
+        salted_lookup(probes, periods, [key, "_shift", "_bin"], census=facts)
         .where(F.col("_shift").isNull() | in_force)
         .drop("_at", "_shift", "_bin", "_until")
     )

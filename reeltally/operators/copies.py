@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.operators.ranking import top_per_group
 from reeltally.storage.scratch import materialize
 
@@ -37,7 +37,8 @@ class DistinctSets:
             )
         )
         aside = sets.where(~is_large | (F.col("id") != F.col("original")))
-        return cls(sets, lookup(memberships, aside, "id", "left_anti"))
+        kept = salted_lookup(memberships, aside.select("id"), "id", "left_anti")
+        return cls(sets, materialize(kept))
 
     @property
     def copies(self) -> DataFrame:

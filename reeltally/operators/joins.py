@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is salted if it holds more than one in this many rows.
+_HOT_KEYS = 50
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -15,8 +18,8 @@ def lookup(
     """Join facts to a dimension by key; a null key matches nothing.
 
     There is no broadcast hint: Spark broadcasts the dimension while its size is under the
-    session's threshold. Beyond that both sides are shuffled, and adaptive execution splits the
-    partitions of hot keys. It can only do so if both sides come straight from a shuffle, so the
+    session's threshold. Beyond that both sides are shuffled, and adaptive execution splits
+    oversized partitions. It can only do so if both sides come straight from a shuffle, so the
     keys are recomputed here, which stops the planner from reusing an earlier aggregation's
     partitioning.
     """
@@ -25,6 +28,37 @@ def lookup(
     return facts.join(dimension.withColumns(recomputed), keys, how)
 
 
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` for rows that haven't been aggregated, where one key may hold a large share.
+
+    If the dimension is too large to broadcast, one pass over the first key column finds the hot
+    values. Their rows are spread over all shuffle partitions, and their dimension rows are copied
+    to each. Adaptive execution alone would go by compressed size, and so overlook repeated rows.
+
+    `census` is a cheaper frame with the same distribution of that key, to scan instead of `facts`.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if facts.isStreaming or _fits_broadcast(dimension):
+        return lookup(facts, dimension, keys, how)
+    fingerprint = F.xxhash64(F.col(keys[0]).cast(facts.schema[keys[0]].dataType))
+    hot = _frequent((facts if census is None else census).select(fingerprint))
+    if not hot:
+        return lookup(facts, dimension, keys, how)
+
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(fingerprint.isin(hot), partitions).otherwise(1)
+    # A row's input partition tells identical rows apart, and stays the same when a task is retried.
+    facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(facts, dimension, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of several frames, with null for the columns a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -39,3 +73,15 @@ def side_by_side(*frames: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     rows = stack(*frames)
     values = [F.max(name).alias(name) for name in rows.columns if name not in on]
     return rows.groupBy(*on).agg(*values)
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate for a frame is within the session's broadcast threshold."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _frequent(values: DataFrame) -> list[int]:
+    sketch = F.expr(f"approx_top_k(value, {_HOT_KEYS}, {40 * _HOT_KEYS})")
+    total, top = values.toDF("value").agg(F.count("*"), sketch).first()
+    return [value for value, count in top if count * _HOT_KEYS > total]

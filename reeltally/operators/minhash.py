@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import hash_bucket
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.storage.scratch import materialize
 
 # Two sets with similarity 0.5 meet in some band with a probability of about 0.998.
@@ -36,8 +36,8 @@ def near_duplicate_sets(
     sizes = (F.col("low_size") + F.col("high_size")).alias("sizes")
     likely = materialize(likely.where(agreeing >= enough).select("low", "high", sizes))
 
-    lows = lookup(memberships.toDF("low", "member"), likely, "low", "inner")
-    highs = lookup(memberships.toDF("high", "member"), likely, "high", "left_semi")
+    lows = salted_lookup(memberships.toDF("low", "member"), likely, "low", "inner")
+    highs = salted_lookup(memberships.toDF("high", "member"), likely, "high", "left_semi")
     shared = F.count("*")
     directions = [
         F.struct(F.col(anchor).alias("anchor"), F.col(partner).alias("partner"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import hash_bucket
 from reeltally.operators import overlap_tiles
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import salted_lookup
 from reeltally.storage.scratch import materialize
 
 # Tasks receive this helper with their code, so executors need no copy of the library.
@@ -62,7 +62,7 @@ def set_overlaps(
 
     ways = F.ceil(F.col("work") / (additions_per_tile * tile_columns)).alias("ways")
     heavy = work.select("id", ways).where(F.col("ways") > 1)
-    anchors = lookup(entries, heavy, "id").withColumns(
+    anchors = salted_lookup(entries, heavy, "id").withColumns(
         {
             "split": F.col("ways").isNotNull(),
             "tile_row": hash_bucket(tile_rows, "id", hash_bucket(F.col("ways"), "member")),
@@ -94,16 +94,15 @@ def set_overlaps(
 def _entries(memberships: DataFrame, min_shared: int) -> DataFrame:
     """The memberships that can link two sets, with the set's size and bits and member's degree."""
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+    degrees = materialize(degrees.where(F.col("degree") > 1))
     busiest = degrees.orderBy(F.desc("degree"), "member").take(min(min_shared - 1, _BUSY_BITS))
     bits = [F.when(F.col("member") == row.member, 1 << at) for at, row in enumerate(busiest)]
     bit = F.coalesce(*bits, F.lit(0))
     sets = memberships.groupBy("id").agg(
         F.count("*").alias("size"), F.bit_or(bit).cast("byte").alias("busy")
     )
-    linking = lookup(
-        memberships.where(bit == 0), degrees.where(F.col("degree") > 1), "member", "inner"
-    )
-    return materialize(lookup(linking, sets.where(F.col("size") >= min_shared), "id", "inner"))
+    linking = salted_lookup(memberships.where(bit == 0), degrees, "member", "inner")
+    return materialize(salted_lookup(linking, sets, "id", census=memberships))
 
 
 def _as_arrays(entries: DataFrame, tile: str, role: str, fields: Sequence[str]) -> DataFrame:

@@ -36,9 +36,8 @@ def type_columns(
         failure = F.raise_error(F.concat(F.lit(f"Malformed {source}: "), F.col(source)))
         return F.when(is_malformed(source, kind), failure).otherwise(value)
 
-    return raw.select(
-        *keep, *(typed(source, schema[name].dataType).alias(name) for source, name in header.items())
-    )
+    values = [typed(source, schema[name].dataType).alias(name) for source, name in header.items()]
+    return raw.select(*keep, *values)
 
 
 def keep_in_range(frame: DataFrame, column: str, low: float, high: float) -> DataFrame:

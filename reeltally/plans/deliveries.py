@@ -21,7 +21,7 @@ from reeltally.model import (
     Table,
     columns,
 )
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.operators.rows import stamp
 from reeltally.plans.layers import bronze_movies, bronze_ratings, typed_ratings
 from reeltally.quality.gates import LOAD_GATES, first_failed_gate
@@ -62,14 +62,13 @@ def publish_deliveries(
     def passing(verdicts: DataFrame) -> DataFrame:
         return verdicts.where(F.col("first_failed_gate").isNull()).select("file_name")
 
-    lines = lookup(lines, passing(transaction.read(DELIVERY_VERDICTS)), "file_name", "left_anti")
-    verdicts = transaction.append(
-        DELIVERY_VERDICTS, stamp(check_deliveries(lines), run_time, "checked_at")
-    )
+    published = passing(transaction.read(DELIVERY_VERDICTS))
+    checked = lookup(check_deliveries(lines), published, "file_name", "left_anti")
+    verdicts = transaction.append(DELIVERY_VERDICTS, stamp(checked, run_time, "checked_at"))
     if passing(verdicts).isEmpty():
         return
 
-    accepted = lookup(lines, passing(verdicts), "file_name", "left_semi")
+    accepted = salted_lookup(lines, passing(verdicts), "file_name", "left_semi")
     typed = typed_ratings(parse_lines(accepted, RATINGS_HEADER), keep=["run_key"])
     bronze = transaction.append(
         BRONZE_RATINGS.extended(run_key=LONG), bronze_ratings(typed, run_time)

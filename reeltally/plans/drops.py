@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import salted_lookup
 from reeltally.plans.layers import typed_movies, typed_ratings
 from reeltally.plans.medallion import Source
 from reeltally.quality.refusals import report_refusals
@@ -49,4 +49,4 @@ def _spread(blocks: DataFrame) -> DataFrame:
 
 def _without(blocks: DataFrame, refused: DataFrame, output: ParquetFolders) -> DataFrame:
     stored = report_refusals(refused, "archive", F.concat_ws(": ", "status", "error"), output)
-    return lookup(blocks, stored.select(F.col("source").alias("archive")), "archive", "left_anti")
+    return salted_lookup(blocks, stored.select("source").toDF("archive"), "archive", "left_anti")

@@ -23,7 +23,7 @@ from reeltally.model import (
     Table,
     columns,
 )
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.plans.layers import bronze_ratings, typed_ratings
 from reeltally.quality.refusals import report_refusals
 from reeltally.sources.csv import parse_lines, split_lines
@@ -75,7 +75,7 @@ def load_strictly(lines: DataFrame, output: ParquetFolders, run_time: datetime)
     reason = F.format_string("line %d: malformed %s", "first_bad_line_id", "first_bad_column")
     report_refusals(refused, "file_name", reason, output)
 
-    accepted = lookup(lines, refused.select("file_name"), "file_name", "left_anti")
+    accepted = salted_lookup(lines, refused.select("file_name"), "file_name", "left_anti")
     typed = typed_ratings(parse_lines(accepted, RATINGS_HEADER), keep=["file_name"])
     stored = output.overwrite(
         BRONZE_RATINGS.extended(file_name=STRING), bronze_ratings(typed, run_time)
@@ -118,5 +118,5 @@ def record_ingestion(
         INGESTION_AUDIT, lookup(unrecorded, runs, "run_key").withColumns(context_columns())
     )
     typed = typed_ratings(parse_lines(lines, RATINGS_HEADER), keep=delivery)
-    traced = lookup(bronze_ratings(typed, run_time), entries, delivery, "inner")
-    transaction.append(TRACED_RATINGS, traced)
+    traced = salted_lookup(typed, entries, delivery, "inner", census=lines)
+    transaction.append(TRACED_RATINGS, bronze_ratings(traced, run_time))

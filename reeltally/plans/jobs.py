@@ -212,7 +212,7 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ratings, valid or not, with their movie's title and genres."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return layers.enrich(ratings, layers.movie_catalog(movies), "title", "genres")
+    return layers.enrich_ratings(ratings, layers.movie_catalog(movies))
 
 
 def bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:

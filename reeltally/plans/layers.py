@@ -18,7 +18,7 @@ from reeltally.model import (
     MOVIES_HEADER,
     RATINGS_HEADER,
 )
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.operators.ranking import first_per_key
 from reeltally.operators.rows import (
     keep_in_range,
@@ -68,15 +68,20 @@ def dated_ratings(ratings: DataFrame, *required: str) -> DataFrame:
     return with_rating_date(valid_ratings(ratings, *required).where(is_dated("rating_ts")))
 
 
-def enrich(frame: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes from a deduplicated catalogue; unknown and null movies get nulls."""
-    return lookup(frame, catalog.select("movie_id", *attributes), "movie_id")
+def enrich_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add title and genres from a deduplicated catalogue; unknown and null movies get nulls."""
+    return salted_lookup(ratings, catalog.select("movie_id", "title", "genres"), "movie_id")
+
+
+def with_title(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the title to rows that are already aggregated, and so have no hot movie."""
+    return lookup(totals, catalog.select("movie_id", "title"), "movie_id")
 
 
 def silver_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Valid ratings with their instant, UTC day, title and genres. Other columns pass through."""
-    timed = with_instant(valid_ratings(ratings), "rating_ts", "rated_at")
-    return with_rating_date(enrich(timed, catalog, "title", "genres"))
+    enriched = enrich_ratings(valid_ratings(ratings), catalog)
+    return with_rating_date(with_instant(enriched, "rating_ts", "rated_at"))
 
 
 def daily_totals(ratings: DataFrame, zone: str | None = None) -> DataFrame:
@@ -86,7 +91,7 @@ def daily_totals(ratings: DataFrame, zone: str | None = None) -> DataFrame:
 
 def titled_totals(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily totals with the title and the mean that Gold shows."""
-    return with_mean(enrich(totals, catalog, "title"))
+    return with_mean(with_title(totals, catalog))
 
 
 def gold_metrics(ratings: DataFrame, catalog: DataFrame, zone: str | None = None) -> DataFrame:

@@ -46,8 +46,8 @@ def coverage_gaps(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy("movie_id")
         .agg(F.count("*").alias("ratings_count"), F.count_distinct("user_id").alias("raters"))
     )
-    listed = keep_present(movies, "movie_id").groupBy("movie_id").agg(
-        F.count("title").alias("titles")
+    listed = (
+        keep_present(movies, "movie_id").groupBy("movie_id").agg(F.count("title").alias("titles"))
     )
     problem = (
         F.when(F.col("ratings_count").isNull(), "unrated")

@@ -116,7 +116,8 @@ def distribution_drift(ratings: DataFrame) -> DataFrame:
     steps = [0, *range(math.ceil(2 * MIN_RATING), math.ceil(2 * MAX_RATING) + 1)]
     step = F.when(is_valid_rating(), F.ceil(2 * F.col("rating"))).otherwise(0)
     loads = ratings.groupBy("run_key").agg(
-        F.count("*").alias("row_count"), *(F.count_if(step == at).alias(f"own_{at}") for at in steps)
+        F.count("*").alias("row_count"),
+        *(F.count_if(step == at).alias(f"own_{at}") for at in steps),
     )
     running = {f"total_{at}": F.col(f"own_{at}") for at in steps}
     history = scan(

@@ -36,7 +36,9 @@ LIVE_RATINGS = Table(
 )
 
 
-def ingest_silver(landing: str, catalog: DataFrame, output: str, sink: StreamSink) -> StreamingQuery:
+def ingest_silver(
+    landing: str, catalog: DataFrame, output: str, sink: StreamSink
+) -> StreamingQuery:
     """Append the valid ratings of each new CSV file in `landing` to the Parquet folder `output`.
 
     Spark's file sink commits every batch in its own log, which readers of the folder follow.
@@ -79,6 +81,7 @@ def enrich_live(
         transaction.merge(CHANGE_LOG, CHANGE_LOG.conform(batch.where(is_change)), effective_changes)
         arrived = batch.where(~is_change).select(*_EVENT, "ingested_at")
         known = transaction.read(CHANGE_LOG)
-        transaction.append(LIVE_RATINGS, enrich_as_of(arrived, catalog, known, F.col("ingested_at")))
+        enriched = enrich_as_of(arrived, catalog, known, F.col("ingested_at"))
+        transaction.append(LIVE_RATINGS, enriched)
 
     return sink.start(stack(valid_ratings(ratings), changes), step)

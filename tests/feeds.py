@@ -132,7 +132,10 @@ ARCHIVES = [
     ),
     (drop("userId,movieId,rating\n1,10,4.0\n"), "missing_column"),
     (drop(movies=""), "missing_column"),
-    (drop("userId,movieId,rating,timestamp\n \n", "movieId,title,genres\n10,!First,"), "empty_ratings"),
+    (
+        drop("userId,movieId,rating,timestamp\n \n", "movieId,title,genres\n10,!First,"),
+        "empty_ratings",
+    ),
     (drop(movies="movieId,title,genres"), "empty_movies"),
 ]
 
@@ -229,7 +232,8 @@ def awkward_feeds():
         "ratings": _ratings(generator),
         "movies": MOVIES,
         "rating_lines": [
-            (number, name, generator.randrange(24), line) for number, (name, line) in enumerate(lines)
+            (number, name, generator.randrange(24), line)
+            for number, (name, line) in enumerate(lines)
         ],
         "movie_lines": list(enumerate(MOVIE_LINES)),
         "source_archives": [

@@ -74,23 +74,27 @@ class Database:
 
     def assert_same(self, name, statement):
         """Equal column names, types and rows, in any row order. Doubles may differ by 1e-9."""
-        sides = [self._connection.sql(f"FROM {name}"), self._connection.sql(statement)]
-        actual, expected = (
-            [(name, str(kind).removesuffix(" WITH TIME ZONE")) for name, kind in zip(s.columns, s.types)]
-            for s in sides
-        )
-        assert actual == expected
-        exact = [f'"{name}"::{kind}::VARCHAR' for name, kind in actual if kind != "DOUBLE"]
-        inexact = [f'"{name}"' for name, kind in actual if kind == "DOUBLE"]
-        actual, expected = (
-            side.query("side", f"SELECT {', '.join(exact + inexact)} FROM side ORDER BY ALL").fetchall()
-            for side in sides
-        )
+        actual, expected = self._connection.sql(f"FROM {name}"), self._connection.sql(statement)
+        assert _columns(actual) == _columns(expected)
+        actual, expected = _sorted_rows(actual), _sorted_rows(expected)
         assert len(actual) == len(expected)
         for got, wanted in zip(actual, expected):
             assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _columns(relation):
+    kinds = (str(kind).removesuffix(" WITH TIME ZONE") for kind in relation.types)
+    return list(zip(relation.columns, kinds))
+
+
+def _sorted_rows(relation):
+    """The rows as text followed by their doubles, which may differ a little and so sort last."""
+    exact = [f'"{name}"::{kind}::VARCHAR' for name, kind in _columns(relation) if kind != "DOUBLE"]
+    inexact = [f'"{name}"' for name, kind in _columns(relation) if kind == "DOUBLE"]
+    statement = f"SELECT {', '.join(exact + inexact)} FROM side ORDER BY ALL"
+    return relation.query("side", statement).fetchall()
+
+
 def _close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))

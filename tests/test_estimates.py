@@ -26,7 +26,8 @@ def test_distinct_raters_are_close(spark, data_dir):
 def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, data_dir):
     database = Database(data_dir, result=analytics.approx_delay_quantiles(spark, data_dir))
     delays = database.rows(
-        """SELECT date_trunc('month', ingested_at)::DATE, list(floor(epoch(ingested_at)) - rating_ts)
+        """SELECT date_trunc('month', ingested_at)::DATE,
+                  list(floor(epoch(ingested_at)) - rating_ts)
            FROM timed_ratings WHERE rated_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
     )
     estimates = database.rows("FROM result ORDER BY 1")

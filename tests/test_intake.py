@@ -38,8 +38,9 @@ def test_recording_an_ingestion_again_adds_nothing(spark, awkward_dir, warehouse
 def test_refused_repeated_and_interrupted_deliveries_change_nothing(spark, warehouse):
     def deliver(name, value, title, interrupt=False):
         lines = frame(spark, "rating_lines", [(1, name, 1, f"1,10,{value},0")])
+        movies = frame(spark, "movies", [(10, title, "")])
         with warehouse.transaction() as transaction:
-            publish_deliveries(transaction, lines, frame(spark, "movies", [(10, title, "")]), RUN_TIME)
+            publish_deliveries(transaction, lines, movies, RUN_TIME)
             if interrupt:
                 raise InterruptedError
 
@@ -55,7 +56,8 @@ def test_refused_repeated_and_interrupted_deliveries_change_nothing(spark, wareh
     assert published() == before
 
     deliver("b.csv", 3.0, "New")
-    assert rows(warehouse.read(GOLD), "title", "ratings_count", "avg_rating") == bag(("New", 2, 3.5))
+    gold = warehouse.read(GOLD)
+    assert rows(gold, "title", "ratings_count", "avg_rating") == bag(("New", 2, 3.5))
     assert rows(warehouse.read(MONTHLY_SILVER), "title") == bag(("New",), ("New",))
     assert rows(warehouse.read(DELIVERY_VERDICTS), "file_name", "first_failed_gate") == bag(
         ("a.csv", None), ("b.csv", "silver_rows"), ("b.csv", None)

@@ -13,8 +13,9 @@ from reeltally.sources.tables import read_table
 from tests.feeds import awkward_feeds, write_feeds
 from tests.support import Database, bag, epoch, frame, rating, rows
 
-SPLIT = """WITH training AS (FROM dated_ratings WHERE user_id NOT NULL AND rating_date < '2024-10-01'),
-                later AS (FROM dated_ratings WHERE user_id NOT NULL AND rating_date >= '2024-10-01')"""
+SPLIT = """WITH rated AS (FROM dated_ratings WHERE user_id NOT NULL),
+                training AS (FROM rated WHERE rating_date < '2024-10-01'),
+                later AS (FROM rated WHERE rating_date >= '2024-10-01')"""
 
 
 def test_predictions_cover_the_later_pairs_and_beat_the_movie_mean(spark, data_dir, sample_dir):
@@ -40,10 +41,9 @@ def test_predictions_cover_the_later_pairs_and_beat_the_movie_mean(spark, data_d
 
 def test_recommendations_are_whole_unseen_and_beat_popularity(spark, data_dir, sample_dir):
     database = Database(data_dir, result=jobs.movie_recommendations(spark, data_dir))
-    seen, later = (
-        dict(database.rows(f"{SPLIT} SELECT user_id, list(DISTINCT movie_id) FROM {part} GROUP BY 1"))
-        for part in ("training", "later")
-    )
+    movies_by_user = f"{SPLIT} SELECT user_id, list(DISTINCT movie_id) FROM {{}} GROUP BY 1"
+    seen = dict(database.rows(movies_by_user.format("training")))
+    later = dict(database.rows(movies_by_user.format("later")))
     popular = database.rows(
         f"{SPLIT} SELECT movie_id FROM training GROUP BY 1 ORDER BY -count(DISTINCT user_id), 1"
     )
@@ -107,7 +107,8 @@ def test_forecasts_cover_every_movie_and_beat_both_baselines(spark, data_dir, sa
 def test_held_out_ratings_never_reach_a_model(spark, awkward_dir, tmp_path, job, cutoff):
     ratings = awkward_feeds()["ratings"]
     held_out = [row for row in ratings if (row[3] or 0) >= epoch(cutoff) and row[2] == 4.0]
-    tampered = write_feeds(tmp_path, ratings=ratings + [(*r[:2], 0.5, *r[3:]) for r in held_out] * 9)
+    lowered = [(*row[:2], 0.5, *row[3:]) for row in held_out]
+    tampered = write_feeds(tmp_path, ratings=ratings + lowered * 9)
     first, second = (job(spark, folder).drop("actual_count") for folder in (awkward_dir, tampered))
     Database(tampered, first=first, second=second).assert_same("first", "FROM second")
 
@@ -148,7 +149,7 @@ def test_every_rater_gets_a_finite_suspicion_score(spark, data_dir):
     database = Database(data_dir, result=jobs.suspicious_raters(spark, data_dir))
     assert database.rows(
         "SELECT user_id FROM result WHERE isfinite(suspicion_score) ORDER BY 1"
-    ) == database.rows("SELECT DISTINCT user_id FROM dated_ratings WHERE user_id NOT NULL ORDER BY 1")
+    ) == database.rows(f"{SPLIT} SELECT DISTINCT user_id FROM rated ORDER BY 1")
 
 
 def test_planted_scripts_and_raiders_are_flagged_and_few_others(spark, sample_dir):

@@ -181,7 +181,9 @@ def test_the_command_prints_source_trigger_and_metrics(files, output, capsys, mo
     assert summary["metrics"]["gold_rows"] == 1
 
 
-@pytest.mark.parametrize(("name", "cause"), [("faulty", "dq_completeness"), ("absent", "absent.csv")])
+@pytest.mark.parametrize(
+    ("name", "cause"), [("faulty", "dq_completeness"), ("absent", "absent.csv")]
+)
 def test_the_command_fails_with_the_cause(files, output, capsys, name, cause):
     sources = ["--ratings", files[name], "--movies", files["movies"]]
     assert main(["run", *sources, "--output", output.root]) == 1

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import accumulate, combinations, permutations
+from itertools import accumulate, permutations
 
 import numpy as np
 import pytest
@@ -182,7 +182,8 @@ def test_bipartite_solves_like_a_dense_solver(spark):
     for cell, weight in weights.items():
         matrix[cell] = weight
     diagonal, target = matrix.sum(axis=1) + 2, np.arange(60.0)
-    exact = np.linalg.solve(np.diag(diagonal) - matrix / (matrix.sum(axis=0) + 2) @ matrix.T, target)
+    echo = matrix / (matrix.sum(axis=0) + 2) @ matrix.T
+    exact = np.linalg.solve(np.diag(diagonal) - echo, target)
 
     edges = frame(spark, "m long, u long, weight long", [(*k, w) for k, w in weights.items()])
     system = frame(

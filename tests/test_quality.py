@@ -68,7 +68,8 @@ def test_a_catalogue_with_repeated_ids_fails_row_growth_and_reconciliation(spark
 
 
 def test_conformance_of_a_source_that_is_already_typed(spark):
-    source = frame(spark, "user_id long, movie_id double, extra int", [(1, 1.5, 0), (None, None, 0)])
+    values = [(1, 1.5, 0), (None, None, 0)]
+    source = frame(spark, "user_id long, movie_id double, extra int", values)
     report = conformance_report(source, "typed", BRONZE_RATINGS.schema[:3])
     assert rows(report) == bag(
         ("typed", "user_id", "long", True, 2, 1, 0),

@@ -50,8 +50,9 @@ def test_a_merge_rewrites_only_touched_partitions_and_keeps_older_versions(spark
     def add_up(table):
         return table.groupBy("key").agg(F.sum("value").alias("value"))
 
-    for number, values in enumerate([[(1, 1), (2, 1), (None, 1)], [(2, 5), (None, 5), (3, 5)]]):
-        warehouse.apply(Batch("feed", number), Transaction.merge, SPLIT, pairs(spark, *values), add_up)
+    for values in ([(1, 1), (2, 1), (None, 1)], [(2, 5), (None, 5), (3, 5)]):
+        with warehouse.transaction() as transaction:
+            transaction.merge(SPLIT, pairs(spark, *values), add_up)
     before, after = warehouse.snapshot(1), warehouse.snapshot(2)
     assert rows(before.read(SPLIT)) == bag((1, 1), (2, 1), (None, 1))
     assert rows(after.read(SPLIT)) == bag((1, 1), (2, 6), (None, 6), (3, 5))
