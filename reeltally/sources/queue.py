@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.context import LOCAL_RUN_ID
-from reeltally.functions.numbers import parse_as
-from reeltally.model import BRONZE_RATINGS, RATINGS_HEADER
+from reeltally.model import BRONZE_RATINGS, DOUBLE, LONG, RATINGS_HEADER
 
 INBOUND = "in"
 OUTBOUND = "out"
@@ -19,6 +18,9 @@ BAD_PAYLOAD = "bad_payload"
 PAYLOAD_SCHEMA = "ingestion_event STRUCT<run_id: STRING>, ratings ARRAY<VARIANT>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The values that a column takes. A cast alone would also accept "12" and true, and cut 1.5 to 1.
+_JSON_TYPES = {LONG: "^BIGINT", DOUBLE: "^(BIGINT|DECIMAL|DOUBLE)"}
+
 
 def open_messages(messages: DataFrame) -> DataFrame:
     """Add each message's parsed `body` and its `refusal`, which is null if it is accepted."""
@@ -37,9 +39,10 @@ def message_ratings(opened: DataFrame) -> DataFrame:
     """One typed row per array element of the accepted messages, valid rating or not."""
 
     def field(name: str) -> Column:
-        # A value's JSON text keeps its quotes, so a number inside a string is no number.
-        text = F.to_json(F.try_variant_get("col", f"$.{name}", "variant"))
-        return parse_as(text, BRONZE_RATINGS.schema[name].dataType).alias(name)
+        kind = BRONZE_RATINGS.schema[name].dataType
+        value = F.try_variant_get("col", f"$.{name}", "variant")
+        fits = F.schema_of_variant(value).rlike(_JSON_TYPES[kind])
+        return F.when(fits, value.try_cast(kind)).alias(name)
 
     return (
         opened.where(F.col("refusal").isNull())

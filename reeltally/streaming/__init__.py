@@ -1,6 +1,6 @@
 """The product and its monitors, kept up to date with Structured Streaming.
 
-Ratings arrive months late and still count, so no watermark could ever retire their state. Most
-jobs therefore keep their state in stored tables, partitioned by time, and touch only the
-partitions that a batch falls into.
+Ratings arrive months late and still count, so no watermark could ever retire their state. Where
+the published table already holds all that a job must remember, that table is its state. Jobs
+that must remember far more than they change use Spark's state store, on disk.
 """

@@ -47,8 +47,9 @@ def stream_publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ratings without their resent copies."""
-    sink = _replayed(spark, data_dir, "ratings", layers.drop_resent)
-    return sink.warehouse.read(layers.DISTINCT_RATINGS)
+    output = ParquetFolders.temporary(spark)
+    _replayed(spark, data_dir, "ratings", layers.drop_resent, output.path(layers.DISTINCT_RATINGS))
+    return output.read(layers.DISTINCT_RATINGS)
 
 
 def stream_live_catalog_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

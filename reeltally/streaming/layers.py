@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.functions.ratings import rating_month
 from reeltally.maintenance.catalog import effective_changes, enrich_as_of
 from reeltally.maintenance.product import merge_gold
 from reeltally.model import (
@@ -28,7 +30,7 @@ from reeltally.streaming.runner import StreamSink
 
 _EVENT = {"user_id": LONG, "movie_id": LONG, "rating": DOUBLE, "rating_ts": LONG}
 
-DISTINCT_RATINGS = Table("silver/distinct_ratings", columns(**_EVENT), rating_month)
+DISTINCT_RATINGS = Table("silver/distinct_ratings", columns(**_EVENT))
 CHANGE_LOG = Table("bronze/movie_changes", SCHEMAS["movie_changes"])
 LIVE_RATINGS = Table(
     "silver/ratings_live",
@@ -39,15 +41,11 @@ LIVE_RATINGS = Table(
 def ingest_silver(
     landing: str, catalog: DataFrame, output: str, sink: StreamSink
 ) -> StreamingQuery:
-    """Append the valid ratings of each new CSV file in `landing` to the Parquet folder `output`.
-
-    Spark's file sink commits every batch in its own log, which readers of the folder follow.
-    """
+    """Append the valid ratings of each new CSV file in `landing` to the folder `output`."""
     raw = read_csv_stream(catalog.sparkSession, landing, RATINGS_HEADER)
     # In a stream this is the batch's recorded time, so a repeated batch repeats it.
     bronze = typed_ratings(raw).withColumn("ingested_at", F.current_timestamp())
-    silver = SILVER.conform(silver_ratings(bronze, catalog))
-    return sink.writer(silver).format("parquet").start(output)
+    return sink.start_files(SILVER.conform(silver_ratings(bronze, catalog)), output)
 
 
 def publish_gold(ratings: DataFrame, catalog: DataFrame, sink: StreamSink) -> StreamingQuery:
@@ -55,16 +53,21 @@ def publish_gold(ratings: DataFrame, catalog: DataFrame, sink: StreamSink) -> St
     return sink.start(ratings, merge_gold, catalog)
 
 
-def drop_resent(ratings: DataFrame, sink: StreamSink) -> StreamingQuery:
-    """Append each distinct valid rating once, however far apart its copies arrive.
+def drop_resent(ratings: DataFrame, output: str, sink: StreamSink) -> StreamingQuery:
+    """Append each distinct valid rating once to the Parquet folder `output`.
 
-    Copies share their month of rating, so the stored table is all the memory that is needed.
+    Copies can arrive any time apart, so Spark's state store remembers every event, on disk, and a
+    batch costs one lookup per row. That operator has no map-side step of its own: copies are
+    first collapsed where they are read, or a much-resent row would swamp one task.
     """
 
-    def step(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append_unseen(DISTINCT_RATINGS, batch)
+    def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
 
-    return sink.start(valid_ratings(ratings), step)
+    events = valid_ratings(ratings).select(*_EVENT)
+    return sink.start_files(events.mapInArrow(collapse, events.schema).dropDuplicates(), output)
 
 
 def enrich_live(

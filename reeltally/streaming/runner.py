@@ -13,7 +13,7 @@ from reeltally.storage.journal import Journal
 from reeltally.storage.scratch import scratch_folder
 from reeltally.storage.warehouse import Batch, Warehouse
 
-# Keeps aggregation state on disk instead of on the heap, and checkpoints only what changed.
+# Keeps operator state on disk instead of on the heap, and checkpoints only what changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,14 +36,9 @@ class StreamSink:
     name: str
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        checkpoint = f"{self._folder}/checkpoint"
-        return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**self.trigger)
-
     def start(self, stream: DataFrame, step: Callable[..., object], *args) -> StreamingQuery:
         """Commit `step(transaction, batch, *args)` for every batch of a stateless stream."""
-        handler = self._handler(step, *args)
-        return self.writer(stream).foreachBatch(handler).start()
+        return self._launch(stream.writeStream.foreachBatch(self._handler(step, *args)))
 
     def start_updates(self, aggregated: DataFrame, step: Callable[..., object]) -> StreamingQuery:
         """Commit `step(transaction, changed rows)` for every batch of a streaming aggregation."""
@@ -57,11 +52,14 @@ class StreamSink:
             finally:
                 updates.unpersist()
 
-        with _default_settings(aggregated.sparkSession, _STATE_SETTINGS):
-            return self.writer(aggregated).outputMode("update").foreachBatch(handle).start()
+        return self._launch(aggregated.writeStream.outputMode("update").foreachBatch(handle))
+
+    def start_files(self, stream: DataFrame, folder: str) -> StreamingQuery:
+        """Append a stream to a Parquet folder, which Spark's file sink commits in its own log."""
+        return self._launch(stream.writeStream.format("parquet").option("path", folder))
 
     def counters(self) -> DataFrame:
-        """One row with the batches taken in and the batches published, over all restarts."""
+        """One row with the batches taken in and committed to the warehouse, over all restarts."""
         published = self.warehouse.snapshot().last_batches.get(self.name, -1) + 1
         return self.warehouse.spark.sql(
             "SELECT bigint(:taken) AS queue_push_count, bigint(:published) AS queue_pop_count",
@@ -72,6 +70,11 @@ class StreamSink:
     def _folder(self) -> str:
         return f"{self.warehouse.root}/_streams/{self.name}"
 
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self._folder}/checkpoint")
+        with _default_settings(self.warehouse.spark, _STATE_SETTINGS):
+            return writer.trigger(**self.trigger).start()
+
     def _intake(self) -> Journal:
         return Journal(self.warehouse.spark, f"{self._folder}/intake")
 

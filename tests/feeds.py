@@ -188,7 +188,7 @@ def _messages():
         item,
         {"user_id": "1", "movie_id": 1.5, "rating": "n/a", "rating_ts": None, "device": "tv"},
         {"user_id": LARGEST, "movie_id": LARGEST + 1, "rating": 1e-3, "rating_ts": -1},
-        {"user_id": {"id": 1}, "movie_id": [10], "rating": True, "rating_ts": 7},
+        {"user_id": {"id": 1}, "movie_id": [10], "rating": True, "rating_ts": 7.0},
         {},
         None,
         5,
