@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from reeltally.context import RunContext
@@ -35,6 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataQualityError as error:
         print(f"Data quality error: {error}", file=sys.stderr)
         return 1
+    except SparkRuntimeException as error:
+        # Strict typing raises its error inside a task.
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        print(f"Data quality error: {error}", file=sys.stderr)
+        return 1
     return 0
 
 

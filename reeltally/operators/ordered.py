@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import zero_if_null
-from reeltally.storage.scratch import checkpoint
+from reeltally.storage.scratch import materialize
 
 SLICE = "_slice"
 
@@ -21,10 +21,10 @@ SLICE = "_slice"
 def slice_in_order(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number consecutive ranges of the ascending sort order.
 
-    Range borders come from a sample, so the numbering is checkpointed: every later reader, and
-    every retry, then sees the same slices.
+    Range borders come from a sample, so the numbering is stored: every later reader, and every
+    retry, then sees the same slices.
     """
-    return checkpoint(frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def scan(

@@ -5,6 +5,8 @@ This code runs inside tasks and imports nothing else from the library.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -12,72 +14,74 @@ import pyarrow as pa
 _STRIP = 1 << 20
 
 
-def count_tile(
-    tile: pa.Table, min_shared: int, min_similarity: float, top: int | None
-) -> pa.Table:
+class _Sets:
+    """A tile's distinct anchors or partners, in order of id, and each row's list of them."""
+
+    def __init__(self, tile: pa.Table, role: str) -> None:
+        self._tile, self._role = tile, role
+        lists = tile[f"{role}_id"].combine_chunks()
+        self.row_lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        self.ids, self._first, self.listed = np.unique(
+            lists.flatten().to_numpy(), return_index=True, return_inverse=True
+        )
+        self.sizes, self.busy = self.attribute("size"), self.attribute("busy")
+
+    def attribute(self, name: str) -> np.ndarray:
+        entries = self._tile[f"{self._role}_{name}"].combine_chunks().flatten()
+        return entries.to_numpy(zero_copy_only=False)[self._first]
+
+
+def count_tile(tile: pa.Table, min_shared: int, min_similarity: float, top: int | None) -> pa.Table:
     """The sparse product of a tile's anchor sets with its partner sets.
 
     A row holds one member's anchors and partners. For an anchor whose members are all in this
     tile, only partners that pass the limits come back; a split anchor returns partial counts.
     """
-    anchors, anchor_codes, anchor_starts = _distinct(tile, "anchor", ("size", "busy", "split"))
-    partners, partner_codes, partner_starts = _distinct(tile, "partner", ("size", "busy"))
-    width = len(partners["id"])
-
-    by_anchor = np.argsort(anchor_codes, kind="stable")
-    anchor_codes = anchor_codes[by_anchor]
-    rows = np.repeat(np.arange(tile.num_rows), np.diff(anchor_starts))[by_anchor]
-    lengths = np.diff(partner_starts)[rows]
-    strip_of_anchor = np.cumsum(np.bincount(anchor_codes, lengths)) // _STRIP
-    cuts = np.flatnonzero(np.diff(strip_of_anchor[anchor_codes])) + 1
-
+    anchors, partners = _Sets(tile, "anchor"), _Sets(tile, "partner")
+    is_split = anchors.attribute("split")
     results = []
-    for codes, starts, counts in zip(
-        *(np.split(values, cuts) for values in (anchor_codes, partner_starts[rows], lengths))
-    ):
-        ends = np.cumsum(counts)
-        entries = np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1])
-        cells = np.repeat(codes * width, counts) + partner_codes[entries]
-        cells, counted = np.unique(cells, return_counts=True)
-        a, p = np.divmod(cells, width)
-
-        busy = np.bitwise_count(anchors["busy"][a] & partners["busy"][p]).astype(np.int64)
-        sizes = anchors["size"][a] + partners["size"][p]
-        shared = counted + busy
-        similarity = shared / (sizes - shared)
-        split, distinct = anchors["split"][a], anchors["id"][a] != partners["id"][p]
+    for anchor, partner, counted in _strips(anchors, partners):
+        pairs = {
+            "anchor": anchors.ids[anchor],
+            "partner": partners.ids[partner],
+            "counted": counted,
+            "busy": np.bitwise_count(anchors.busy[anchor] & partners.busy[partner]).astype(int),
+            "sizes": anchors.sizes[anchor] + partners.sizes[partner],
+        }
+        shared = counted + pairs["busy"]
+        similarity = shared / (pairs["sizes"] - shared)
+        split, distinct = is_split[anchor], pairs["anchor"] != pairs["partner"]
         passing = np.flatnonzero(
             distinct & ~split & (shared >= min_shared) & (similarity >= min_similarity)
         )
         if top is not None:
-            # Cells are sorted by partner id, so the stable sort breaks ties by lowest id.
-            passing = passing[np.lexsort((-similarity[passing], a[passing]))]
-            rank = np.arange(len(passing)) - np.searchsorted(a[passing], a[passing])
-            passing = passing[rank < top]
+            passing = passing[_best(anchor[passing], similarity[passing], top)]
         kept = np.concatenate([passing, np.flatnonzero(distinct & split)])
-        results.append(
-            pa.table(
-                {
-                    "anchor": anchors["id"][a[kept]],
-                    "partner": partners["id"][p[kept]],
-                    "counted": counted[kept],
-                    "busy": busy[kept],
-                    "sizes": sizes[kept],
-                }
-            )
-        )
+        results.append(pa.table({name: values[kept] for name, values in pairs.items()}))
     return pa.concat_tables(results)
 
 
-def _distinct(
-    tile: pa.Table, role: str, attributes: tuple[str, ...]
-) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """One role's distinct sets, each list entry's index into them, and where each row starts."""
+def _strips(anchors: _Sets, partners: _Sets) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The product's non-zero cells as sorted (anchor, partner, count), some anchors at a time."""
+    by_anchor = np.argsort(anchors.listed)
+    anchor = anchors.listed[by_anchor]
+    row = np.repeat(np.arange(len(anchors.row_lengths)), anchors.row_lengths)[by_anchor]
+    length, end = partners.row_lengths[row], np.cumsum(partners.row_lengths)[row]
+
+    strip_of_anchor = np.cumsum(np.bincount(anchor, length)) // _STRIP
+    cuts = np.flatnonzero(np.diff(strip_of_anchor[anchor])) + 1
+    width = len(partners.ids)
+    for strip in np.split(np.arange(len(anchor)), cuts):
+        # Lay the partner lists of the strip's rows end to end, each tagged with its anchor.
+        laid = np.cumsum(length[strip])
+        entries = np.repeat(end[strip] - laid, length[strip]) + np.arange(laid[-1])
+        cells = np.repeat(anchor[strip] * width, length[strip]) + partners.listed[entries]
+        cells, counts = np.unique(cells, return_counts=True)
+        yield *np.divmod(cells, width), counts
 
-    def entries(name: str) -> np.ndarray:
-        return tile[f"{role}_{name}"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
-    ids, first, codes = np.unique(entries("id"), return_index=True, return_inverse=True)
-    starts = tile[f"{role}_id"].combine_chunks().offsets.to_numpy().astype(np.int64)
-    sets = {"id": ids, **{name: entries(name)[first] for name in attributes}}
-    return sets, codes, starts - starts[0]
+def _best(groups: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
+    """The positions of each group's `top` highest scores, the earliest on a tie."""
+    order = np.lexsort((-scores, groups))
+    rank = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+    return order[rank < top]

@@ -1,4 +1,7 @@
-"""Three ways to take landed rating lines into Bronze: strictly, with a quarantine, with lineage."""
+"""Three ways to take landed rating lines into Bronze: strictly, with a quarantine, with lineage.
+
+The lines come from the stored feed, or from files through `sources.csv.read_lines`.
+"""
 
 from __future__ import annotations
 

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.errors import DataQualityError, required_source
 from reeltally.functions.columns import computed_once
 from reeltally.functions.text import csv_field, csv_fields, is_record
 from reeltally.model import STRING, columns
+from reeltally.operators.joins import lookup
 from reeltally.storage.files import Files
+from reeltally.storage.scratch import materialize
 
 # Without enforceSchema, a file whose header differs from the others' fails instead of being
 # read by position.
@@ -42,6 +44,37 @@ def read_csv_stream(spark: SparkSession, folder: str, header: Collection[str]) -
     return spark.readStream.schema(schema).options(**_READER_OPTIONS).csv(folder)
 
 
+def read_lines(spark: SparkSession, path: str, run_key: int) -> DataFrame:
+    """Delivered files as a feed of lines, for the loads that account for every file and line.
+
+    `file_name` is the file's location and `line_id` the line's number in it. Line 1, the header,
+    is left out. Large files are read in splits, whose borders can differ from one scan to the next,
+    so the numbered lines are stored.
+    """
+    with required_source(path):
+        text = spark.read.text(path)
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("csv_line"),
+        )
+    )
+    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("split"))
+    offsets = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("count"), F.max("row").alias("last_row"))
+        .select("file_name", "split", (so_far - F.col("last_row")).alias("offset"))
+    )
+    line_id = (F.col("row") + F.col("offset")).alias("line_id")
+    return (
+        lookup(lines, materialize(offsets), ["file_name", "split"])
+        .select(line_id, "file_name", F.lit(run_key).cast("long").alias("run_key"), "csv_line")
+        .where(F.col("line_id") > 1)
+    )
+
+
 def split_lines(lines: DataFrame, header: Collection[str], line: str = "csv_line") -> DataFrame:
     """Add one text column per header name to every line; a blank line gets only nulls."""
     fields = {name: csv_field("_fields", at) for at, name in enumerate(header, start=1)}

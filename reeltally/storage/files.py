@@ -43,9 +43,17 @@ class Files:
             stream.close()
         return self._system.rename(draft, self._path(name))
 
-    def create_temporary_folder(self, label: str) -> str:
-        """Make a new, uniquely named folder that goes away when this application ends."""
-        folder = self._system.makeQualified(self._path(f"{label}-{uuid4().hex}"))
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(Files):
+    """A new, uniquely named folder that goes away when discarded or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._folder = self._system.makeQualified(self._path_class(self.root))
+        self.root = self._folder.toString()
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def discard(self) -> None:
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)

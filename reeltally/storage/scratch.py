@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from reeltally.storage.files import Files
+from reeltally.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
@@ -27,12 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as this application."""
-    return Files(spark, shared_folder(spark)).create_temporary_folder(label)
+    """A new, empty shared folder that lasts as long as the application or the current scope."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.root
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside a block when it ends, for work that repeats."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a large frame once, into Parquet, so that each reader scans only its columns."""
+    """Compute a frame once, into Parquet, where its size is known and readers prune columns."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
     frame.write.mode("append").parquet(path)

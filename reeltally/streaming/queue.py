@@ -12,6 +12,7 @@ from reeltally.model import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, Table, c
 from reeltally.operators.joins import stack
 from reeltally.sources.queue import INBOUND, OUTBOUND, message_ratings, open_messages
 from reeltally.sources.tables import SCHEMAS
+from reeltally.storage.scratch import materialize
 from reeltally.storage.warehouse import Transaction
 from reeltally.streaming.runner import StreamSink
 
@@ -40,13 +41,10 @@ def consume_ratings(messages: DataFrame, sink: StreamSink) -> StreamingQuery:
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
         first_seen = transaction.append_unseen(_ledger(sink), batch)
-        opened = open_messages(batch.distinct().join(first_seen, "message_id", "left_semi"))
-        try:
-            opened.persist()
-            transaction.append(QUEUE_RATINGS, message_ratings(opened))
-            transaction.append(DEAD_LETTERS, opened.where(F.col("refusal").isNotNull()))
-        finally:
-            opened.unpersist()
+        fresh = batch.distinct().join(first_seen, "message_id", "left_semi")
+        opened = materialize(open_messages(fresh))
+        transaction.append(QUEUE_RATINGS, message_ratings(opened))
+        transaction.append(DEAD_LETTERS, opened.where(F.col("refusal").isNotNull()))
 
     return sink.start(messages, step)
 

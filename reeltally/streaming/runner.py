@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltally.storage.journal import Journal
-from reeltally.storage.scratch import scratch_folder
+from reeltally.storage.scratch import scratch_folder, scratch_scope
 from reeltally.storage.warehouse import Batch, Warehouse
 
 # Keeps operator state on disk instead of on the heap, and checkpoints only what changed.
@@ -84,7 +84,8 @@ class StreamSink:
         def handle(batch: DataFrame, number: int) -> None:
             if intake.last_number() == number:
                 intake.write(number + 1, {"batch": number})
-            self.warehouse.apply(Batch(self.name, number), step, batch, *args)
+            with scratch_scope():
+                self.warehouse.apply(Batch(self.name, number), step, batch, *args)
 
         return handle
 

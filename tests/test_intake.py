@@ -7,10 +7,24 @@ from reeltally.model import BRONZE_RATINGS, GOLD, LAYERS
 from reeltally.plans import intake
 from reeltally.plans.deliveries import DELIVERY_VERDICTS, publish_deliveries
 from reeltally.quality.refusals import REFUSED_SOURCES
+from reeltally.sources.csv import read_lines
 from reeltally.sources.tables import RUN_TIME, read_table, read_tables
 from tests.support import bag, frame, rows
 
 
+def test_delivered_files_keep_their_line_numbers_across_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
+    sizes = {"long.csv": 300, "short.csv": 2, "header.csv": 1}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{line}\r\n" for line in range(1, size + 1)))
+    expected = [
+        (line, f"file:{tmp_path}/{name}", 7, str(line))
+        for name, size in sizes.items()
+        for line in range(2, size + 1)
+    ]
+    assert rows(read_lines(spark, str(tmp_path), run_key=7)) == bag(*expected)
+
+
 def test_strict_loading_names_the_line_and_column_of_each_refusal(spark, awkward_dir, output):
     intake.load_strictly(read_table(spark, awkward_dir, "rating_lines"), output, RUN_TIME)
     assert rows(output.read(REFUSED_SOURCES)) == bag(("faulty.csv", "line 11: malformed rating"))

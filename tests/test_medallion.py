@@ -182,11 +182,16 @@ def test_the_command_prints_source_trigger_and_metrics(files, output, capsys, mo
 
 
 @pytest.mark.parametrize(
-    ("name", "cause"), [("faulty", "dq_completeness"), ("absent", "absent.csv")]
+    ("name", "options", "cause"),
+    [
+        ("faulty", [], "dq_completeness"),
+        ("faulty", ["--strict"], "Malformed rating: four"),
+        ("absent", [], "absent.csv"),
+    ],
 )
-def test_the_command_fails_with_the_cause(files, output, capsys, name, cause):
+def test_the_command_fails_with_the_cause(files, output, capsys, name, options, cause):
     sources = ["--ratings", files[name], "--movies", files["movies"]]
-    assert main(["run", *sources, "--output", output.root]) == 1
+    assert main(["run", *sources, "--output", output.root, *options]) == 1
     assert cause in capsys.readouterr().err
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reeltally.errors import CommitConflictError
 from reeltally.model import LONG, Table, columns
+from reeltally.storage.files import Files
 from reeltally.storage.journal import Journal
-from reeltally.storage.scratch import scratch_folder, shared_folder
+from reeltally.storage.scratch import scratch_folder, scratch_scope, shared_folder
 from reeltally.storage.warehouse import Batch, Transaction
 from tests.support import bag, frame, rows
 
@@ -82,6 +83,15 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert shared_folder(spark) in first
 
 
+def test_a_scope_discards_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    after = scratch_folder(spark, "after")
+    present = [Files(spark, folder).exists(".") for folder in (before, inside, after)]
+    assert present == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
