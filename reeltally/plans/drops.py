@@ -25,7 +25,7 @@ def archive_source(
     archives: DataFrame, location: str, output: ParquetFolders, *, strict: bool = False
 ) -> Source:
     """The pooled ratings and movies of all usable archives. The others are reported by name."""
-    blocks = _spread(unpack(archives))
+    blocks = _stored(unpack(archives))
     unusable = check_archives(blocks).where(~F.col("status").isin(*USABLE))
     blocks = _without(blocks, unusable, output)
     return Source(
@@ -37,14 +37,14 @@ def archive_source(
 
 def scan_rating_members(archives: DataFrame, output: ParquetFolders) -> DataFrame:
     """The raw records of every ratings.csv. Archives that yield none are reported by name."""
-    blocks = _spread(unpack(archives, [RATINGS_MEMBER]))
+    blocks = _stored(unpack(archives, [RATINGS_MEMBER]))
     failed = check_archives(blocks).where(F.col("status").isin("unreadable", "missing_ratings"))
     return member_records(_without(blocks, failed, output), RATINGS_MEMBER)
 
 
-def _spread(blocks: DataFrame) -> DataFrame:
-    """Inflate once, and share out the blocks evenly, however uneven the archives are."""
-    return materialize(blocks.hint("rebalance"))
+def _stored(blocks: DataFrame) -> DataFrame:
+    """Inflate once, and keep the two files apart, so that reading movies skips the ratings."""
+    return materialize(blocks, partition_by="file")
 
 
 def _without(blocks: DataFrame, refused: DataFrame, output: ParquetFolders) -> DataFrame:

@@ -84,21 +84,23 @@ def unpack(
     Damage can show after some blocks have gone out, so filter blocks by `check_archives`.
     """
     inflate = partial(zipfiles.inflate, names=members, block_characters=block_characters)
-    return archives.select("archive", "content").mapInArrow(
+    blocks = archives.select("archive", "content").mapInArrow(
         inflate, from_arrow_schema(zipfiles.BLOCK_SCHEMA)
     )
+    return blocks.withColumn("file", F.substring_index("member", "/", -1))
 
 
 def check_archives(blocks: DataFrame) -> DataFrame:
     """Per archive: its `status`, any read `error`, and its record counts if it is usable."""
 
     def facts(member: str, label: str) -> list[Column]:
-        mine = _is_member(member)
+        mine = F.col("file") == member
+        opening = mine & (F.col("records_before") == 0)
         lacking = F.array_except(F.lit(list(MEMBER_HEADERS[member])), _header_names())
         return [
             F.min(F.when(mine, F.col("member_no"))).alias(f"first_{label}"),
             F.max(F.when(mine, F.col("member_no"))).alias(f"last_{label}"),
-            F.bool_or(mine & (F.size(lacking) > 0)).alias(f"{label}_lacks_column"),
+            F.bool_or(opening & (F.size(lacking) > 0)).alias(f"{label}_lacks_column"),
             F.sum(F.when(mine, F.col("record_count"))).alias(f"{label}_records"),
         ]
 
@@ -142,7 +144,7 @@ def member_records(blocks: DataFrame, member: str) -> DataFrame:
         lambda name: F.nullif(F.array_position("_names", name), F.lit(0)).cast("int"),
     )
     return (
-        blocks.where(_is_member(member))
+        blocks.where(F.col("file") == member)
         .withColumn("_names", _header_names())
         .withColumn("_positions", positions)
         .select("*", F.posexplode(F.split("records", "\n")))
@@ -159,9 +161,5 @@ def member_records(blocks: DataFrame, member: str) -> DataFrame:
     )
 
 
-def _is_member(name: str) -> Column:
-    return F.substring_index("member", "/", -1) == name
-
-
 def _header_names() -> Column:
     return F.transform(csv_fields("header"), lambda raw: csv_field(F.array(raw), 1))

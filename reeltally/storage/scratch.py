@@ -13,6 +13,9 @@ from reeltally.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks read what a single task wrote.
+_ROW_GROUP_BYTES = 16 << 20
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,11 +50,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, into Parquet, where its size is known and readers prune columns."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
-    frame.write.mode("append").parquet(path)
+    writer = frame.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.functions.calendar import month_start, utc_day
+from reeltally.functions.calendar import DAY, WEEK, month_start, utc_day
 from reeltally.functions.columns import sums, zero_if_null
 from reeltally.functions.ratings import published_mean
 from reeltally.maintenance.votes import upsert_votes
 from reeltally.model import DOUBLE, LONG, TIMESTAMP, Table, columns
-from reeltally.operators.joins import lookup
 from reeltally.operators.sessions import merge_spans
 from reeltally.plans.layers import dated_ratings
-from reeltally.storage.warehouse import Transaction, partitions_of
+from reeltally.storage.warehouse import NULL_PARTITION, Transaction, partitions_of
 from reeltally.streaming.runner import StreamSink
 
 
 def _month_of_session() -> Column:
-    return month_start(utc_day("session_start"))
+    """The month in which a session starts. The few that outlast a day are kept apart."""
+    length = F.unix_seconds("session_end") - F.unix_seconds("session_start")
+    return F.when(length <= DAY, month_start(utc_day("session_start")))
 
 
 SESSIONS = Table(
@@ -47,20 +48,20 @@ SCORES = Table(
 def track_sessions(ratings: DataFrame, sink: StreamSink, gap_seconds: int = 1800) -> StreamingQuery:
     """Keep each user's sittings. A late rating can extend a stored one or join two.
 
-    Only the months that hold a session within reach of the batch are rewritten.
+    A batch reads and rewrites only the long sessions and the months within its reach.
     """
+    if not 0 < gap_seconds <= WEEK:
+        raise ValueError("The gap between sessions must be from a second to a week.")
+    # The earliest and latest start of a short session that a rating could join.
+    reach = F.array(F.col("rating_ts") - gap_seconds - DAY, F.col("rating_ts") + gap_seconds)
     first, last = F.unix_seconds("session_start"), F.unix_seconds("session_end")
     totals = ["ratings_count", "rating_sum"]
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        reach = batch.groupBy("user_id").agg(
-            (F.min("rating_ts") - gap_seconds).alias("reach_from"),
-            (F.max("rating_ts") + gap_seconds).alias("reach_to"),
-        )
-        near = lookup(transaction.read(SESSIONS), reach, "user_id", "inner").where(
-            (last >= F.col("reach_from")) & (first <= F.col("reach_to"))
-        )
-        months = partitions_of(SESSIONS, near)
+        starts = batch.select(F.explode(reach).alias("start"))
+        at = F.timestamp_seconds("start")
+        reached = starts.withColumns({"session_start": at, "session_end": at})
+        months = [NULL_PARTITION, *partitions_of(SESSIONS, reached)]
 
         stored = transaction.read(SESSIONS, months).select("user_id", first, last, *totals)
         arrived = batch.select("user_id", "rating_ts", "rating_ts", F.lit(1), "rating")
