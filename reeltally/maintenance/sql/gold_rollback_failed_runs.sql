@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH gated AS (
     SELECT *, CASE WHEN round(100 * avg(is_valid::INTEGER) OVER (PARTITION BY run_key), 6) >= 99
                    THEN rating END AS kept
     FROM timed_ratings
@@ -8,7 +8,7 @@ SELECT rating_date, movie_id,
        count(*) AS old_count, count(kept) AS ratings_count,
        floor(sum(kept) * 10000 / count(kept) + 0.5) / 10000 AS avg_rating,
        min(kept) AS min_rating, max(kept) AS max_rating
-FROM judged
+FROM gated
 WHERE is_valid
 GROUP BY rating_date, movie_id
 HAVING count(kept) < count(*)

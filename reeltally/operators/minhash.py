@@ -18,6 +18,9 @@ SETS_PER_PART = 1_000
 # More than three standard errors of the similarity that a signature estimates.
 _SIGNATURE_SLACK = 0.15
 
+# The lowest bits of a minimum hash tell which member it belongs to.
+_TAG_MASK = 0xFFFF
+
 
 def near_duplicate_sets(
     memberships: DataFrame, min_similarity: float = 0.5, sets_per_part: int = SETS_PER_PART
@@ -53,12 +56,13 @@ def near_duplicate_sets(
 
 
 def _signatures(memberships: DataFrame) -> DataFrame:
-    """Each set's size and minimum hashes. A hash's lowest 16 bits tell whose it is."""
+    """Each set's size and minimum hashes."""
     minima = ", ".join(
-        f"min(xxhash64({seed}, member) & -65536 | tag)" for seed in range(BANDS * HASHES_PER_BAND)
+        f"min(xxhash64(hash ^ {seed}) & {~_TAG_MASK} | hash & {_TAG_MASK})"
+        for seed in range(BANDS * HASHES_PER_BAND)
     )
     return (
-        memberships.withColumn("tag", hash_bucket(1 << 16, "member"))
+        memberships.withColumn("hash", F.xxhash64("member"))
         .groupBy("id")
         .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
     )
@@ -72,7 +76,7 @@ def _candidates(signatures: DataFrame, sets_per_part: int) -> DataFrame:
     parts.
     """
     band = F.slice("signature", F.col("band") * HASHES_PER_BAND + 1, HASHES_PER_BAND)
-    tags = [F.col("hashes")[at].bitwiseAND(0xFFFF) for at in range(HASHES_PER_BAND)]
+    tags = [F.col("hashes")[at].bitwiseAND(_TAG_MASK) for at in range(HASHES_PER_BAND)]
     keyed = (
         signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
         .withColumn("hashes", band)

@@ -29,7 +29,7 @@ from reeltally.storage.scratch import materialize
 # Tasks receive this helper with their code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(overlap_tiles)
 
-ADDITIONS_PER_TILE = 1 << 24
+ADDITIONS_PER_TILE = 1 << 23
 SETS_PER_ARRAY = 1 << 15
 _BUSY_BITS = 7
 

@@ -11,8 +11,10 @@ from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.context import RunContext
+from reeltally.maintenance.product import MONTHLY_GOLD, MONTHLY_SILVER
 from reeltally.model import (
     BRONZE_MOVIES,
     BRONZE_RATINGS,
@@ -94,11 +96,16 @@ def publish_medallion(
     *,
     as_of: datetime | None = None,
 ) -> RunReport:
-    """Replace all four layers in one commit, or raise at a failed gate and replace none."""
+    """Replace all four layers in one commit, or raise at a failed gate and replace none.
+
+    Silver and Gold are stored by month, so that later loads and streams can build on them.
+    """
     context = context or RunContext.create()
+    stored_as = (BRONZE_RATINGS, BRONZE_MOVIES, MONTHLY_SILVER, MONTHLY_GOLD)
     with warehouse.transaction() as transaction:
-        for layer in LAYERS:
-            transaction.overwrite(layer, _layer_rows(layer, source, transaction, context))
+        for layer, table in zip(LAYERS, stored_as):
+            rows = _layer_rows(layer, source, transaction, context)
+            transaction.overwrite(table, rows.withColumn("run_key", F.lit(None)))
         report = _report(source, transaction, context, as_of)
         enforce(report.gates)
     return report
@@ -158,7 +165,7 @@ def _layer_rows(layer: Table, source: Source, store: LayerStore, context: RunCon
         return layers.bronze_movies(source.movies, context.run_time)
     if layer is SILVER:
         return layers.silver_ratings(store.read(BRONZE_RATINGS), store.read(BRONZE_MOVIES))
-    return layers.gold_metrics(store.read(SILVER), store.read(BRONZE_MOVIES))
+    return layers.titled_totals(layers.daily_totals(store.read(SILVER)), store.read(BRONZE_MOVIES))
 
 
 def _report(

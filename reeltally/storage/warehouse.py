@@ -200,17 +200,24 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all that the block writes, or nothing if it raises."""
-        base = self._manifests.last_number()
-        transaction = Transaction(self.spark, self._files, base + 1, self._manifests.read(base))
+        transaction = self._begin()
         yield transaction
-        self._manifests.write(transaction.version, transaction.manifest())
+        self._commit(transaction)
 
     def apply(self, batch: Batch, step: Callable[..., object], *args) -> bool:
         """Commit `step(transaction, *args)`, unless this batch has been applied before."""
-        last = self.snapshot().last_batches.get(batch.source)
+        transaction = self._begin()
+        last = transaction.last_batches.get(batch.source)
         if last is not None and batch.number <= last:
             return False
-        with self.transaction() as transaction:
-            transaction.last_batches[batch.source] = batch.number
-            step(transaction, *args)
+        transaction.last_batches[batch.source] = batch.number
+        step(transaction, *args)
+        self._commit(transaction)
         return True
+
+    def _begin(self) -> Transaction:
+        base = self._manifests.last_number()
+        return Transaction(self.spark, self._files, base + 1, self._manifests.read(base))
+
+    def _commit(self, transaction: Transaction) -> None:
+        self._manifests.write(transaction.version, transaction.manifest())

@@ -75,7 +75,7 @@ def enrich_live(
 ) -> StreamingQuery:
     """Give each valid rating at once the title and genres in force when it was ingested.
 
-    That is judged by the changes received so far, on top of `catalog`. A rating never waits for
+    That goes by the changes received so far, on top of `catalog`. A rating never waits for
     a change, and one that comes later doesn't restate it; `change_id` tells what was used.
     """
     is_change = F.col("change_id").isNotNull()

@@ -10,6 +10,7 @@ from reeltally.analytics.published import read_gold
 from reeltally.cli import main
 from reeltally.context import RunContext
 from reeltally.errors import DataQualityError
+from reeltally.maintenance.product import load_ratings
 from reeltally.model import BRONZE_MOVIES, BRONZE_RATINGS, GOLD, LAYERS, RATINGS_HEADER, SILVER
 from reeltally.plans.medallion import (
     csv_source,
@@ -21,8 +22,9 @@ from reeltally.plans.medallion import (
 from reeltally.quality.reconciliation import layer_inventory
 from reeltally.sources.csv import read_csv
 from reeltally.storage.folders import ParquetFolders
+from reeltally.storage.warehouse import Batch
 from tests.feeds import drop
-from tests.support import bag, rows, utc
+from tests.support import bag, frame, rating, rows, utc
 
 RUN_TIME = utc("2025-01-01 03:00")
 
@@ -127,6 +129,14 @@ def test_a_failing_run_never_replaces_published_layers(source, warehouse):
     assert rows(warehouse.read(GOLD)) == CLEAN_GOLD
 
 
+def test_later_loads_build_on_a_published_run(spark, source, warehouse):
+    publish_medallion(source("clean"), warehouse)
+    late = frame(spark, "ratings", [rating(movie=10, value=5.0)])
+    warehouse.apply(Batch("ratings"), load_ratings, late, warehouse.read(BRONZE_MOVIES))
+    assert rows(warehouse.read(GOLD), "ratings_count", "avg_rating") == bag((3, 4.0))
+    assert warehouse.read(SILVER).count() == 3
+
+
 @pytest.mark.parametrize("finished", range(len(LAYERS)))
 def test_a_restart_keeps_finished_layers_and_replaces_the_rest(spark, source, output, finished):
     class Stopping(ParquetFolders):
