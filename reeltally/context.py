@@ -17,6 +17,8 @@ SCHEDULER_RUN_ID = "airflow-run"
 
 @dataclass(frozen=True)
 class RunContext:
+    """`run_time` is the one instant that stamps every row of the run."""
+
     run_time: datetime
     trigger_source: str
     run_id: str

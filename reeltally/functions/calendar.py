@@ -56,6 +56,7 @@ def midnight(day: ColumnOrName) -> Column:
 
 
 def month_start(day: ColumnOrName) -> Column:
+    """The first day of a day's month."""
     return F.trunc(day, "month")
 
 

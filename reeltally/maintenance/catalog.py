@@ -48,6 +48,7 @@ def starting_states(movies: DataFrame) -> DataFrame:
 
 
 def store_catalog(transaction: Transaction, movies: DataFrame) -> None:
+    """Start the stored catalogue afresh from an export."""
     transaction.overwrite(MOVIE_STATES, starting_states(movies))
 
 

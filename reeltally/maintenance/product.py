@@ -37,6 +37,7 @@ MONTHLY_GOLD = GOLD.extended(rating_sum=DOUBLE).partitioned(_month_of_rating)
 
 
 def append_silver(transaction: Transaction, ratings: DataFrame, catalog: DataFrame) -> None:
+    """Add a load's valid ratings, with the `run_key` by which they can be withdrawn again."""
     transaction.append(MONTHLY_SILVER, silver_ratings(ratings, catalog))
 
 

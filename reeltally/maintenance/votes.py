@@ -1,8 +1,8 @@
 """Each user's current rating of each movie.
 
 Any load touches users and movies from all over the table, so rewriting touched partitions would
-rewrite everything. An upsert therefore writes only the votes that it changes, readers take the
-newest row of each pair, and superseded rows are folded away every so often.
+rewrite everything. An upsert therefore only adds its own votes, readers take the newest row of
+each pair, and superseded rows are folded away every so often.
 """
 
 from __future__ import annotations
@@ -29,14 +29,21 @@ UPSERTS_PER_FOLD = 16
 
 def upsert_votes(
     transaction: Transaction, ratings: DataFrame, fold_after: int = UPSERTS_PER_FOLD
+) -> None:
+    """Store each pair's newest valid rating in a batch, without reading the stored votes."""
+    _fold_if_due(transaction, fold_after)
+    transaction.append(VOTES, _votes_in(ratings))
+
+
+def upsert_changed_votes(
+    transaction: Transaction, ratings: DataFrame, fold_after: int = UPSERTS_PER_FOLD
 ) -> DataFrame:
-    """Store the valid ratings that outrank their pair's vote.
+    """Store and return only the ratings that outrank their pair's vote, which takes a lookup.
 
-    Returns them, each with the `replaced_rating`, which is null for a pair's first vote.
+    Each comes with the `replaced_rating`, which is null for a pair's first vote.
     """
-    if _writes_since_fold(transaction) >= fold_after:
-        fold_votes(transaction)
-    incoming = _newest(VOTES.conform(valid_ratings(ratings, *VOTE_KEY)))
+    _fold_if_due(transaction, fold_after)
+    incoming = _votes_in(ratings)
     contested = transaction.read(VOTES).join(incoming, VOTE_KEY, "left_semi")
     standing = _newest(contested).select(*VOTE_KEY, F.struct(*PRECEDENCE).alias("standing"))
     winners = (
@@ -58,6 +65,15 @@ def fold_votes(transaction: Transaction) -> None:
     transaction.overwrite(VOTES, current_votes(transaction))
 
 
+def _fold_if_due(transaction: Transaction, fold_after: int) -> None:
+    if _writes_since_fold(transaction) >= fold_after:
+        fold_votes(transaction)
+
+
+def _votes_in(ratings: DataFrame) -> DataFrame:
+    return _newest(VOTES.conform(valid_ratings(ratings, *VOTE_KEY)))
+
+
 def _newest(votes: DataFrame) -> DataFrame:
     return last_per_key(votes, VOTE_KEY, PRECEDENCE)
 

@@ -48,4 +48,5 @@ def combine_totals(totals: DataFrame, *keys: ColumnOrName, **extra: Column) -> D
 
 
 def with_mean(totals: DataFrame) -> DataFrame:
+    """Add the published `avg_rating` to totals."""
     return totals.withColumn("avg_rating", published_mean())

@@ -32,10 +32,12 @@ from reeltally.operators.totals import rating_totals, with_mean
 
 
 def typed_ratings(raw: DataFrame, *, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The text columns of a ratings CSV under their Bronze names and types."""
     return type_columns(raw, RATINGS_HEADER, BRONZE_RATINGS.schema, strict=strict, keep=keep)
 
 
 def typed_movies(raw: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The text columns of a movies CSV under their Bronze names and types."""
     return type_columns(raw, MOVIES_HEADER, BRONZE_MOVIES.schema, strict=strict)
 
 
@@ -51,6 +53,7 @@ def bronze_ratings(ratings: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def bronze_movies(movies: DataFrame, run_time: datetime) -> DataFrame:
+    """The deduplicated catalogue with the run's ingestion time."""
     return stamp(movie_catalog(movies), run_time)
 
 
@@ -60,6 +63,7 @@ def valid_ratings(ratings: DataFrame, *required: str) -> DataFrame:
 
 
 def with_rating_date(ratings: DataFrame, zone: str | None = None) -> DataFrame:
+    """Add the day on which each rating was made, in UTC unless a zone is named."""
     return with_day(ratings, "rating_ts", "rating_date", zone)
 
 

@@ -71,6 +71,7 @@ STREAM_GATES = (Gate("queue_push_count", ">", 0), Gate("queue_pop_count", ">", 0
 
 
 def required_metrics(gates: Sequence[Gate] = RUN_GATES) -> list[str]:
+    """The metrics that these gates read, in the order they first do."""
     return list(dict.fromkeys(metric for gate in gates for metric in gate.metrics))
 
 

@@ -14,6 +14,7 @@ PACKAGES = ("plans", "quality", "maintenance", "analytics", "learning", "streami
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job by its name, package by package."""
     modules = [import_module(f"reeltally.{package}.jobs") for package in PACKAGES]
     return {
         name: job

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reeltally.errors import required_source
+from reeltally.errors import DataQualityError, required_source
 from reeltally.functions.columns import computed_once
 from reeltally.functions.text import csv_field, csv_fields
 from reeltally.model import MOVIES_HEADER, RATINGS_HEADER
@@ -35,12 +35,17 @@ _BYTES_PER_TASK = 16 << 20
 _ARCHIVES_PER_TASK = 1_000
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path or glob as (archive, content), each named by its location."""
+def read_archives(spark: SparkSession, path: str, *, required: bool = True) -> DataFrame:
+    """The files at a path or glob as (archive, content), each named by its location.
+
+    Spark passes over files of length zero. If no other is there, a `required` source is missing.
+    """
     with required_source(path):
         files = spark.read.format("binaryFile").load(path)
-    # Spark would start a task, and with it a Python call, for every few dozen small files.
     count, size = files.agg(F.count("*"), F.sum("length")).first()
+    if required and not count:
+        raise DataQualityError(f"No source file at {path}")
+    # Spark would start a task, and with it a Python call, for every few dozen small files.
     tasks = max(
         spark.sparkContext.defaultParallelism,
         math.ceil((size or 0) / _BYTES_PER_TASK),
@@ -61,10 +66,10 @@ def land_archives(drops: DataFrame, folder: str) -> DataFrame:
     write = partial(zipfiles.write_files, folder=folder)
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
-    landed = read_archives(drops.sparkSession, folder).withColumn(
+    landed = read_archives(drops.sparkSession, folder, required=False).withColumn(
         "archive", F.substring_index("archive", "/", -1)
     )
-    # Spark's file sources pass over empty files, which must still be reported as unreadable.
+    # Empty files must still be reported as unreadable.
     return landed.union(named.where(F.col("content") == F.lit(b"")))
 
 

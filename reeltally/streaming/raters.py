@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltally.functions.calendar import DAY, WEEK, month_start, utc_day
 from reeltally.functions.columns import sums, zero_if_null
 from reeltally.functions.ratings import published_mean
-from reeltally.maintenance.votes import upsert_votes
+from reeltally.maintenance.votes import upsert_changed_votes
 from reeltally.model import DOUBLE, LONG, TIMESTAMP, Table, columns
 from reeltally.operators.sessions import merge_spans
 from reeltally.plans.layers import dated_ratings
@@ -89,7 +89,7 @@ def track_scores(ratings: DataFrame, sink: StreamSink) -> StreamingQuery:
         return scores.withColumn("avg_vote", mean)
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        adjustments = upsert_votes(transaction, batch).select(
+        adjustments = upsert_changed_votes(transaction, batch).select(
             "movie_id",
             replaced.isNull().cast("long").alias("voters"),
             (F.col("rating").cast(_VOTE) - zero_if_null(replaced).cast(_VOTE)).alias("vote_sum"),

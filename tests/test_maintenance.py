@@ -102,13 +102,14 @@ def test_an_older_change_never_undoes_a_delete(spark, warehouse, movies):
         assert rows(catalog.current_catalog(warehouse.snapshot())) == bag((2, "Two", "y", None))
 
 
-def test_the_same_vote_wins_in_every_order_of_arrival(spark, warehouse):
+@pytest.mark.parametrize("upsert", [votes.upsert_votes, votes.upsert_changed_votes])
+def test_the_same_vote_wins_in_every_order_of_arrival(spark, warehouse, upsert):
     contenders = [(5.0, None, "2024-09-01"), (4.0, 7, "2024-01-01"), (1.0, 7, "2024-01-02")]
     for arrivals in zip(*permutations(contenders)):
         batch = frame(spark, "ratings", [rating(user, 1, *a) for user, a in enumerate(arrivals)])
         with warehouse.transaction() as transaction:
-            votes.upsert_votes(transaction, batch, fold_after=3)
-            assert votes.upsert_votes(transaction, batch, fold_after=3).isEmpty()
+            upsert(transaction, batch, fold_after=3)
+            assert votes.upsert_changed_votes(transaction, batch, fold_after=3).isEmpty()
     current = votes.current_votes(warehouse.snapshot())
     assert rows(current, "user_id", "rating") == bag(*((user, 1.0) for user in range(6)))
 

@@ -12,6 +12,7 @@ from reeltally.context import RunContext
 from reeltally.errors import DataQualityError
 from reeltally.maintenance.product import load_ratings
 from reeltally.model import BRONZE_MOVIES, BRONZE_RATINGS, GOLD, LAYERS, RATINGS_HEADER, SILVER
+from reeltally.plans.jobs import medallion_run
 from reeltally.plans.medallion import (
     csv_source,
     publish_medallion,
@@ -20,6 +21,7 @@ from reeltally.plans.medallion import (
     write_layers,
 )
 from reeltally.quality.reconciliation import layer_inventory
+from reeltally.sources.archives import read_archives
 from reeltally.sources.csv import read_csv
 from reeltally.storage.folders import ParquetFolders
 from reeltally.storage.warehouse import Batch
@@ -112,6 +114,10 @@ def test_unusable_sources_are_named(spark, source, tmp_path):
     (tmp_path / "nothing").mkdir()
     with pytest.raises(DataQualityError, match="nothing"):
         read_csv(spark, str(tmp_path / "nothing"), RATINGS_HEADER)
+    with pytest.raises(DataQualityError, match="nothing"):
+        read_archives(spark, str(tmp_path / "nothing"))
+    with pytest.raises(DataQualityError, match="rating_lines"):
+        medallion_run(spark, str(tmp_path / "nothing"))
 
 
 def test_strict_typing_fails_on_a_malformed_number(source):
