@@ -15,6 +15,7 @@ from reeltally.operators.ranking import top_per_group
 from reeltally.operators.rows import keep_present
 from reeltally.operators.totals import rating_totals, with_mean
 from reeltally.plans.layers import dated_ratings, valid_ratings
+from reeltally.storage.scratch import materialize
 
 
 def movie_genres(catalog: DataFrame) -> DataFrame:
@@ -43,16 +44,12 @@ def best_by_genre(
     ratings: DataFrame, catalog: DataFrame, top: int = 10, prior_weight: int = 25
 ) -> DataFrame:
     """Each genre's best movies, as if every movie had `prior_weight` more average ratings."""
-    rated = valid_ratings(ratings, "movie_id")
-    overall_mean = rated.agg(F.avg("rating")).scalar()
+    totals = materialize(rating_totals(valid_ratings(ratings, "movie_id"), "movie_id"))
+    overall_mean = totals.agg(F.sum("rating_sum") / F.sum("ratings_count")).scalar()
     score = ratio_half_up(
         F.col("rating_sum") + prior_weight * overall_mean, F.col("ratings_count") + prior_weight, 6
     )
-    scored = (
-        rating_totals(rated, "movie_id")
-        .withColumn("score", score)
-        .join(movie_genres(catalog), "movie_id")
-    )
+    scored = totals.withColumn("score", score).join(movie_genres(catalog), "movie_id")
     return top_per_group(scored, ["genre"], [F.desc("score"), "movie_id"], top).select(
         "genre", "rank", "movie_id", "title", "ratings_count", "score"
     )

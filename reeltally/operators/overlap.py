@@ -40,13 +40,17 @@ def set_overlaps(
     *,
     min_similarity: float = 0.0,
     top: int | None = None,
+    spanning: bool = False,
     additions_per_tile: int = ADDITIONS_PER_TILE,
 ) -> DataFrame:
     """Pairs of sets, in both directions, as (anchor, partner, shared, similarity).
 
     `memberships` has stored (id, member) rows without nulls or repeats, and the ids are longs.
-    Similarity is the members in both sets over the members in either. With `top`, the result is
-    sure to hold only each anchor's `top` most similar partners, lowest id first on a tie.
+    Similarity is the members in both sets over the members in either.
+
+    Callers that need less can spare a dense group its pairs. With `top`, the result is sure to
+    hold only each anchor's most similar partners, lowest id first on a tie. With `spanning`, it is
+    sure only to connect the same sets as all pairs would.
     """
     entries = _entries(memberships, min_shared)
     work = materialize(
@@ -72,7 +76,7 @@ def set_overlaps(
     tile = (F.col("tile_row") * tile_columns + F.col("tile_column")).cast("int")
 
     def count(rows: pa.Table) -> pa.Table:
-        return overlap_tiles.count_tile(rows, min_shared, min_similarity, top)
+        return overlap_tiles.count_tile(rows, min_shared, min_similarity, top, spanning)
 
     counts = (
         _as_arrays(anchors, "tile_row", "anchor", ["id", "size", "busy", "split"])

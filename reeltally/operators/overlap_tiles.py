@@ -31,7 +31,9 @@ class _Sets:
         return entries.to_numpy(zero_copy_only=False)[self._first]
 
 
-def count_tile(tile: pa.Table, min_shared: int, min_similarity: float, top: int | None) -> pa.Table:
+def count_tile(
+    tile: pa.Table, min_shared: int, min_similarity: float, top: int | None, spanning: bool
+) -> pa.Table:
     """The sparse product of a tile's anchor sets with its partner sets.
 
     A row holds one member's anchors and partners. For an anchor whose members are all in this
@@ -56,6 +58,8 @@ def count_tile(tile: pa.Table, min_shared: int, min_similarity: float, top: int
         )
         if top is not None:
             passing = passing[_best(anchor[passing], similarity[passing], top)]
+        if spanning:
+            passing = passing[_spanning(anchor[passing], partner[passing])]
         kept = np.concatenate([passing, np.flatnonzero(distinct & split)])
         results.append(pa.table({name: values[kept] for name, values in pairs.items()}))
     return pa.concat_tables(results)
@@ -85,3 +89,17 @@ def _best(groups: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
     order = np.lexsort((-scores, groups))
     rank = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
     return order[rank < top]
+
+
+def _spanning(anchor: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    """The positions of enough links to connect whatever all of them connect.
+
+    Every end keeps its first link, which ties it to a hub. Of the other links, one between any
+    two hubs is enough.
+    """
+    _, anchor_links, of_anchor = np.unique(anchor, return_index=True, return_inverse=True)
+    _, partner_links, of_partner = np.unique(partner, return_index=True, return_inverse=True)
+    anchor_hub = of_partner[anchor_links][of_anchor]
+    partner_hub = anchor_hub[partner_links][of_partner]
+    _, bridges = np.unique(anchor_hub * len(partner_links) + partner_hub, return_index=True)
+    return np.unique(np.concatenate([anchor_links, partner_links, bridges]))

@@ -13,6 +13,7 @@ from reeltally.functions.text import title_key
 from reeltally.operators.joins import lookup
 from reeltally.operators.rows import keep_present
 from reeltally.plans.layers import movie_catalog, valid_ratings
+from reeltally.storage.scratch import materialize
 
 
 def key_conflicts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def key_conflicts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .join(movie_catalog(movies), "movie_id")
     )
     rated = zero_if_null("ratings_count")
-    return lookup(repeated, _ratings_per_movie(ratings), "movie_id").select(
+    return repeated.join(_ratings_per_movie(ratings), "movie_id", "left").select(
         "movie_id",
         "source_rows",
         "versions",
@@ -95,7 +96,9 @@ def double_listings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     titled = movie_catalog(keep_present(movies, "movie_id")).select(
         "movie_id", "title", title_key("title").alias("title_key")
     )
-    counted = lookup(titled, _ratings_per_movie(ratings), "movie_id").fillna(0, ["ratings_count"])
+    counted = materialize(
+        titled.join(_ratings_per_movie(ratings), "movie_id", "left").fillna(0, ["ratings_count"])
+    )
     groups = (
         counted.groupBy("title_key")
         .agg(

@@ -34,12 +34,12 @@ def dq_metrics_report(
     """The six layer counts and the quality measures as one row, without storing any layer."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     return measures.run_metrics(
-        movies,
-        ratings,
-        layers.movie_catalog(movies),
-        layers.valid_ratings(ratings),
-        layers.daily_totals(ratings),
-        as_of,
+        source_movies=movies,
+        bronze_ratings=ratings,
+        bronze_movies=layers.movie_catalog(movies),
+        silver=None,
+        gold=layers.daily_totals(ratings),
+        as_of=as_of,
     )
 
 

@@ -93,21 +93,21 @@ def run_metrics(
     source_movies: DataFrame,
     bronze_ratings: DataFrame,
     bronze_movies: DataFrame,
-    silver: DataFrame,
+    silver: DataFrame | None,
     gold: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
     """All counts and measures as one row. A measure over an empty table is null.
 
     Bronze keeps every source rating, so one count serves both and the source isn't parsed again.
+    Without a stored `silver` to count, its rows are Bronze's valid ones, which saves a pass.
     """
+    ratings = [rating_measures(bronze_ratings, as_of)]
+    if silver is not None:
+        ratings = [ratings[0].drop("silver_rows"), row_count(silver, "silver_rows")]
+    movies = movie_measures(source_movies, bronze_movies)
     return (
-        side_by_side(
-            rating_measures(bronze_ratings, as_of).drop("silver_rows"),
-            movie_measures(source_movies, bronze_movies),
-            row_count(silver, "silver_rows"),
-            row_count(gold, "gold_rows"),
-        )
+        side_by_side(*ratings, movies, row_count(gold, "gold_rows"))
         .withColumn("source_ratings_rows", F.col("bronze_ratings_rows"))
         .select(*LAYER_COUNTS, *MEASURES, SOURCE_UNIQUENESS)
     )

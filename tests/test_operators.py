@@ -153,6 +153,24 @@ def test_set_overlaps_keep_the_best_partners(spark, sets, additions_per_tile):
     assert rows(best(found, 3), "anchor", "partner") == bag(*expected)
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.5])
+def test_spanning_overlaps_connect_the_same_sets_with_few_links(spark, sets, min_similarity):
+    sets = sets | {at: {*range(500, 510), at} for at in range(1_000, 1_200)}
+    links = [pair[:2] for pair in all_pairs(sets) if pair[2] >= 5 and pair[3] >= min_similarity]
+    found = set_overlaps(memberships(spark, sets), 5, min_similarity=min_similarity, spanning=True)
+    kept = list(rows(found, "anchor", "partner"))
+
+    def groups(links):
+        group = {at: frozenset([at]) for at in sets}
+        for a, b in links:
+            if b not in group[a]:
+                group |= dict.fromkeys(joined := group[a] | group[b], joined)
+        return group
+
+    assert groups(kept) == groups(links)
+    assert len(kept) < len(links) / 10
+
+
 @pytest.mark.parametrize("sets_per_part", [2, 1_000])
 def test_near_duplicates_are_true_and_nearly_complete(spark, sets, sets_per_part):
     true = bag(*(pair for pair in all_pairs(sets) if pair[3] >= 0.5))
