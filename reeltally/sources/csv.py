@@ -44,34 +44,19 @@ def read_csv_stream(spark: SparkSession, folder: str, header: Collection[str]) -
     return spark.readStream.schema(schema).options(**_READER_OPTIONS).csv(folder)
 
 
-def read_lines(spark: SparkSession, path: str, run_key: int) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, header: Collection[str], run_key: int) -> DataFrame:
     """Delivered files as a feed of lines, for the loads that account for every file and line.
 
-    `file_name` is the file's location and `line_id` the line's number in it. Line 1, the header,
-    is left out. Large files are read in splits, whose borders can differ from one scan to the next,
-    so the numbered lines are stored.
+    `file_name` is the file's location and `line_id` the line's number in it. Those loads read
+    fields by position, so line 1 must begin with `header`; it is checked and left out.
     """
     with required_source(path):
-        text = spark.read.text(path)
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("csv_line"),
-        )
-    )
-    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("count"), F.max("row").alias("last_row"))
-        .select("file_name", "split", (so_far - F.col("last_row")).alias("offset"))
-    )
-    line_id = (F.col("row") + F.col("offset")).alias("line_id")
-    return (
-        lookup(lines, materialize(offsets), ["file_name", "split"])
-        .select(line_id, "file_name", F.lit(run_key).cast("long").alias("run_key"), "csv_line")
-        .where(F.col("line_id") > 1)
+        lines = _numbered(spark.read.text(path))
+    first_lines = split_lines(lines.where(F.col("line_id") == 1), header)
+    if wrong := first_lines.where(F.array(*header) != F.lit(list(header))).first():
+        raise DataQualityError(f"{wrong.file_name} doesn't begin with {','.join(header)}")
+    return lines.where(F.col("line_id") > 1).select(
+        "line_id", "file_name", F.lit(run_key).cast("long").alias("run_key"), "csv_line"
     )
 
 
@@ -102,3 +87,26 @@ def land_lines(
     # Even a feed without lines must land as a source with a header.
     Files(lines.sparkSession, folder).create_text("header.csv", header_line)
     return folder
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Number each file's lines from 1, although many tasks read it in splits.
+
+    Split borders can differ from one scan to the next, so the lines are stored before counting.
+    """
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("csv_line"),
+        )
+    )
+    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("split"))
+    offsets = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("count"), F.max("row").alias("last_row"))
+        .select("file_name", "split", (so_far - F.col("last_row")).alias("offset"))
+    )
+    placed = lookup(lines, materialize(offsets), ["file_name", "split"])
+    return placed.withColumn("line_id", F.col("row") + F.col("offset"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from reeltally.errors import DataQualityError
 from reeltally.maintenance.product import MONTHLY_SILVER
 from reeltally.model import BRONZE_RATINGS, GOLD, LAYERS
 from reeltally.plans import intake
@@ -16,13 +17,17 @@ def test_delivered_files_keep_their_line_numbers_across_splits(spark, settings,
     settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
     sizes = {"long.csv": 300, "short.csv": 2, "header.csv": 1}
     for name, size in sizes.items():
-        (tmp_path / name).write_text("".join(f"{line}\r\n" for line in range(1, size + 1)))
+        (tmp_path / name).write_text("\r\n".join(["\ufeffline", *map(str, range(2, size + 1))]))
     expected = [
         (line, f"file:{tmp_path}/{name}", 7, str(line))
         for name, size in sizes.items()
         for line in range(2, size + 1)
     ]
-    assert rows(read_lines(spark, str(tmp_path), run_key=7)) == bag(*expected)
+    assert rows(read_lines(spark, str(tmp_path), ["line"], run_key=7)) == bag(*expected)
+
+    (tmp_path / "shifted.csv").write_text(",line\n,2\n")
+    with pytest.raises(DataQualityError, match="shifted.csv"):
+        read_lines(spark, str(tmp_path), ["line"], run_key=7)
 
 
 def test_strict_loading_names_the_line_and_column_of_each_refusal(spark, awkward_dir, output):

@@ -153,6 +153,7 @@ def test_every_rater_gets_a_finite_suspicion_score(spark, data_dir):
 
 
 def test_planted_scripts_and_raiders_are_flagged_and_few_others(spark, sample_dir):
+    # These accounts and their behaviour are made up for the test.
     noon = epoch("2024-05-05 12:00")
     hasty = [rating(-1, movie, 1 + movie % 8 / 2, noon + movie) for movie in range(400)]
     uniform = [rating(-2, movie, 3.0, noon + 86_400 * movie) for movie in range(150)]

@@ -120,6 +120,13 @@ def test_unusable_sources_are_named(spark, source, tmp_path):
         medallion_run(spark, str(tmp_path / "nothing"))
 
 
+def test_files_with_different_column_orders_are_never_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("userId,movieId\n1,2\n")
+    (tmp_path / "b.csv").write_text("movieId,userId\n2,1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), ["userId", "movieId"]).collect()
+
+
 def test_strict_typing_fails_on_a_malformed_number(source):
     assert len(source("clean", strict=True).ratings.collect()) == 2
     with pytest.raises(Exception, match="Malformed rating: four"):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.analytics import jobs as analytics
+from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.joins import lookup
 from reeltally.plans.layers import gold_metrics, movie_catalog, silver_ratings
 from reeltally.sources.csv import parse_lines
@@ -60,6 +61,17 @@ def test_silver_spreads_even_identical_ratings_of_a_hot_movie(hot_movie, setting
     assert rows(silver, "movie_id", "title") == rows(expected, "movie_id", "title")
 
 
+@pytest.mark.parametrize("shuffle_partitions", ["3", "200"])
+def test_a_pass_over_a_graph_leaves_its_edges_in_place(spark, settings, shuffle_partitions):
+    settings({"spark.sql.shuffle.partitions": shuffle_partitions})
+    edges = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS m", "id AS u", "1 AS weight")
+    nodes = spark.range(900).selectExpr("id AS m", "1D AS x")
+    with Bipartite(edges, "m", "u") as graph:
+        plan = final_plan(graph.send(nodes, "m", ["x"]))
+    from_join_to_edges = plan[plan.index("ShuffledHashJoin") : plan.index("InMemoryTableScan")]
+    assert from_join_to_edges and "Exchange" not in from_join_to_edges
+
+
 def test_a_filter_on_parsed_fields_splits_each_line_once(spark, sample_dir):
     records = parse_lines(read_table(spark, sample_dir, "rating_lines"), ["a", "b"])
     assert final_plan(records.where(F.col("a") > F.col("b"))).count("regexp_extract_all") == 1
