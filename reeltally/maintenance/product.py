@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.calendar import DAY, calendar_day, midnight, month_start
 from reeltally.functions.columns import ColumnOrName, zero_if_null
-from reeltally.model import DOUBLE, GOLD, GOLD_KEY, LONG, SILVER
+from reeltally.model import BRONZE_RATINGS, DOUBLE, GOLD, GOLD_KEY, LONG, SILVER
 from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.operators.totals import combine_totals, single_totals
 from reeltally.plans.layers import (
@@ -32,6 +32,7 @@ def _month_of_rating() -> Column:
     return month_start("rating_date")
 
 
+LOADED_BRONZE = BRONZE_RATINGS.extended(run_key=LONG)
 MONTHLY_SILVER = SILVER.extended(run_key=LONG).partitioned(_month_of_rating)
 MONTHLY_GOLD = GOLD.extended(rating_sum=DOUBLE).partitioned(_month_of_rating)
 

@@ -26,13 +26,15 @@ PRECEDENCE = ("rating_ts", "ingested_at", "rating")
 
 UPSERTS_PER_FOLD = 16
 
+_STORED = VOTES.extended(replaced_rating=DOUBLE)
+_UNFOLDED = "vote_upserts_since_fold"
+
 
 def upsert_votes(
     transaction: Transaction, ratings: DataFrame, fold_after: int = UPSERTS_PER_FOLD
 ) -> None:
     """Store each pair's newest valid rating in a batch, without reading the stored votes."""
-    _fold_if_due(transaction, fold_after)
-    transaction.append(VOTES, _votes_in(ratings))
+    _add(transaction, _without_history(_votes_in(ratings)), fold_after)
 
 
 def upsert_changed_votes(
@@ -42,7 +44,6 @@ def upsert_changed_votes(
 
     Each comes with the `replaced_rating`, which is null for a pair's first vote.
     """
-    _fold_if_due(transaction, fold_after)
     incoming = _votes_in(ratings)
     contested = transaction.read(VOTES).join(incoming, VOTE_KEY, "left_semi")
     standing = _newest(contested).select(*VOTE_KEY, F.struct(*PRECEDENCE).alias("standing"))
@@ -51,23 +52,26 @@ def upsert_changed_votes(
         .where(F.col("standing").isNull() | (F.struct(*PRECEDENCE) > F.col("standing")))
         .withColumn("replaced_rating", F.col("standing.rating"))
     )
-    return transaction.append(VOTES.extended(replaced_rating=DOUBLE), winners)
+    return _add(transaction, winners, fold_after)
 
 
 def current_votes(snapshot: Snapshot) -> DataFrame:
     """One row per user and movie."""
     stored = snapshot.read(VOTES)
-    return _newest(stored) if _writes_since_fold(snapshot) > 1 else stored
+    return _newest(stored) if snapshot.notes.get(_UNFOLDED) else stored
 
 
 def fold_votes(transaction: Transaction) -> None:
     """Drop superseded rows from the stored table, so that reading it needs no shuffle."""
-    transaction.overwrite(VOTES, current_votes(transaction))
+    transaction.overwrite(_STORED, _without_history(current_votes(transaction)))
+    transaction.notes[_UNFOLDED] = 0
 
 
-def _fold_if_due(transaction: Transaction, fold_after: int) -> None:
-    if _writes_since_fold(transaction) >= fold_after:
+def _add(transaction: Transaction, votes: DataFrame, fold_after: int) -> DataFrame:
+    if transaction.notes.setdefault(_UNFOLDED, 0) >= fold_after:
         fold_votes(transaction)
+    transaction.notes[_UNFOLDED] += 1
+    return transaction.append(_STORED, votes)
 
 
 def _votes_in(ratings: DataFrame) -> DataFrame:
@@ -78,5 +82,5 @@ def _newest(votes: DataFrame) -> DataFrame:
     return last_per_key(votes, VOTE_KEY, PRECEDENCE)
 
 
-def _writes_since_fold(snapshot: Snapshot) -> int:
-    return sum(map(len, snapshot.folders(VOTES).values()))
+def _without_history(votes: DataFrame) -> DataFrame:
+    return votes.withColumn("replaced_rating", F.lit(None))

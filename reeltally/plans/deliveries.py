@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import is_record
-from reeltally.maintenance.product import load_ratings, restate_titles
+from reeltally.maintenance.product import LOADED_BRONZE, load_ratings, restate_titles
 from reeltally.model import (
     BRONZE_MOVIES,
-    BRONZE_RATINGS,
     DOUBLE,
     LONG,
     RATINGS_HEADER,
@@ -70,9 +69,7 @@ def publish_deliveries(
 
     accepted = salted_lookup(lines, passing(verdicts), "file_name", "left_semi")
     typed = typed_ratings(parse_lines(accepted, RATINGS_HEADER), keep=["run_key"])
-    bronze = transaction.append(
-        BRONZE_RATINGS.extended(run_key=LONG), bronze_ratings(typed, run_time)
-    )
+    bronze = transaction.append(LOADED_BRONZE, bronze_ratings(typed, run_time))
     load_ratings(transaction, bronze, _publish_catalog(transaction, movies, run_time))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.context import RunContext
-from reeltally.maintenance.product import MONTHLY_GOLD, MONTHLY_SILVER
+from reeltally.maintenance.product import LOADED_BRONZE, MONTHLY_GOLD, MONTHLY_SILVER
 from reeltally.model import (
     BRONZE_MOVIES,
     BRONZE_RATINGS,
@@ -101,7 +101,7 @@ def publish_medallion(
     Silver and Gold are stored by month, so that later loads and streams can build on them.
     """
     context = context or RunContext.create()
-    stored_as = (BRONZE_RATINGS, BRONZE_MOVIES, MONTHLY_SILVER, MONTHLY_GOLD)
+    stored_as = (LOADED_BRONZE, BRONZE_MOVIES, MONTHLY_SILVER, MONTHLY_GOLD)
     with warehouse.transaction() as transaction:
         for layer, table in zip(LAYERS, stored_as):
             rows = _layer_rows(layer, source, transaction, context)

@@ -57,6 +57,7 @@ class Snapshot:
         self.notes: dict = manifest.get("notes", {})
         self.last_batches: dict[str, int] = manifest.get("last_batches", {})
         self._tables: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
+        self._layouts: dict[str, str] = manifest.get("layouts", {})
         self._files = files
 
     def folders(self, table: Table) -> dict[str, list[str]]:
@@ -116,7 +117,8 @@ class Transaction(Snapshot):
         return self.append(table, distinct.where(F.col("_stored").isNull()))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table's content and return the stored rows."""
+        """Replace a table whole, layout included, and return the stored rows."""
+        self._layouts.pop(table.folder, None)
         return self.replace(table, rows, list(self.folders(table)))
 
     def merge(
@@ -138,6 +140,7 @@ class Transaction(Snapshot):
         Rebalancing gives small partitions one file each and spreads a large one over many
         tasks. Turn it off for rows that are already laid out as they should be stored.
         """
+        self._check_layout(table)
         folder = f"{table.folder}/{self.version:06d}-{uuid4().hex[:12]}"
         path = f"{self._files.root}/{folder}"
         rows = table.conform(rows)
@@ -161,11 +164,23 @@ class Transaction(Snapshot):
             stored.setdefault(name, []).append(location)
         return self._scan(table, written.values())
 
+    def manifest(self) -> dict:
+        return {
+            "tables": self._tables,
+            "layouts": self._layouts,
+            "last_batches": self.last_batches,
+            "notes": self.notes,
+        }
+
     def _touched(self, table: Table, rows: DataFrame) -> list[str]:
         return partitions_of(table, rows) if self.folders(table) else []
 
-    def manifest(self) -> dict:
-        return {"tables": self._tables, "last_batches": self.last_batches, "notes": self.notes}
+    def _check_layout(self, table: Table) -> None:
+        """A narrower view of a table is fine to read, but writing through it would lose data."""
+        layout = f"{table.schema.simpleString()}{', partitioned' if table.partition else ''}"
+        stored = self._layouts.setdefault(table.folder, layout)
+        if layout != stored:
+            raise ValueError(f"{table.folder} is stored as {stored}, not as {layout}")
 
 
 class Warehouse:

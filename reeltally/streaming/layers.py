@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.maintenance.catalog import effective_changes, enrich_as_of
+from reeltally.maintenance.catalog import enrich_as_of
 from reeltally.maintenance.product import merge_gold
 from reeltally.model import (
     DOUBLE,
@@ -81,7 +81,7 @@ def enrich_live(
     is_change = F.col("change_id").isNotNull()
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.merge(CHANGE_LOG, CHANGE_LOG.conform(batch.where(is_change)), effective_changes)
+        transaction.append(CHANGE_LOG, batch.where(is_change))
         arrived = batch.where(~is_change).select(*_EVENT, "ingested_at")
         known = transaction.read(CHANGE_LOG)
         enriched = enrich_as_of(arrived, catalog, known, F.col("ingested_at"))

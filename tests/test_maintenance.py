@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from reeltally.maintenance import catalog, jobs, product, votes
 from reeltally.maintenance.compaction import compact
 from reeltally.maintenance.editions import gold_history, read_edition
-from reeltally.maintenance.product import MONTHLY_GOLD, MONTHLY_SILVER
+from reeltally.maintenance.product import LOADED_BRONZE, MONTHLY_GOLD, MONTHLY_SILVER
 from reeltally.model import GOLD, SILVER
-from reeltally.plans.layers import gold_metrics, silver_ratings
-from reeltally.storage.warehouse import Batch
+from reeltally.plans.layers import bronze_ratings, gold_metrics, silver_ratings
+from reeltally.storage.warehouse import Batch, Transaction
 from tests.support import Database, bag, frame, rating, rows, utc
 
 
@@ -132,6 +132,21 @@ def test_compaction_writes_files_of_the_target_size_and_survives_a_stop(spark, w
     assert rows(warehouse.read(MONTHLY_SILVER)) == content
 
 
+def test_compacting_an_unpartitioned_table_keeps_its_rows(spark, warehouse):
+    for at in range(3):
+        load = bronze_ratings(frame(spark, "ratings", [rating(at=at)]), utc("2025-01-01"))
+        change(warehouse, Transaction.append, LOADED_BRONZE, load)
+    content = rows(warehouse.read(LOADED_BRONZE))
+    change(warehouse, compact, LOADED_BRONZE)
+    assert warehouse.snapshot().file_sizes(LOADED_BRONZE).first().files == 1
+    assert rows(warehouse.read(LOADED_BRONZE)) == content
+
+
+def test_gold_cannot_be_rewritten_through_its_narrower_view(loaded):
+    with pytest.raises(ValueError, match="is stored as"):
+        change(loaded, Transaction.merge, GOLD, loaded.read(GOLD), lambda both: both)
+
+
 def test_the_compaction_job_keeps_every_month_whole(spark, data_dir):
     report = jobs.silver_compaction(spark, data_dir)
     assert all(1 == row.files_after <= row.files_before for row in report.collect())
