@@ -107,11 +107,18 @@ def restate_titles(transaction: Transaction, catalog: DataFrame) -> None:
 def gold_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Every Gold row of either snapshot, as it is afterwards, with `old_count` and an `action`.
 
-    The action goes by the count: 'inserted', 'deleted', 'updated' or 'unchanged'.
+    The action goes by the count: 'inserted', 'deleted', 'updated' or 'unchanged'. Only the months
+    that were rewritten are compared.
     """
-    key = F.struct(*GOLD_KEY).alias("key")
-    old = before.read(GOLD).select(key, F.col("ratings_count").alias("old_count"))
-    new = after.read(GOLD).select(key, "*").drop(*GOLD_KEY)
+    old_folders, new_folders = before.folders(GOLD), after.folders(GOLD)
+    same = {month for month in new_folders if old_folders.get(month) == new_folders[month]}
+    untouched = after.read(GOLD, same).withColumns(
+        {"old_count": F.col("ratings_count"), "action": F.lit("unchanged")}
+    )
+
+    key, old_count = F.struct(*GOLD_KEY).alias("key"), F.col("ratings_count").alias("old_count")
+    old = before.read(GOLD, old_folders.keys() - same).select(key, old_count)
+    new = after.read(GOLD, new_folders.keys() - same).select(key, "*").drop(*GOLD_KEY)
     action = (
         F.when(F.col("old_count").isNull(), "inserted")
         .when(F.col("ratings_count").isNull(), "deleted")
@@ -124,6 +131,7 @@ def gold_changes(before: Snapshot, after: Snapshot) -> DataFrame:
         .select("key.*", "*", action.alias("action"))
         .withColumn("ratings_count", zero_if_null("ratings_count"))
         .drop("key")
+        .unionByName(untouched)
     )
 
 
