@@ -43,7 +43,7 @@ def asof_join(
     )
     in_force = (F.col(since) <= F.col("_at")) & (F.col("_at") < F.col("_until"))
     return (
-        salted_lookup(probes, periods, [key, "_shift", "_bin"], census=facts)
+        salted_lookup(probes, periods, [key, "_shift", "_bin"])
         .where(F.col("_shift").isNull() | in_force)
         .drop("_at", "_shift", "_bin", "_until")
     )

@@ -37,16 +37,16 @@ def salted_lookup(
 ) -> DataFrame:
     """A `lookup` for rows that haven't been aggregated, where one key may hold a large share.
 
-    If the dimension is too large to broadcast, one pass over the first key column finds the hot
-    values. Their rows are spread over all shuffle partitions, and their dimension rows are copied
-    to each. Adaptive execution alone would go by compressed size, and so overlook repeated rows.
+    If the dimension is too large to broadcast, one pass over the key columns finds the hot keys.
+    Their rows are spread over all shuffle partitions, and their dimension rows are copied to each.
+    Adaptive execution alone would go by compressed size, and so overlook repeated rows.
 
-    `census` is a cheaper frame with the same distribution of that key, to scan instead of `facts`.
+    `census` is a cheaper frame with the same distribution of keys, to scan instead of `facts`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if facts.isStreaming or _fits_broadcast(dimension):
         return lookup(facts, dimension, keys, how)
-    fingerprint = F.xxhash64(F.col(keys[0]).cast(facts.schema[keys[0]].dataType))
+    fingerprint = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     hot = _frequent((facts if census is None else census).select(fingerprint))
     if not hot:
         return lookup(facts, dimension, keys, how)

@@ -1,4 +1,4 @@
-"""Finding strongly overlapping sets with MinHash bands, at a cost linear in the memberships."""
+"""Finding strongly overlapping sets with MinHash bands, in which only likely pairs meet."""
 
 from __future__ import annotations
 

@@ -20,6 +20,7 @@ from reeltally.functions.columns import computed_once
 from reeltally.functions.text import csv_field, csv_fields
 from reeltally.model import MOVIES_HEADER, RATINGS_HEADER
 from reeltally.sources import zipfiles
+from reeltally.storage.scratch import materialize
 
 # Tasks receive this helper with their code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(zipfiles)
@@ -64,13 +65,13 @@ def land_archives(drops: DataFrame, folder: str) -> DataFrame:
         F.concat_ws("_", "archive_id", safe_name).alias("name"), F.col("zip_bytes").alias("content")
     )
     write = partial(zipfiles.write_files, folder=folder)
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    empty = materialize(named.mapInArrow(write, "name string, content binary"))
 
     landed = read_archives(drops.sparkSession, folder, required=False).withColumn(
         "archive", F.substring_index("archive", "/", -1)
     )
-    # Empty files must still be reported as unreadable.
-    return landed.union(named.where(F.col("content") == F.lit(b"")))
+    # Spark doesn't read the empty files back, but they must still be reported as unreadable.
+    return landed.union(empty)
 
 
 def archive_id(archive: str = "archive") -> Column:

@@ -16,6 +16,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 # Spark reads stored blocks thousands at a time, so each must be small.
@@ -100,7 +101,10 @@ def _member_blocks(member: io.BufferedIOBase, size: int) -> Iterator[dict]:
 
 
 def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write (name, content) rows as files. A retried task replaces each file with its equal."""
+    """Write (name, content) rows as files, and return the rows without content.
+
+    A retried task replaces each file with its equal.
+    """
     # Hadoop leaves its URIs unescaped, and has its own name for S3.
     uri = quote(re.sub("^s3a:", "s3:", folder), safe=":/@")
     system, base = fs.FileSystem.from_uri(folder if folder.startswith("/") else uri)
@@ -111,4 +115,4 @@ def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.R
             with system.open_output_stream(draft) as stream:
                 stream.write(content.as_buffer())
             system.move(draft, f"{base}/{name.as_py()}")
-        yield batch.select(["name"])
+        yield batch.filter(pc.equal(batch["content"], b""))

@@ -12,12 +12,13 @@ from reeltally.operators.asof import asof_join
 from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.components import connected_components
 from reeltally.operators.copies import DistinctSets
+from reeltally.operators.joins import salted_lookup
 from reeltally.operators.minhash import near_duplicate_sets
 from reeltally.operators.ordered import SLICE, scan, slice_in_order
 from reeltally.operators.overlap import set_overlaps
 from reeltally.operators.ranking import first_per_key, last_per_key, top_per_group
 from reeltally.operators.sessions import merge_spans
-from tests.support import bag, frame, rows
+from tests.support import bag, final_plan, frame, rows
 
 
 @pytest.fixture
@@ -36,6 +37,18 @@ def test_first_per_key_puts_nulls_last_and_last_per_key_puts_them_first(spark):
     assert rows(last_per_key(table, ["id"], ["a", "b"])) == bag((1, "x", "z"), (None, "q", "q"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_join_result(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [(1, "a")] * 90 + [(None, "a")] * 30 + [(2, "b")] * 30 + [(n, "a") for n in range(150)]
+    facts = frame(spark, "id long, tag string", keys).repartition(5)
+    listed = [(1, "a", 1), (1, "a", 2), (None, "a", 3), (7, "a", 4), (7, "b", 5)]
+    dimension = frame(spark, "id int, tag string, value int", listed)
+    salted = salted_lookup(facts, dimension, ["id", "tag"], how)
+    assert "_salt" in final_plan(salted)
+    assert rows(salted) == rows(facts.join(dimension, ["id", "tag"], how))
+
+
 def test_scan_carries_values_across_slices(spark, many_slices):
     generator = random.Random(1)
     groups = {
@@ -60,7 +73,9 @@ def test_scan_carries_values_across_slices(spark, many_slices):
     assert rows(scanned, "key", "at", "before", "after", "sum") == bag(*expected)
 
 
-def test_asof_join_finds_the_version_in_force(spark, many_slices):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_asof_join_finds_the_version_in_force(spark, many_slices, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     generator = random.Random(2)
 
     def some_time():
