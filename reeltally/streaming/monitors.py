@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.functions.calendar import month_start, utc_day
+from reeltally.functions.calendar import HOUR, month_start, utc_day
 from reeltally.functions.columns import sums
-from reeltally.functions.ratings import published_mean
 from reeltally.model import BOOLEAN, DATE, DOUBLE, LONG, TIMESTAMP, Table, columns
 from reeltally.operators.joins import lookup
 from reeltally.operators.rows import with_instant
+from reeltally.operators.totals import with_mean
 from reeltally.plans.layers import dated_ratings
 from reeltally.quality.gates import SHARE_GATES, first_failed_gate
 from reeltally.quality.measures import (
@@ -68,8 +68,8 @@ def watch_activity(
     ratings: DataFrame,
     sink: StreamSink,
     *,
-    length: str = "24 hours",
-    slide: str = "6 hours",
+    slide_hours: int = 6,
+    slides_per_window: int = 4,
     min_ratings: int = 5,
     lateness: str | None = None,
 ) -> StreamingQuery:
@@ -81,12 +81,8 @@ def watch_activity(
     timed = with_instant(dated_ratings(ratings, "movie_id"), "rating_ts", "rated_at")
     if lateness is not None:
         timed = timed.withWatermark("rated_at", lateness)
-    busy = (
-        timed.groupBy(F.window("rated_at", length, slide), "movie_id")
-        .agg(F.count("*").alias("ratings_count"), F.sum("rating").alias("rating_sum"))
-        .where(F.col("ratings_count") >= min_ratings)
-        .withColumns({"window_start": F.col("window.start"), "avg_rating": published_mean()})
-    )
+    windows = _sliding_totals(timed, slide_hours * HOUR, slides_per_window)
+    busy = with_mean(windows.where(F.col("ratings_count") >= min_ratings))
 
     def fullest(windows: DataFrame) -> DataFrame:
         return windows.groupBy("window_start", "movie_id").agg(
@@ -98,3 +94,29 @@ def watch_activity(
         transaction.merge(BUSY_WINDOWS, updates, fullest)
 
     return sink.start_updates(BUSY_WINDOWS.conform(busy), step)
+
+
+def _sliding_totals(timed: DataFrame, slide: int, slides: int) -> DataFrame:
+    """Count and sum per movie and window of `slides` times `slide` seconds.
+
+    The state store's cost is per row. One row therefore holds a run of `slides` consecutive
+    windows, so that a rating updates at most two rows, not one for each window it falls into.
+    """
+    length = slide * slides
+    run = F.window("rated_at", f"{2 * length - slide} seconds", f"{length} seconds")
+    run_start = F.unix_seconds("run.start")
+
+    def window(offset: int) -> Column:
+        inside = (F.col("rating_ts") - run_start).between(offset, offset + length - 1)
+        return F.struct(
+            F.timestamp_seconds(run_start + offset).alias("window_start"),
+            F.count_if(inside).alias("ratings_count"),
+            F.sum(F.when(inside, F.col("rating"))).alias("rating_sum"),
+        )
+
+    return (
+        timed.withColumn("run", run)
+        .groupBy("run", "movie_id")
+        .agg(F.array(*map(window, range(0, length, slide))).alias("windows"))
+        .select("movie_id", F.inline("windows"))
+    )

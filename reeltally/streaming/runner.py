@@ -13,12 +13,11 @@ from reeltally.storage.journal import Journal
 from reeltally.storage.scratch import scratch_folder, scratch_scope
 from reeltally.storage.warehouse import Batch, Warehouse
 
-# Keeps operator state on disk instead of on the heap, and checkpoints only what changed.
+# Keeps operator state on disk instead of on the heap, without a read before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
