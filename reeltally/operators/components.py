@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators import union_find
 from reeltally.operators.joins import lookup
 from reeltally.storage.scratch import materialize
 
+cloudpickle.register_pickle_by_value(union_find)
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFrame:
     """For every `node` in a two-column frame of links: its `group_id` and `group_size`.
 
     A group's id is its lowest node. In each pass every node merges into whichever of itself and
     its neighbours has the lowest hash. That shrinks any graph by a constant factor, so even a
-    long chain takes only logarithmically many passes.
+    long chain takes only logarithmically many passes. They end when the contracted graph has at
+    most `task_links` links, few enough for one task to finish.
     """
     edges = materialize(links.toDF("a", "b"))
     merges = []
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > task_links:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 
-    roots = merges.pop()
+    roots = edges.coalesce(1).mapInArrow(union_find.roots_of_links, merges[-1].schema)
     for merge in reversed(merges):
         followed = lookup(merge, roots.toDF("root", "later_root"), "root")
         roots = followed.select("node", F.coalesce("later_root", "root").alias("root"))
+    roots = materialize(roots)
     groups = roots.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

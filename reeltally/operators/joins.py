@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is salted if it holds more than one in this many rows.
-_HOT_KEYS = 50
+# A key is hot if it would fill a shuffle partition alone, within these bounds on their number.
+_FEWEST_HOT_KEYS = 50
+_MOST_HOT_KEYS = 20_000
 
 
 def lookup(
@@ -47,18 +48,30 @@ def salted_lookup(
     if facts.isStreaming or _fits_broadcast(dimension):
         return lookup(facts, dimension, keys, how)
     fingerprint = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    hot = _frequent((facts if census is None else census).select(fingerprint))
+    hot = hot_values((facts if census is None else census).select(fingerprint))
     if not hot:
         return lookup(facts, dimension, keys, how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(fingerprint.isin(hot), partitions).otherwise(1)
+    salts = F.when(fingerprint.isin(hot), shuffle_partitions(facts)).otherwise(1)
     # A row's input partition tells identical rows apart, and stays the same when a task is retried.
     facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
     dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(facts, dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions the frame's session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_values(values: DataFrame) -> list[int]:
+    """The values of a one-column frame that are too frequent for one task, from a sketch."""
+    most = min(max(shuffle_partitions(values), _FEWEST_HOT_KEYS), _MOST_HOT_KEYS)
+    sketch = F.expr(f"approx_top_k(value, {most}, {2000 + 8 * most})")
+    total, top = values.toDF("value").agg(F.count("*"), sketch).first()
+    return [value for value, count in top if count * most > total]
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of several frames, with null for the columns a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -79,9 +92,3 @@ def _fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for a frame is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def _frequent(values: DataFrame) -> list[int]:
-    sketch = F.expr(f"approx_top_k(value, {_HOT_KEYS}, {40 * _HOT_KEYS})")
-    total, top = values.toDF("value").agg(F.count("*"), sketch).first()
-    return [value for value, count in top if count * _HOT_KEYS > total]
