@@ -80,7 +80,9 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
     return drawn.select("lang", F.make_valid_utf8("text").alias("text"))
 
 
-def _count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counts = sum(count_grams(batch["text"]) for batch in batches)
     yield pa.record_batch({"lang": [key[0].as_py()], "counts": [counts.tobytes()]})
 

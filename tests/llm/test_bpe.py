@@ -20,8 +20,8 @@ BYTES = [bytes([byte]) for byte in range(256)]
 
 def tiktoken_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary) if token}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    codec = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return codec.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,8 @@ def test_characters_of_all_scripts_split_as_in_tiktoken(assert_encodes):
 def test_pieces_of_every_length_merge_leftmost_first(assert_encodes):
     noise = "".join(random.Random(1).choices("etaoinß語", k=20_000))
     lengths = [2, 3, 4, 127, 128, 254, 255, 256, 257, 1_025]
-    assert_encodes([noise, *(unit * length for unit in ("a", " ", "-", "ab") for length in lengths)])
+    runs = [unit * length for unit in ("a", " ", "-", "ab") for length in lengths]
+    assert_encodes([noise, *runs])
 
 
 @settings(max_examples=100, deadline=None)

@@ -86,7 +86,8 @@ def test_models_of_one_language_and_of_none(spark, lang, expected):
 
 
 def test_held_out_rows_never_reach_the_model(labelled):
-    hidden = {name: F.when(recipe.held_out(), "x").otherwise(F.col(name)) for name in ("text", "lang")}
+    blotted = F.when(recipe.held_out(), "x")
+    hidden = {name: blotted.otherwise(F.col(name)) for name in ("text", "lang")}
     plain, changed = map(recipe.language_model, (labelled, labelled.withColumns(hidden)))
     assert plain.languages == changed.languages == list(SYLLABLES)
     assert np.allclose(plain.weights, changed.weights)

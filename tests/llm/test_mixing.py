@@ -21,9 +21,10 @@ OPTIONS = {"block_tokens": 16, "shard_blocks": 10}
 def reshared(total, weights, caps):
     """Shares by weight, with any excess handed round again until none is left."""
     shares = [Fraction(0)] * len(caps)
-    while total and (open_ := [at for at, cap in enumerate(caps) if weights[at] and shares[at] < cap]):
-        unit, total = Fraction(total) / sum(weights[at] for at in open_), 0
-        for at in open_:
+    takers = [at for at, weight in enumerate(weights) if weight]
+    while total and (takers := [at for at in takers if shares[at] < caps[at]]):
+        unit, total = Fraction(total) / sum(weights[at] for at in takers), 0
+        for at in takers:
             offered = shares[at] + unit * weights[at]
             shares[at] = min(offered, caps[at])
             total += offered - shares[at]
@@ -92,7 +93,7 @@ def test_sources_give_their_targets_and_stop_at_two_epochs(mix):
 def test_usage_documents_and_blocks_hold_the_same_words(mix):
     blocks = sorted(mix.blocks().collect())
     words = Counter(word for block in blocks for word in block.tokens)
-    assert words == Counter(word for row in mix.documents().collect() for word in words_of(row.text))
+    assert words == Counter(words_of(" ".join(row.text for row in mix.documents().collect())))
     taken = {row.doc_id: row.taken for row in mix.usage().collect() if row.taken}
     assert taken == totals((int(word.split("-")[1]), count) for word, count in words.items())
 
@@ -117,7 +118,9 @@ def test_two_whole_epochs_repeat_every_odd_row_that_has_words(odd_docs):
 
 
 def test_the_job_meets_the_target_of_every_source(spark, sample_dir):
-    corpus = {doc["doc_id"]: (doc["source"], len(words_of(doc["text"]))) for doc in stored(sample_dir)}
+    corpus = {
+        doc["doc_id"]: (doc["source"], len(words_of(doc["text"]))) for doc in stored(sample_dir)
+    }
     sizes = dict(sorted(totals(corpus.values()).items()))
     weights = [weight for _, weight in zip(sizes, cycle([5, 2, 1]))]
     budget = Fraction(3, 2) * sum(sizes.values())

@@ -94,8 +94,8 @@ def test_each_stratum_is_held_to_its_own_cutoffs(spark):
     good += [document(at, marked(at), "markup") for at in range(80, 160)]
     probes = [document(-1, marked(-1), lang) for lang in (None, "markup", "unlabelled")]
     docs = documents(spark, [*good, document(160, marked(160), None), *probes])
-    labels = frame(spark, LABELS, [*((at, 1) for at in range(161)), (160, 0), (-1, None), (None, 0)])
-    judged = judge_quality(docs, labels).where("doc_id = -1")
+    labels = [*((at, 1) for at in range(161)), (160, 0), (-1, None), (None, 0)]
+    judged = judge_quality(docs, frame(spark, LABELS, labels)).where("doc_id = -1")
     assert rows(judged, "kept", "failed_rule") == bag((False, "symbols"), *[(True, None)] * 2)
 
 

@@ -45,7 +45,8 @@ def test_copies_stay_together_unless_they_overfill_a_shard(spark):
 
 def test_places_do_not_depend_on_the_input_partitions(spark):
     docs = numbered(spark, [prose(at % 150, at % 9) for at in range(400)])
-    assert rows(shard_documents(docs.coalesce(1), 3)) == rows(shard_documents(docs.repartition(7), 3))
+    together, dealt = (rows(shard_documents(docs.repartition(count), 3)) for count in (1, 7))
+    assert together == dealt
 
 
 def test_odd_rows_all_get_a_slot_even_with_more_shards_than_rows(odd_docs):

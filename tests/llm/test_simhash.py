@@ -25,7 +25,8 @@ def signed(value):
 def simhash(text, width=3):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(words) - width + 1, bool(words)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    shingles = [" ".join(words[at : at + width]) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return int("0" + "".join("01"[2 * column.count("1") > len(hashes)] for column in columns), 2)
 
@@ -61,7 +62,7 @@ def test_fingerprints_follow_their_definition(spark, width):
     texts = [record[1] for record in ODD_DOCUMENTS]
     texts += ["One", "a  B", "a b c d", "É é \x1c x", "a b " * 35_000 + "c"]
     found = numbered(spark, texts).select("doc_id", fingerprint("text", width))
-    assert rows(found) == bag(*((at, signed(simhash(text, width))) for at, text in enumerate(texts)))
+    assert rows(found) == bag(*enumerate(signed(simhash(text, width)) for text in texts))
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 5])
