@@ -30,9 +30,9 @@ def open_messages(messages: DataFrame) -> DataFrame:
     refusal = F.when(~F.col("channel").eqNullSafe(INBOUND), CHANNEL_MISMATCH).when(
         ~is_batch.eqNullSafe(True), BAD_PAYLOAD
     )
-    return messages.withColumn(
-        "body", F.from_json("payload", PAYLOAD_SCHEMA, _STRICT_JSON)
-    ).withColumn("refusal", refusal)
+    parsed = messages.withColumn("body", F.from_json("payload", PAYLOAD_SCHEMA, _STRICT_JSON))
+    body = F.when(F.col("body.ratings").isNull(), _declared_fields()).otherwise(F.col("body"))
+    return parsed.withColumn("body", body).withColumn("refusal", refusal)
 
 
 def message_ratings(opened: DataFrame) -> DataFrame:
@@ -60,3 +60,11 @@ def message_ratings(opened: DataFrame) -> DataFrame:
             "enqueued_at",
         )
     )
+
+
+def _declared_fields() -> Column:
+    """The body with only the four fields of each element, since a variant refuses repeated keys."""
+    body = F.from_json("payload", PAYLOAD_SCHEMA.replace("VARIANT", "STRING"), _STRICT_JSON)
+    fields = ", ".join(f"{name} VARIANT" for name in RATINGS_HEADER.values())
+    items = F.transform(body["ratings"], lambda raw: F.to_variant_object(F.from_json(raw, fields)))
+    return body.withField("ratings", items)
