@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot if it would fill a shuffle partition alone, within these bounds on their number.
 _FEWEST_HOT_KEYS = 50
 _MOST_HOT_KEYS = 20_000
 
+# A Bloom filter has at most 2**20 words of 64 bits, which suits up to ten million keys.
+_FILTER_ADDRESS_BITS = 20
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -47,7 +50,7 @@ def salted_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if facts.isStreaming or _fits_broadcast(dimension):
         return lookup(facts, dimension, keys, how)
-    fingerprint = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    fingerprint = _fingerprint(facts, keys)
     hot = hot_values((facts if census is None else census).select(fingerprint))
     if not hot:
         return lookup(facts, dimension, keys, how)
@@ -59,6 +62,30 @@ def salted_lookup(
     return lookup(facts, dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """Shed, without a shuffle, most rows that match no row of `keys`, and never one that does.
+
+    Spark shuffles a large table whole to join it with a batch that is too large to broadcast. A
+    Bloom filter of the batch's keys always fits; with too many keys it only lets more rows pass.
+    """
+    if _fits_broadcast(frame):
+        return frame
+    fingerprint = _fingerprint(frame, keys.columns)
+    word = F.shiftrightunsigned(fingerprint, 64 - _FILTER_ADDRESS_BITS)
+    places = (F.shiftright(fingerprint, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return frame.join(F.broadcast(words), passes, "left_semi")
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size; for a plain scan, the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many partitions the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -88,7 +115,12 @@ def side_by_side(*frames: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*on).agg(*values)
 
 
+def _fingerprint(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys, in the types that they have in `frame`."""
+    return F.xxhash64(*(F.col(key).cast(frame.schema[key].dataType) for key in keys))
+
+
 def _fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for a frame is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(frame) <= threshold

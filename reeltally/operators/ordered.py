@@ -35,8 +35,9 @@ def scan(
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
     running: Mapping[str, Column] | None = None,
+    highest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add, per group, values of the row before, of the row after, and sums up to each row.
+    """Add, per group, values of the rows before and after, and sums and maxima up to each row.
 
     `sliced` comes from `slice_in_order` over `keys` and then `order`, and may have been filtered
     since. Keys must not be null, and `order` must be unique within a group.
@@ -58,6 +59,11 @@ def scan(
         carried[name] = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
         so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
         results[name] = zero_if_null(so_far) + zero_if_null(name)
+    for name, value in (highest or {}).items():
+        summaries[name] = F.max(value)
+        carried[name] = F.max(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
+        so_far = F.max(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+        results[name] = F.greatest(so_far, name)
 
     borders = (
         sliced.groupBy(*keys, SLICE)

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from reeltally.functions.columns import ColumnOrName
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that sorts first by `order`, nulls last. Null keys form one group."""
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Per key, the row that sorts first by `order`, nulls last. Null keys form one group.
+
+    Any named `aggregates` are taken over all of the key's rows.
+    """
     nulls_last = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
-    return _one_per_key(frame, keys, F.min_by, nulls_last)
+    return _one_per_key(frame, keys, F.min_by, nulls_last, **aggregates)
 
 
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,10 +34,15 @@ def _one_per_key(
     keys: Sequence[str],
     pick: Callable[[Column, Column], Column],
     order: Sequence[ColumnOrName],
+    **aggregates: Column,
 ) -> DataFrame:
     values = [name for name in frame.columns if name not in keys]
-    picked = frame.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in frame.columns))
+    picked = frame.groupBy(*keys).agg(
+        pick(F.struct(*values), F.struct(*order)).alias("_row"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    row = (name if name in keys else f"_row.{name}" for name in frame.columns)
+    return picked.select(*row, *aggregates)
 
 
 def top_per_group(
