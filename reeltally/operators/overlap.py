@@ -3,6 +3,8 @@
 A self-join on the member would shuffle a row for every two sets that a member belongs to. This
 is instead a sparse matrix product cut into tiles of bounded work. Spark ships each member's sets
 to the tiles as short arrays, and a tile counts in memory and returns only what passes the limits.
+In a square grid of `n` tiles, a member of `d` sets ships at most `2 d min(d, sqrt(n))` entries.
+That spares the pairs of busy members, but not those of one with fewer sets than the grid is wide.
 
 Hot keys on either side stay exact:
 - A set with more work than one tile may hold is split over several by member, and Spark adds up
@@ -52,6 +54,26 @@ def set_overlaps(
     hold only each anchor's most similar partners, lowest id first on a tie. With `spanning`, it is
     sure only to connect the same sets as all pairs would.
     """
+
+    def count(rows: pa.Table) -> pa.Table:
+        return overlap_tiles.count_tile(rows, min_shared, min_similarity, top, spanning)
+
+    tiles = deal_tiles(memberships, min_shared, min_similarity, additions_per_tile).groupBy("tile")
+    counts = tiles.applyInArrow(
+        count, "anchor long, partner long, counted long, busy long, sizes long"
+    )
+    shared = F.sum("counted") + F.max("busy")
+    return (
+        counts.groupBy("anchor", "partner")
+        .agg(shared.alias("shared"), (shared / (F.max("sizes") - shared)).alias("similarity"))
+        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+    )
+
+
+def deal_tiles(
+    memberships: DataFrame, min_shared: int, min_similarity: float, additions_per_tile: int
+) -> DataFrame:
+    """All that is shipped: per `tile` and member, the arrays of its anchors and its partners."""
     entries = _entries(memberships, min_shared)
     work = materialize(
         entries.groupBy("id").agg(F.sum("degree").alias("work"), F.max("degree").alias("longest"))
@@ -60,8 +82,7 @@ def set_overlaps(
 
     cores = memberships.sparkSession.sparkContext.defaultParallelism
     tiles = max(cores, math.ceil((total or 0) / additions_per_tile))
-    # A few columns of tiles save shipping; more are needed only to keep arrays short.
-    tile_columns = max(min(math.isqrt(tiles), 4), math.ceil((longest or 0) / SETS_PER_ARRAY))
+    tile_columns = max(math.isqrt(tiles), math.ceil((longest or 0) / SETS_PER_ARRAY))
     tile_rows = math.ceil(tiles / tile_columns)
 
     ways = F.ceil(F.col("work") / (additions_per_tile * tile_columns)).alias("ways")
@@ -74,24 +95,18 @@ def set_overlaps(
     )
     partners = entries.withColumn("tile_column", hash_bucket(tile_columns, "id"))
     tile = (F.col("tile_row") * tile_columns + F.col("tile_column")).cast("int")
-
-    def count(rows: pa.Table) -> pa.Table:
-        return overlap_tiles.count_tile(rows, min_shared, min_similarity, top, spanning)
-
-    counts = (
+    # Two sets are never more similar than the smaller's size over the larger's.
+    best_case = F.least(
+        F.array_max("anchor_size") / F.array_min("partner_size"),
+        F.array_max("partner_size") / F.array_min("anchor_size"),
+    )
+    return (
         _as_arrays(anchors, "tile_row", "anchor", ["id", "size", "busy", "split"])
         .hint("merge")
         .join(_as_arrays(partners, "tile_column", "partner", ["id", "size", "busy"]), "member")
+        .where(best_case >= min_similarity)
         .withColumn("tile", tile)
         .repartitionById(tile_rows * tile_columns, "tile")
-        .groupBy("tile")
-        .applyInArrow(count, "anchor long, partner long, counted long, busy long, sizes long")
-    )
-    shared = F.sum("counted") + F.max("busy")
-    return (
-        counts.groupBy("anchor", "partner")
-        .agg(shared.alias("shared"), (shared / (F.max("sizes") - shared)).alias("similarity"))
-        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
     )
 
 

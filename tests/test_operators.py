@@ -12,10 +12,10 @@ from reeltally.operators.asof import asof_join
 from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.components import connected_components
 from reeltally.operators.copies import DistinctSets
-from reeltally.operators.joins import salted_lookup
+from reeltally.operators.joins import prefilter, salted_lookup
 from reeltally.operators.minhash import near_duplicate_sets
 from reeltally.operators.ordered import SLICE, scan, slice_in_order
-from reeltally.operators.overlap import set_overlaps
+from reeltally.operators.overlap import deal_tiles, set_overlaps
 from reeltally.operators.ranking import first_per_key, last_per_key, top_per_group
 from reeltally.operators.sessions import merge_spans
 from tests.support import bag, final_plan, frame, rows
@@ -72,6 +72,25 @@ def test_scan_carries_values_across_slices(spark, many_slices):
     ]
     assert rows(scanned, "key", "at", "before", "after", "sum") == bag(*expected)
 
+    peaks = scan(sliced, ["key"], ["at"], highest={"peak": F.col("at") % 100})
+    assert rows(peaks, "at", "peak") == bag(*((at, min(at, 99)) for _, at, _ in records))
+
+
+def test_a_prefilter_keeps_every_match_and_few_others(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = spark.range(0, 200_000, 10).select(F.col("id").cast("int"))
+    passed = {key for (key,) in prefilter(spark.range(200_000), keys).collect()}
+    assert passed >= set(range(0, 200_000, 10)) and len(passed) < 20_200
+
+
+def test_many_tiles_ship_far_fewer_entries_than_there_are_pairs(spark):
+    memberships = spark.range(20_000).selectExpr("id % 2500 AS id", "id div 1000 AS member")
+    pairs = 20 * 1_000 * 999
+    tiles = deal_tiles(memberships, 1, 0.0, additions_per_tile=pairs // 99)
+    entries = F.sum(F.size("anchor_id") + F.size("partner_id"))
+    count, shipped = tiles.agg(F.count_distinct("tile"), entries).first()
+    assert count == 100 and shipped <= 2 * 10 * 20_000 < pairs / 40
+
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_asof_join_finds_the_version_in_force(spark, many_slices, settings, broadcast_limit):
