@@ -1,6 +1,6 @@
 """Forecasting each movie's weekly number of ratings.
 
-One regression, shared by all movies, learns from earlier stretches of history how recent and
+One regression, shared by all movies, learns from their whole histories how recent and
 long-run rates carry into the next weeks. It is reweighted to minimise absolute error, so that
 releases and raids don't dominate the fit.
 """
@@ -11,11 +11,13 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.calendar import calendar_day
+from reeltally.functions.columns import zero_if_null
 from reeltally.learning.evaluation import report_evaluation
+from reeltally.operators.joins import stack
 from reeltally.plans.layers import dated_ratings
 from reeltally.storage.folders import ParquetFolders
 from reeltally.storage.scratch import materialize
@@ -26,14 +28,15 @@ _REWEIGHTINGS = 2
 
 
 def forecast_activity(
-    ratings: DataFrame, start: date, output: ParquetFolders, weeks: int = 4, stretches: int = 6
+    ratings: DataFrame, start: date, output: ParquetFolders, weeks: int = 4
 ) -> DataFrame:
     """Forecast and actual counts for `weeks` weeks from `start`, per movie rated before it.
 
-    The model learns from the last `stretches` periods of that length before `start`. Its mean
-    absolute error is reported beside those of forecasting zero and of repeating the last week.
+    The model learns from every period of that length between a movie's first rating and `start`.
+    Its mean absolute error is reported beside those of forecasting zero and of repeating the last
+    week.
     """
-    cases = materialize(_cases(ratings, start, weeks, stretches))
+    cases = materialize(_cases(ratings, start, weeks))
     cases = cases.select("*", F.posexplode("actuals").alias("ahead", "actual_count"))
     rate = _fit_rate(cases.where(F.col("origin") < 0))
 
@@ -52,32 +55,34 @@ def forecast_activity(
     )
 
 
-def _cases(ratings: DataFrame, start: date, weeks: int, stretches: int) -> DataFrame:
-    """Per movie and `origin` week: features of the weeks before it, and counts of those after."""
+def _cases(ratings: DataFrame, start: date, weeks: int) -> DataFrame:
+    """Per movie and `origin` week: features of the weeks before it, and counts of those after.
+
+    Origins step back from week 0, that of `start`, for as long as the movie has earlier ratings.
+    """
     week = F.floor(F.datediff("rating_date", calendar_day(start)) / 7).alias("week")
-    origins = [-weeks * stretch for stretch in range(stretches + 1)]
-    offset = F.col("week") - F.col("origin")
-    age = -F.min(offset)
+    counts = materialize(dated_ratings(ratings, "movie_id").groupBy("movie_id", week).count())
+    origins = (
+        counts.groupBy("movie_id")
+        .agg(F.min("week").alias("first"))
+        .where(F.col("first") < 0)
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.col("first") + 1, F.lit(-weeks))))
+    )
+    age = F.col("week") - F.col("first")
 
     def total(first: int, last: int) -> Column:
-        return F.sum(F.when(offset.between(first, last), F.col("count")).otherwise(0))
+        around = Window.partitionBy("movie_id").orderBy("week").rangeBetween(first, last)
+        return zero_if_null(F.sum("count").over(around))
 
-    rates = [F.try_divide(total(-span, -1), F.least(age, F.lit(span))) for span in RATE_SPANS]
+    rates = [total(-span, -1) / F.least(age, F.lit(span)) for span in RATE_SPANS]
     median = F.sort_array(F.array(*(total(at, at) for at in (-3, -2, -1))))[1].cast("double")
-    return (
-        dated_ratings(ratings, "movie_id")
-        .groupBy("movie_id", week)
-        .count()
-        .repartition("movie_id")
-        .withColumn("origin", F.explode(F.lit(origins)))
-        .groupBy("movie_id", "origin")
-        .agg(
-            age.alias("age"),
-            *(feature.alias(name) for feature, name in zip([*rates, median], _FEATURES)),
-            F.array(*(total(at, at) for at in range(weeks))).alias("actuals"),
-        )
-        .where(F.col("age") > 0)
+    cases = stack(counts, origins).select(
+        "movie_id",
+        F.when(age > 0, F.col("week")).alias("origin"),
+        *(feature.alias(name) for feature, name in zip([*rates, median], _FEATURES)),
+        F.array(*(total(at, at) for at in range(weeks))).alias("actuals"),
     )
+    return cases.where(F.col("origin").isNotNull())
 
 
 def _fit_rate(history: DataFrame) -> Column:

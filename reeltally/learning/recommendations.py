@@ -14,7 +14,7 @@ from reeltally.learning.evaluation import report_evaluation
 from reeltally.learning.segments import assign_segments
 from reeltally.model import DOUBLE, INT, LONG, Table, columns
 from reeltally.operators.bipartite import Bipartite
-from reeltally.operators.joins import lookup, salted_lookup, side_by_side
+from reeltally.operators.joins import salted_lookup, side_by_side
 from reeltally.operators.ordered import scan, slice_in_order
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.spectral import spectral_profiles
@@ -26,8 +26,6 @@ RECOMMENDATIONS = Table(
 )
 
 _PAIR = ["user_id", "movie_id"]
-# Beyond this many movies a user's taste counts as known, and they weigh no more in k-means.
-_KNOWN_TASTE = 20
 # What a rating from another segment counts for; it orders the movies a segment hasn't rated.
 _OUTSIDE_WEIGHT = 0.01
 _PLACES_PER_ROW = 4096
@@ -53,7 +51,8 @@ def recommend(
     with Bipartite(pairs, "movie_id", "user_id") as graph:
         tastes = materialize(spectral_profiles(graph, "user_id", "movie_id", dimensions=segments))
     seen = graph.edges
-    tastes = tastes.withColumn("known", F.least("degree", F.lit(_KNOWN_TASTE)))
+    # Each further movie says a little less about a user's taste.
+    tastes = tastes.withColumn("known", F.log1p("degree"))
     users = materialize(assign_segments(tastes, segments, "known", iterations=10).drop("profile"))
     chart = _segment_scores(seen, users, segments, half_life_days)
     lists = output.overwrite(RECOMMENDATIONS, first_unseen(chart, users, seen, count))
@@ -67,15 +66,20 @@ def recommend(
 
 
 def first_unseen(scores: DataFrame, users: DataFrame, seen: DataFrame, count: int) -> DataFrame:
-    """Each user's best `count` movies in their segment's `scores` that they haven't seen.
-
-    A user who has seen `degree` movies finds them within the first `degree + count` places.
-    """
+    """Each user's best `count` movies in their segment's `scores` that they haven't seen."""
     order = ["negated", "movie_id"]
     sliced = slice_in_order(scores.withColumn("negated", -F.col("score")), ["segment", *order])
     ranked = scan(sliced, ["segment"], order, running={"place": F.lit(1)})
     chart = materialize(ranked.select("segment", "place", "movie_id", "score"))
+    unseen = offered_movies(chart, users, count).join(seen.hint("merge"), _PAIR, "left_anti")
+    return top_per_group(unseen, ["user_id"], ["place"], count)
+
 
+def offered_movies(chart: DataFrame, users: DataFrame, count: int) -> DataFrame:
+    """The first `degree + count` places of each user's chart, which must hold `count` unseen ones.
+
+    All users of a segment share the first places, which makes these hot keys.
+    """
     depth = F.least(F.col("degree") + count, chart.agg(F.max("place")).scalar())
     last_of_row = F.least(F.col("start") + _PLACES_PER_ROW - 1, "depth")
     places = (
@@ -83,9 +87,7 @@ def first_unseen(scores: DataFrame, users: DataFrame, seen: DataFrame, count: in
         .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
         .withColumn("place", F.explode(F.sequence("start", last_of_row)))
     )
-    offered = lookup(places, chart, ["segment", "place"])
-    unseen = offered.join(seen.hint("merge"), _PAIR, "left_anti")
-    return top_per_group(unseen, ["user_id"], ["place"], count)
+    return salted_lookup(places, chart, ["segment", "place"])
 
 
 def _segment_scores(

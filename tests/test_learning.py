@@ -1,10 +1,14 @@
 """The models on held-out data, beside baselines that are computed independently here."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
+from reeltally.functions.calendar import WEEK
 from reeltally.learning import jobs
 from reeltally.learning.evaluation import EVALUATION
+from reeltally.learning.forecast import forecast_activity
 from reeltally.learning.recommendations import recommend
 from reeltally.learning.segments import SEGMENT_CENTRES, SEGMENT_SIZES, genre_segments
 from reeltally.learning.suspicion import score_raters
@@ -113,6 +117,20 @@ def test_held_out_ratings_never_reach_a_model(spark, awkward_dir, tmp_path, job,
     Database(tampered, first=first, second=second).assert_same("first", "FROM second")
 
 
+def test_forecasts_learn_from_history_of_any_age(spark, output):
+    def bursts(start, movies):
+        weeks = [epoch(start) + week * WEEK for week in range(4)]
+        return [rating(movie=movie, at=at) for movie in movies for at in weeks] * 10
+
+    def forecast(ratings):
+        found = forecast_activity(frame(spark, "ratings", ratings), date(2024, 12, 2), output)
+        return {row.forecast_count for row in found.where("movie_id = 0").collect()}
+
+    # Three years earlier, every burst like that of movie 0 was followed by silence.
+    recent, old = bursts("2024-11-04", [0]), bursts("2021-11-08", range(1, 4))
+    assert (forecast(recent), forecast(recent + old)) == ({10}, {0})
+
+
 def test_segments_are_tight_and_settled(spark, data_dir, sample_dir):
     database = Database(data_dir, result=jobs.rater_segments(spark, data_dir))
     assert database.rows(
