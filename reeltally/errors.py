@@ -16,6 +16,10 @@ class CommitConflictError(Exception):
     """Another writer committed first. Nothing was published, so the step can be run again."""
 
 
+class LostCheckpointError(Exception):
+    """A stream's checkpoint has forgotten batches that its warehouse has already taken in."""
+
+
 @contextmanager
 def required_source(path: str) -> Iterator[None]:
     """Turn Spark's failure to find any file at `path` into a `DataQualityError` naming it."""

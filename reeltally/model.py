@@ -42,11 +42,16 @@ class Table:
 
     `partition` builds the expression that assigns a row to a partition. It must have few
     values, such as calendar months, because jobs list the partitions they are about to replace.
+
+    A table with a `key` takes changes as deltas. `combine` turns any of a key's rows, in any order
+    or grouping, into the rows that stand for them. All rows of a key must share a partition.
     """
 
     folder: str
     schema: T.StructType
     partition: Callable[[], Column] | None = None
+    key: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -65,6 +70,9 @@ class Table:
     def partitioned(self, partition: Callable[[], Column]) -> Table:
         return replace(self, partition=partition)
 
+    def keyed(self, *key: str, combine: Callable[[DataFrame], DataFrame]) -> Table:
+        return replace(self, key=key, combine=combine)
+
 
 BRONZE_RATINGS = Table(
     "bronze/ratings",

@@ -24,6 +24,12 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def move(self, name: str, new_name: str) -> None:
+        target = self._path(new_name)
+        self._system.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._system.rename(self._path(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.root}")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

@@ -4,12 +4,17 @@ Overwriting a Parquet folder deletes before it writes, so a stop in between lose
 retried append counts them twice. Here a job writes only new folders and then one manifest that
 names the current folders of every partition. Readers follow the newest manifest, so they never
 see unfinished work, and older manifests still read as they did. One job writes at a time.
+
+Late rows touch a little of many partitions. A keyed table therefore appends its changes: a
+partition's first folder is its base, and readers combine the deltas after it with the base's rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.model import Table
+from reeltally.operators.joins import prefilter
 from reeltally.storage.files import Files
 from reeltally.storage.journal import Journal
 from reeltally.storage.scratch import scratch_folder
@@ -24,9 +30,13 @@ from reeltally.storage.scratch import scratch_folder
 PARTITION = "part"
 NULL_PARTITION = "none"
 
+DELTAS_PER_FOLD = 16
+# A base is rewritten only for deltas that amount to this share of its rows.
+_FOLD_SHARE = 0.25
+
 
 class Batch(NamedTuple):
-    """Names a unit of work so that it is applied once. A source's numbers must rise."""
+    """Names a unit of work so that it is applied once. Numbers may come in any order."""
 
     source: str
     number: int = 0
@@ -55,11 +65,19 @@ class Snapshot:
         self.spark = spark
         self.version = version
         self.notes: dict = manifest.get("notes", {})
-        self.last_batches: dict[str, int] = manifest.get("last_batches", {})
+        # Per source, the first and last number of every unbroken run of applied batches.
+        self._applied: dict[str, list[list[int]]] = manifest.get("applied", {})
         self._tables: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
         self._layouts: dict[str, str] = manifest.get("layouts", {})
         self._files = files
 
+    def has_applied(self, batch: Batch) -> bool:
+        runs = self._applied.get(batch.source, ())
+        return any(first <= batch.number <= last for first, last in runs)
+
+    def batches_applied(self, source: str) -> int:
+        return sum(last - first + 1 for first, last in self._applied.get(source, ()))
+
     def folders(self, table: Table) -> dict[str, list[str]]:
         """The folders that make up each partition of a table."""
         return self._tables.setdefault(table.folder, {})
@@ -72,7 +90,15 @@ class Snapshot:
         """A table, or only the named partitions of it. A table never written is empty."""
         stored = self.folders(table)
         names = sorted(stored if partitions is None else set(partitions))
-        return self._scan(table, [folder for name in names for folder in stored.get(name, ())])
+        parts = [stored[name] for name in names if name in stored]
+        if self._layouts.get(table.folder, "").endswith("keyed"):
+            return self._with_deltas(table, parts)
+        return self._scan(table, chain(*parts))
+
+    def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """A keyed table's rows for the `wanted` keys, and maybe more. The rest isn't shuffled."""
+        stored = self._scan(table, chain(*self.folders(table).values()))
+        return table.conform(table.combine(prefilter(stored, wanted.select(*table.key))))
 
     def file_sizes(self, table: Table) -> DataFrame:
         """Per partition, the number of data `files` and their `bytes`, from listings alone."""
@@ -85,6 +111,22 @@ class Snapshot:
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
 
+    def _with_deltas(self, table: Table, parts: list[list[str]]) -> DataFrame:
+        """Only the keys that have deltas are regrouped; all other rows pass straight through."""
+        settled = self._scan(table, [base for base, *deltas in parts if not deltas])
+        if all(len(part) == 1 for part in parts):
+            return settled
+        if not table.key:
+            raise ValueError(f"{table.folder} has deltas, so it must be read as a keyed table.")
+        bases = self._scan(table, [base for base, *deltas in parts if deltas])
+        changes = self._scan(table, chain(*(deltas for _, *deltas in parts)))
+        # Inside a struct, null keys match each other.
+        keys = changes.select(F.struct(*table.key).alias("_key"))
+        changed, unchanged = (
+            bases.join(keys, F.struct(*table.key) == F.col("_key"), how) for how in ("semi", "anti")
+        )
+        return settled.union(unchanged).union(table.conform(table.combine(changed.union(changes))))
+
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._files.root}/{folder}" for folder in folders]
 
@@ -104,6 +146,24 @@ class Transaction(Snapshot):
         """Add rows to a table and return them as stored."""
         return self.replace(table, rows, partitions=())
 
+    def add(self, table: Table, changes: DataFrame, fold_after: int = DELTAS_PER_FOLD) -> DataFrame:
+        """Store changes, already combined among themselves, as a delta and return them as stored.
+
+        Once a partition has `fold_after` deltas, they become one, or join the base if they are a
+        real share of it. What is written thus follows the changes, not the size of the table.
+        """
+        stored = self.append(table, changes)
+        if due := [name for name, part in self.folders(table).items() if len(part) > fold_after]:
+            self._thin_deltas(table, due)
+        return stored
+
+    def fold(self, table: Table, partitions: Iterable[str] | None = None) -> None:
+        """Work a keyed table's deltas into their bases, so that reading them is a plain scan."""
+        stored = self.folders(table)
+        names = stored if partitions is None else partitions
+        if unfolded := [name for name in names if len(stored[name]) > 1]:
+            self.replace(table, self.read(table, unfolded), unfolded)
+
     def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that the table doesn't hold yet, and return them as stored.
 
@@ -141,7 +201,7 @@ class Transaction(Snapshot):
         tasks. Turn it off for rows that are already laid out as they should be stored.
         """
         self._check_layout(table)
-        folder = f"{table.folder}/{self.version:06d}-{uuid4().hex[:12]}"
+        folder = f"_versions/{table.folder}/{self.version:06d}-{uuid4().hex[:12]}"
         path = f"{self._files.root}/{folder}"
         rows = table.conform(rows)
         if table.partition is None:
@@ -164,20 +224,47 @@ class Transaction(Snapshot):
             stored.setdefault(name, []).append(location)
         return self._scan(table, written.values())
 
+    def mark_applied(self, batch: Batch) -> None:
+        runs = []
+        for first, last in sorted([*self._applied.get(batch.source, ()), [batch.number] * 2]):
+            if runs and runs[-1][1] + 1 == first:
+                first = runs.pop()[0]
+            runs.append([first, last])
+        self._applied[batch.source] = runs
+
     def manifest(self) -> dict:
         return {
             "tables": self._tables,
             "layouts": self._layouts,
-            "last_batches": self.last_batches,
+            "applied": self._applied,
             "notes": self.notes,
         }
 
+    def _thin_deltas(self, table: Table, partitions: list[str]) -> None:
+        stored = self.folders(table)
+
+        def deltas(names: Iterable[str]) -> DataFrame:
+            return self._scan(table, chain(*(stored[name][1:] for name in names)))
+
+        bases = self._scan(table, [stored[name][0] for name in partitions])
+        base_rows, delta_rows = (
+            Counter(dict(rows.groupBy(partition_name(table)).count().collect()))
+            for rows in (bases, deltas(partitions))
+        )
+        small = {name for name in partitions if delta_rows[name] < _FOLD_SHARE * base_rows[name]}
+        self.fold(table, set(partitions) - small)
+        if small:
+            combined = table.combine(deltas(small))
+            stored.update({name: stored[name][:1] for name in small})
+            self.append(table, combined)
+
     def _touched(self, table: Table, rows: DataFrame) -> list[str]:
         return partitions_of(table, rows) if self.folders(table) else []
 
     def _check_layout(self, table: Table) -> None:
         """A narrower view of a table is fine to read, but writing through it would lose data."""
-        layout = f"{table.schema.simpleString()}{', partitioned' if table.partition else ''}"
+        traits = {"partitioned": table.partition, "keyed": table.key}
+        layout = ", ".join([table.schema.simpleString(), *filter(traits.get, traits)])
         stored = self._layouts.setdefault(table.folder, layout)
         if layout != stored:
             raise ValueError(f"{table.folder} is stored as {stored}, not as {layout}")
@@ -220,12 +307,11 @@ class Warehouse:
         self._commit(transaction)
 
     def apply(self, batch: Batch, step: Callable[..., object], *args) -> bool:
-        """Commit `step(transaction, *args)`, unless this batch has been applied before."""
+        """Commit `step(transaction, *args)`, unless this very batch has been applied before."""
         transaction = self._begin()
-        last = transaction.last_batches.get(batch.source)
-        if last is not None and batch.number <= last:
+        if transaction.has_applied(batch):
             return False
-        transaction.last_batches[batch.source] = batch.number
+        transaction.mark_applied(batch)
         step(transaction, *args)
         self._commit(transaction)
         return True

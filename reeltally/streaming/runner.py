@@ -9,6 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reeltally.errors import LostCheckpointError
+from reeltally.storage.files import Files
 from reeltally.storage.journal import Journal
 from reeltally.storage.scratch import scratch_folder, scratch_scope
 from reeltally.storage.warehouse import Batch, Warehouse
@@ -28,12 +30,14 @@ class StreamSink:
 
     Its checkpoint lies inside the warehouse, because the batch numbers in the two belong
     together. By default a stream takes what is available and stops; pass, for example,
-    `trigger={"processingTime": "5 minutes"}` to keep it running.
+    `trigger={"processingTime": "5 minutes"}` to keep it running. `after_commit` is called with the
+    warehouse after every batch, and again if the stream stopped before it returned.
     """
 
     warehouse: Warehouse
     name: str
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
+    after_commit: Callable[[Warehouse], object] | None = None
 
     def start(self, stream: DataFrame, step: Callable[..., object], *args) -> StreamingQuery:
         """Commit `step(transaction, batch, *args)` for every batch of a stateless stream."""
@@ -59,7 +63,7 @@ class StreamSink:
 
     def counters(self) -> DataFrame:
         """One row with the batches taken in and committed to the warehouse, over all restarts."""
-        published = self.warehouse.snapshot().last_batches.get(self.name, -1) + 1
+        published = self.warehouse.snapshot().batches_applied(self.name)
         return self.warehouse.spark.sql(
             "SELECT bigint(:taken) AS queue_push_count, bigint(:published) AS queue_pop_count",
             args={"taken": self._intake().last_number(), "published": published},
@@ -70,7 +74,14 @@ class StreamSink:
         return f"{self.warehouse.root}/_streams/{self.name}"
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", f"{self._folder}/checkpoint")
+        checkpoint = Files(self.warehouse.spark, f"{self._folder}/checkpoint")
+        taken = self._intake().last_number()
+        if taken and not checkpoint.exists(f"offsets/{taken - 1}"):
+            raise LostCheckpointError(
+                f"{checkpoint.root} lacks batch {taken - 1}, so new batches would pass for repeats."
+                " Restore it, or stream only the rows not yet taken in, under a new name."
+            )
+        writer = writer.option("checkpointLocation", checkpoint.root)
         with _default_settings(self.warehouse.spark, _STATE_SETTINGS):
             return writer.trigger(**self.trigger).start()
 
@@ -85,6 +96,8 @@ class StreamSink:
                 intake.write(number + 1, {"batch": number})
             with scratch_scope():
                 self.warehouse.apply(Batch(self.name, number), step, batch, *args)
+            if self.after_commit:
+                self.after_commit(self.warehouse)
 
         return handle
 

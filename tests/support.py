@@ -3,9 +3,11 @@
 import math
 from collections import Counter
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +48,31 @@ def bag(*tuples):
     return Counter(tuples)
 
 
+def plan_total(result, node, metric):
+    """After running, the sum of a metric over the plan's nodes of one kind."""
+
+    def total(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        children = plan.children()
+        own = plan.metrics().apply(metric).value() if plan.nodeName() == node else 0
+        return own + sum(total(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(result):
+    return plan_total(result, "Exchange", "shuffleRecordsWritten")
+
+
+def written_rows(warehouse):
+    """The rows of every data file that was ever written to a warehouse."""
+    return [pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet")]
+
+
 def final_plan(result):
     """The physical plan after running, with the choices that adaptive execution made."""
     result.collect()
