@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="root folder of the layers")
     run.add_argument("--strict", action="store_true", help="fail on a malformed number")
     mode = run.add_mutually_exclusive_group()
-    mode.add_argument("--resume", action="store_true", help="keep what this run id had finished")
+    mode.add_argument("--resume", action="store_true", help="finish a stopped run of this id")
     mode.add_argument(
         "--gate-first", action="store_true", help="publish to a warehouse only if the gates pass"
     )

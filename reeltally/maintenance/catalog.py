@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from reeltally.model import BOOLEAN, INT, LONG, STRING, TIMESTAMP, Table, columns
 from reeltally.operators.asof import asof_join
-from reeltally.operators.joins import salted_lookup, stack
+from reeltally.operators.joins import lookup, salted_lookup, stack
 from reeltally.operators.ordered import scan, slice_in_order
 from reeltally.operators.ranking import last_per_key
 from reeltally.operators.rows import keep_present
 from reeltally.plans.layers import movie_catalog
 from reeltally.storage.warehouse import Snapshot, Transaction
 
+
+def _latest(states: DataFrame) -> DataFrame:
+    return last_per_key(states, ["movie_id"], ["changed_at", "change_id"])
+
+
 # Deleted movies stay as marked rows; without them a late, older change would bring them back.
 MOVIE_STATES = Table(
     "bronze/movie_states",
@@ -25,7 +30,7 @@ MOVIE_STATES = Table(
         changed_at=TIMESTAMP,
         change_id=LONG,
     ),
-)
+).keyed("movie_id", combine=_latest)
 MOVIE_HISTORY = Table(
     "silver/movie_history",
     columns(
@@ -54,11 +59,7 @@ def store_catalog(transaction: Transaction, movies: DataFrame) -> None:
 
 def merge_changes(transaction: Transaction, changes: DataFrame) -> None:
     """Keep each movie's latest change, so that neither repeats nor arrival order matter."""
-    transaction.merge(
-        MOVIE_STATES,
-        MOVIE_STATES.conform(keep_present(changes, "movie_id")),
-        lambda states: last_per_key(states, ["movie_id"], ["changed_at", "change_id"]),
-    )
+    transaction.add(MOVIE_STATES, _latest(MOVIE_STATES.conform(keep_present(changes, "movie_id"))))
 
 
 def current_catalog(snapshot: Snapshot) -> DataFrame:
@@ -116,6 +117,43 @@ def enrich_as_of(frame: DataFrame, catalog: DataFrame, changes: DataFrame, at: C
     )
 
 
+def with_arrivals(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add `arrived_at`: each change's first delivery in a log of arrivals, null if it has none."""
+    first = arrivals.groupBy("change_id").agg(F.min("arrived_at").alias("arrived_at"))
+    return lookup(changes, first, "change_id")
+
+
+def usable_from() -> Column:
+    """When a change has both arrived and taken effect; without an arrival time, the latter."""
+    return F.greatest("arrived_at", "changed_at")
+
+
+def enrich_as_known(
+    frame: DataFrame, states: DataFrame, recent: DataFrame, at: Column
+) -> DataFrame:
+    """Add the title, genres and `change_id` that each row's movie was known to have at `at`.
+
+    That is the newest of its row in `states` and of those `recent` changes that were usable by
+    then. Only the recent changes are indexed by time.
+    """
+    version = F.struct("changed_at", "change_id", _listing().alias("listing"))
+    steps = (
+        keep_present(recent, "movie_id")
+        .groupBy("movie_id", F.unix_micros(usable_from()).alias("since"))
+        .agg(F.max(version).alias("version"))
+    )
+    sliced = slice_in_order(steps, ["movie_id", "since"])
+    timeline = scan(sliced, ["movie_id"], ["since"], highest={"recent": F.col("version")})
+    timeline = timeline.select("movie_id", "since", "recent")
+    matched = asof_join(frame, timeline, "movie_id", F.unix_micros(at), "since")
+    settled = states.select("movie_id", version.alias("settled"))
+    return (
+        salted_lookup(matched, settled, "movie_id", census=frame)
+        .withColumn("newest", F.greatest("settled", "recent"))
+        .select(*frame.columns, "newest.listing.*", "newest.change_id")
+    )
+
+
 def _listing() -> Column:
     """What a change makes of its movie: title and genres together, or null for a delete."""
     return F.when(~F.col("is_delete"), F.struct("title", "genres"))

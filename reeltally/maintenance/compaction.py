@@ -19,8 +19,10 @@ def compact(transaction: Transaction, table: Table, target_bytes: int = TARGET_F
     """Rewrite every partition that has more files than its size calls for.
 
     Each new file gets a task of its own, so a large partition is written by many. The old files
-    stay in force until the transaction commits.
+    stay in force until the transaction commits. A keyed table's deltas are folded first.
     """
+    if table.key:
+        transaction.fold(table)
     wanted = {
         name: needed
         for name, files, size in transaction.file_sizes(table).collect()

@@ -14,7 +14,7 @@ from reeltally.functions.calendar import instant, moment, month_start
 from reeltally.maintenance import catalog, product, votes
 from reeltally.maintenance.compaction import TARGET_FILE_BYTES, compact
 from reeltally.maintenance.editions import GOLD_HISTORY, gold_history
-from reeltally.model import GOLD, GOLD_KEY
+from reeltally.model import GOLD_KEY
 from reeltally.operators.totals import STATISTICS
 from reeltally.plans.layers import movie_catalog, valid_ratings
 from reeltally.quality.loads import failed_runs
@@ -34,13 +34,11 @@ def gold_incremental_merge(
 ) -> DataFrame:
     """Gold after merging in all that was ingested from `since` on, with each row's action."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    movies = movie_catalog(movies)
+    movies = materialize(movie_catalog(movies))
     warehouse = _gold_before(since, ratings, movies)
-    before = warehouse.snapshot()
     increment = ratings.where(F.col("ingested_at") >= moment(since))
     warehouse.apply(Batch("ratings", 1), product.merge_gold, increment, movies)
-    changes = product.gold_changes(before, warehouse.snapshot())
-    return changes.select(*GOLD.schema.names, F.col("action").alias("merge_action"))
+    return product.merge_actions(warehouse.snapshot())
 
 
 def gold_backfill_months(
@@ -52,7 +50,7 @@ def gold_backfill_months(
     warehouse = _gold_before(FIRST_PUBLICATION, ratings, movies)
     with warehouse.transaction() as transaction:
         product.backfill_gold(transaction, ratings, movies, first, last)
-    return warehouse.read(GOLD)
+    return product.current_gold(warehouse.snapshot())
 
 
 def gold_rollback_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,14 +125,18 @@ def current_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(
-    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES, appends: int = 8
 ) -> DataFrame:
-    """Per month of Silver: its content after compaction, and its files before and after."""
+    """Per month of Silver: its content after compaction, and its files before and after.
+
+    The loads are first dealt in turn to several `appends`, which all leave files in every month.
+    """
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    movies, silver = movie_catalog(movies), product.MONTHLY_SILVER
+    movies, silver = materialize(movie_catalog(movies)), product.MONTHLY_SILVER
     warehouse = Warehouse.temporary(spark)
-    for number, wave in enumerate(in_waves(ratings, F.col("run_key"))):
-        warehouse.apply(Batch("ratings", number), product.append_silver, wave, movies)
+    for number in range(appends):
+        loads = ratings.where(F.pmod("run_key", F.lit(appends)) == number)
+        warehouse.apply(Batch("ratings", number), product.append_silver, loads, movies)
     before = warehouse.snapshot()
     with warehouse.transaction() as transaction:
         compact(transaction, silver, target_bytes)

@@ -1,11 +1,12 @@
 """Changing stored Silver and Gold without rebuilding them.
 
-Both are partitioned by month of rating, and every change rewrites only the months it touches.
-Stored Gold also keeps each row's sum, so that means stay exact as ratings are added.
+Both are partitioned by month of rating. A load only appends: its rows to Silver, and its totals to
+Gold, which keeps each row's sum so that means stay exact. Corrections rewrite touched months.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,47 +15,79 @@ from pyspark.sql import functions as F
 from reeltally.functions.calendar import DAY, calendar_day, midnight, month_start
 from reeltally.functions.columns import ColumnOrName, zero_if_null
 from reeltally.model import BRONZE_RATINGS, DOUBLE, GOLD, GOLD_KEY, LONG, SILVER
-from reeltally.operators.joins import lookup, salted_lookup
-from reeltally.operators.totals import combine_totals, single_totals
-from reeltally.plans.layers import (
-    daily_totals,
-    silver_ratings,
-    titled_totals,
-    valid_ratings,
-    with_rating_date,
-    with_title,
-)
+from reeltally.operators.joins import lookup, prefilter, salted_lookup
+from reeltally.operators.totals import combine_totals, with_mean
+from reeltally.plans.layers import daily_totals, silver_ratings, titled_totals, with_title
+from reeltally.storage.exports import export_table
 from reeltally.storage.scratch import materialize
-from reeltally.storage.warehouse import Snapshot, Transaction, partitions_of
+from reeltally.storage.warehouse import Snapshot, Transaction, Warehouse, partitions_of
 
 
 def _month_of_rating() -> Column:
     return month_start("rating_date")
 
 
+def _combine_gold(rows: DataFrame) -> DataFrame:
+    totals = combine_totals(
+        rows,
+        *GOLD_KEY,
+        title=F.max_by("title", "last_version"),
+        first_version=F.min("first_version"),
+        last_version=F.max("last_version"),
+    )
+    return with_mean(totals)
+
+
 LOADED_BRONZE = BRONZE_RATINGS.extended(run_key=LONG)
 MONTHLY_SILVER = SILVER.extended(run_key=LONG).partitioned(_month_of_rating)
-MONTHLY_GOLD = GOLD.extended(rating_sum=DOUBLE).partitioned(_month_of_rating)
+MONTHLY_GOLD = (
+    GOLD.extended(rating_sum=DOUBLE, first_version=LONG, last_version=LONG)
+    .partitioned(_month_of_rating)
+    .keyed(*GOLD_KEY, combine=_combine_gold)
+)
+
+
+def current_gold(snapshot: Snapshot, months: Iterable[str] | None = None) -> DataFrame:
+    """The declared columns of a snapshot's Gold, or of some of its `gold_months`."""
+    return snapshot.read(MONTHLY_GOLD, months).select(GOLD.schema.names)
+
+
+def gold_months(snapshot: Snapshot, first: date, last: date) -> list[str]:
+    """The stored months from that of `first` to that of `last`."""
+    earliest, latest = first.replace(day=1).isoformat(), last.isoformat()
+    return [name for name in snapshot.folders(MONTHLY_GOLD) if earliest <= name <= latest]
+
+
+def export_gold(warehouse: Warehouse) -> str:
+    """Show the last committed Gold as plain Parquet at its usual path, and return that path."""
+    return export_table(warehouse, MONTHLY_GOLD, GOLD)
+
+
+def with_versions(gold: DataFrame, transaction: Transaction) -> DataFrame:
+    """Name this commit as the first and the last that gave ratings to these Gold rows."""
+    version = F.lit(transaction.version)
+    return gold.withColumns({"first_version": version, "last_version": version})
 
 
-def append_silver(transaction: Transaction, ratings: DataFrame, catalog: DataFrame) -> None:
-    """Add a load's valid ratings, with the `run_key` by which they can be withdrawn again."""
-    transaction.append(MONTHLY_SILVER, silver_ratings(ratings, catalog))
+def append_silver(transaction: Transaction, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add and return a load's valid ratings, with the `run_key` by which they can be withdrawn."""
+    return transaction.append(MONTHLY_SILVER, silver_ratings(ratings, catalog))
 
 
 def merge_gold(transaction: Transaction, ratings: DataFrame, catalog: DataFrame) -> None:
-    """Add ratings to their own days in Gold, however late they are."""
-    transaction.merge(
-        MONTHLY_GOLD,
-        single_totals(with_rating_date(valid_ratings(ratings)), *GOLD_KEY),
-        lambda totals: titled_totals(combine_totals(totals, *GOLD_KEY), catalog),
-    )
+    """Add ratings to their own days in Gold, however late they are, without reading Gold."""
+    rated = prefilter(catalog, ratings.select("movie_id"))
+    transaction.add(MONTHLY_GOLD, _gold_rows(transaction, ratings, rated))
+
+
+def rebuild_gold(transaction: Transaction, ratings: DataFrame, catalog: DataFrame) -> None:
+    """Replace all of Gold with that of these ratings."""
+    transaction.overwrite(MONTHLY_GOLD, _gold_rows(transaction, ratings, catalog))
 
 
 def load_ratings(transaction: Transaction, ratings: DataFrame, catalog: DataFrame) -> None:
-    """Add Bronze ratings to both Silver and Gold."""
-    append_silver(transaction, ratings, catalog)
-    merge_gold(transaction, ratings, catalog)
+    """Add Bronze ratings to Silver, and from there to Gold."""
+    merge_gold(transaction, append_silver(transaction, ratings, catalog), catalog)
 
 
 def backfill_gold(
@@ -67,12 +100,8 @@ def backfill_gold(
     start = midnight(month_start(calendar_day(first)))
     end = midnight(F.last_day(calendar_day(last))) + DAY
     in_range = ratings.where((F.col("rating_ts") >= start) & (F.col("rating_ts") < end))
-    months = [
-        name
-        for name in transaction.folders(MONTHLY_GOLD)
-        if first.replace(day=1).isoformat() <= name <= last.isoformat()
-    ]
-    transaction.replace(MONTHLY_GOLD, titled_totals(daily_totals(in_range), catalog), months)
+    months = gold_months(transaction, first, last)
+    transaction.replace(MONTHLY_GOLD, _gold_rows(transaction, in_range, catalog), months)
 
 
 def withdraw_runs(transaction: Transaction, runs: DataFrame, catalog: DataFrame) -> None:
@@ -86,7 +115,7 @@ def withdraw_runs(transaction: Transaction, runs: DataFrame, catalog: DataFrame)
         touched = transaction.read(MONTHLY_SILVER, months)
         remaining = salted_lookup(touched, runs, "run_key", "left_anti")
         silver = transaction.replace(MONTHLY_SILVER, remaining, months, rebalance=False)
-        transaction.replace(MONTHLY_GOLD, titled_totals(daily_totals(silver), catalog), months)
+        transaction.replace(MONTHLY_GOLD, _gold_rows(transaction, silver, catalog), months)
 
 
 def restate_titles(transaction: Transaction, catalog: DataFrame) -> None:
@@ -104,6 +133,19 @@ def restate_titles(transaction: Transaction, catalog: DataFrame) -> None:
             transaction.replace(table, rows.withColumn("title", title), months, rebalance=False)
 
 
+def merge_actions(snapshot: Snapshot) -> DataFrame:
+    """Gold, with the `merge_action` of the snapshot's own commit on each row.
+
+    That is 'inserted', 'updated' or 'unchanged'.
+    """
+    action = (
+        F.when(F.col("first_version") == snapshot.version, "inserted")
+        .when(F.col("last_version") == snapshot.version, "updated")
+        .otherwise("unchanged")
+    )
+    return snapshot.read(MONTHLY_GOLD).select(*GOLD.schema.names, action.alias("merge_action"))
+
+
 def gold_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Every Gold row of either snapshot, as it is afterwards, with `old_count` and an `action`.
 
@@ -112,13 +154,13 @@ def gold_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """
     old_folders, new_folders = before.folders(GOLD), after.folders(GOLD)
     same = {month for month in new_folders if old_folders.get(month) == new_folders[month]}
-    untouched = after.read(GOLD, same).withColumns(
+    untouched = current_gold(after, same).withColumns(
         {"old_count": F.col("ratings_count"), "action": F.lit("unchanged")}
     )
 
     key, old_count = F.struct(*GOLD_KEY).alias("key"), F.col("ratings_count").alias("old_count")
-    old = before.read(GOLD, old_folders.keys() - same).select(key, old_count)
-    new = after.read(GOLD, new_folders.keys() - same).select(key, "*").drop(*GOLD_KEY)
+    old = current_gold(before, old_folders.keys() - same).select(key, old_count)
+    new = current_gold(after, new_folders.keys() - same).select(key, "*").drop(*GOLD_KEY)
     action = (
         F.when(F.col("old_count").isNull(), "inserted")
         .when(F.col("ratings_count").isNull(), "deleted")
@@ -138,11 +180,11 @@ def gold_changes(before: Snapshot, after: Snapshot) -> DataFrame:
 def title_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per movie and former title in Gold: the new title, and the rows that were restated."""
     old = (
-        before.read(GOLD)
+        current_gold(before)
         .groupBy("movie_id", F.col("title").alias("old_title"))
         .agg(F.sum("ratings_count").alias("silver_rows"), F.count("*").alias("gold_rows"))
     )
-    new = after.read(GOLD).select("movie_id", F.col("title").alias("new_title")).distinct()
+    new = current_gold(after).select("movie_id", F.col("title").alias("new_title")).distinct()
     return (
         old.join(new, "movie_id")
         .where(~F.col("old_title").eqNullSafe(F.col("new_title")))
@@ -150,6 +192,10 @@ def title_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def _gold_rows(transaction: Transaction, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    return with_versions(titled_totals(daily_totals(ratings), catalog), transaction)
+
+
 def _monthly_values(rows: DataFrame, *values: ColumnOrName) -> DataFrame:
     """The distinct values in each month, whose first day stands in as their `rating_date`."""
     return rows.select(_month_of_rating().alias("rating_date"), *values).distinct()

@@ -1,8 +1,7 @@
 """Each user's current rating of each movie.
 
 Any load touches users and movies from all over the table, so rewriting touched partitions would
-rewrite everything. An upsert therefore only adds its own votes, readers take the newest row of
-each pair, and superseded rows are folded away every so often.
+rewrite everything. An upsert therefore only adds its own votes, as a delta.
 """
 
 from __future__ import annotations
@@ -13,74 +12,63 @@ from pyspark.sql import functions as F
 from reeltally.model import DOUBLE, LONG, TIMESTAMP, Table, columns
 from reeltally.operators.ranking import last_per_key
 from reeltally.plans.layers import valid_ratings
-from reeltally.storage.warehouse import Snapshot, Transaction
+from reeltally.storage.warehouse import DELTAS_PER_FOLD, Snapshot, Transaction
 
-VOTES = Table(
-    "silver/current_ratings",
-    columns(user_id=LONG, movie_id=LONG, rating=DOUBLE, rating_ts=LONG, ingested_at=TIMESTAMP),
-)
 VOTE_KEY = ["user_id", "movie_id"]
 
 # The time of rating comes first, so a late arrival never replaces a rating made after it.
 PRECEDENCE = ("rating_ts", "ingested_at", "rating")
 
-UPSERTS_PER_FOLD = 16
+
+def _newest(votes: DataFrame) -> DataFrame:
+    return last_per_key(votes, VOTE_KEY, PRECEDENCE)
+
+
+VOTES = Table(
+    "silver/current_ratings",
+    columns(user_id=LONG, movie_id=LONG, rating=DOUBLE, rating_ts=LONG, ingested_at=TIMESTAMP),
+).keyed(*VOTE_KEY, combine=_newest)
 
 _STORED = VOTES.extended(replaced_rating=DOUBLE)
-_UNFOLDED = "vote_upserts_since_fold"
 
 
 def upsert_votes(
-    transaction: Transaction, ratings: DataFrame, fold_after: int = UPSERTS_PER_FOLD
+    transaction: Transaction, ratings: DataFrame, fold_after: int = DELTAS_PER_FOLD
 ) -> None:
     """Store each pair's newest valid rating in a batch, without reading the stored votes."""
-    _add(transaction, _without_history(_votes_in(ratings)), fold_after)
+    incoming = _newest(_votes_in(ratings)).withColumn("replaced_rating", F.lit(None))
+    transaction.add(_STORED, incoming, fold_after)
 
 
 def upsert_changed_votes(
-    transaction: Transaction, ratings: DataFrame, fold_after: int = UPSERTS_PER_FOLD
+    transaction: Transaction, ratings: DataFrame, fold_after: int = DELTAS_PER_FOLD
 ) -> DataFrame:
-    """Store and return only the ratings that outrank their pair's vote, which takes a lookup.
+    """Store and return only the ratings that outrank their pair's vote.
 
-    Each comes with the `replaced_rating`, which is null for a pair's first vote.
+    Each comes with the `replaced_rating`, which is null for a pair's first vote. The stored votes
+    are scanned for it, but only the contested ones are shuffled.
     """
     incoming = _votes_in(ratings)
-    contested = transaction.read(VOTES).join(incoming, VOTE_KEY, "left_semi")
-    standing = _newest(contested).select(*VOTE_KEY, F.struct(*PRECEDENCE).alias("standing"))
+    contested = transaction.read_keys(VOTES, incoming)
+    standing = contested.select(*VOTE_KEY, F.struct(*PRECEDENCE).alias("standing"))
     winners = (
-        incoming.join(standing, VOTE_KEY, "left")
+        _newest(incoming)
+        .join(standing, VOTE_KEY, "left")
         .where(F.col("standing").isNull() | (F.struct(*PRECEDENCE) > F.col("standing")))
         .withColumn("replaced_rating", F.col("standing.rating"))
     )
-    return _add(transaction, winners, fold_after)
+    return transaction.add(_STORED, winners, fold_after)
 
 
 def current_votes(snapshot: Snapshot) -> DataFrame:
     """One row per user and movie."""
-    stored = snapshot.read(VOTES)
-    return _newest(stored) if snapshot.notes.get(_UNFOLDED) else stored
+    return snapshot.read(VOTES)
 
 
 def fold_votes(transaction: Transaction) -> None:
-    """Drop superseded rows from the stored table, so that reading it needs no shuffle."""
-    transaction.overwrite(_STORED, _without_history(current_votes(transaction)))
-    transaction.notes[_UNFOLDED] = 0
-
-
-def _add(transaction: Transaction, votes: DataFrame, fold_after: int) -> DataFrame:
-    if transaction.notes.setdefault(_UNFOLDED, 0) >= fold_after:
-        fold_votes(transaction)
-    transaction.notes[_UNFOLDED] += 1
-    return transaction.append(_STORED, votes)
+    """Drop superseded rows from the stored table, so that reading it is a plain scan."""
+    transaction.fold(_STORED)
 
 
 def _votes_in(ratings: DataFrame) -> DataFrame:
-    return _newest(VOTES.conform(valid_ratings(ratings, *VOTE_KEY)))
-
-
-def _newest(votes: DataFrame) -> DataFrame:
-    return last_per_key(votes, VOTE_KEY, PRECEDENCE)
-
-
-def _without_history(votes: DataFrame) -> DataFrame:
-    return votes.withColumn("replaced_rating", F.lit(None))
+    return VOTES.conform(valid_ratings(ratings, *VOTE_KEY))

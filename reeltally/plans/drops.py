@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import salted_lookup
+from reeltally.operators.joins import lookup, salted_lookup
 from reeltally.plans.layers import typed_movies, typed_ratings
 from reeltally.plans.medallion import Source
 from reeltally.quality.refusals import report_refusals
@@ -22,12 +22,20 @@ from reeltally.storage.scratch import materialize
 
 
 def archive_source(
-    archives: DataFrame, location: str, output: ParquetFolders, *, strict: bool = False
+    archives: DataFrame,
+    location: str,
+    output: ParquetFolders,
+    *,
+    names: DataFrame | None = None,
+    strict: bool = False,
 ) -> Source:
-    """The pooled ratings and movies of all usable archives. The others are reported by name."""
+    """The pooled ratings and movies of all usable archives. The others are reported by name.
+
+    `names` gives each `archive` its `file_name`, if that isn't what it goes by.
+    """
     blocks = _stored(unpack(archives))
     unusable = check_archives(blocks).where(~F.col("status").isin(*USABLE))
-    blocks = _without(blocks, unusable, output)
+    blocks = _without(blocks, unusable, names, output)
     return Source(
         location,
         typed_ratings(member_records(blocks, RATINGS_MEMBER), strict=strict),
@@ -35,11 +43,13 @@ def archive_source(
     )
 
 
-def scan_rating_members(archives: DataFrame, output: ParquetFolders) -> DataFrame:
+def scan_rating_members(
+    archives: DataFrame, output: ParquetFolders, *, names: DataFrame | None = None
+) -> DataFrame:
     """The raw records of every ratings.csv. Archives that yield none are reported by name."""
     blocks = _stored(unpack(archives, [RATINGS_MEMBER]))
     failed = check_archives(blocks).where(F.col("status").isin("unreadable", "missing_ratings"))
-    return member_records(_without(blocks, failed, output), RATINGS_MEMBER)
+    return member_records(_without(blocks, failed, names, output), RATINGS_MEMBER)
 
 
 def _stored(blocks: DataFrame) -> DataFrame:
@@ -47,6 +57,12 @@ def _stored(blocks: DataFrame) -> DataFrame:
     return materialize(blocks, partition_by="file")
 
 
-def _without(blocks: DataFrame, refused: DataFrame, output: ParquetFolders) -> DataFrame:
-    stored = report_refusals(refused, "archive", F.concat_ws(": ", "status", "error"), output)
-    return salted_lookup(blocks, stored.select("source").toDF("archive"), "archive", "left_anti")
+def _without(
+    blocks: DataFrame, refused: DataFrame, names: DataFrame | None, output: ParquetFolders
+) -> DataFrame:
+    if names is None:
+        named = refused.withColumn("file_name", F.col("archive"))
+    else:
+        named = lookup(refused, names, "archive")
+    stored = report_refusals(named, "archive", F.concat_ws(": ", "status", "error"), output)
+    return salted_lookup(blocks, stored.select("source_key").toDF("archive"), "archive", "anti")

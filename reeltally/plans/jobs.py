@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.context import RunContext
 from reeltally.functions.calendar import moment
+from reeltally.maintenance.product import current_gold
 from reeltally.model import (
     BRONZE_MOVIES,
     BRONZE_RATINGS,
@@ -15,16 +16,23 @@ from reeltally.model import (
     RATINGS_HEADER,
     SILVER,
 )
-from reeltally.operators.joins import stack
+from reeltally.operators.joins import lookup, stack
 from reeltally.operators.rows import keep_present, stamp, with_instant
-from reeltally.plans import intake, layers
+from reeltally.plans import history, intake, layers
 from reeltally.plans.deliveries import publish_deliveries
 from reeltally.plans.drops import archive_source, scan_rating_members
 from reeltally.plans.medallion import Source, csv_source, run_medallion, write_layers
 from reeltally.quality.gates import enforce, first_failed_gate, row_growth_report, warn_of_failure
+from reeltally.quality.measures import FRESHNESS
 from reeltally.quality.reconciliation import layer_inventory
-from reeltally.sources.archives import archive_id, check_archives, land_archives, unpack
-from reeltally.sources.csv import land_lines, parse_lines, read_csv
+from reeltally.sources.archives import (
+    archive_id,
+    archive_names,
+    check_archives,
+    land_archives,
+    unpack,
+)
+from reeltally.sources.csv import land_lines, land_run_folders, parse_lines, read_csv
 from reeltally.sources.tables import MEASURE_TIME, RUN_TIME, read_table, read_tables
 from reeltally.storage.folders import ParquetFolders
 from reeltally.storage.scratch import scratch_folder
@@ -60,10 +68,27 @@ def medallion_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("source_uniqueness_movie_id_pct")
 
 
+def medallion_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored record of every load, failed ones too, with its sources' paths in the landing."""
+    lines, movies, runs = read_tables(spark, data_dir, "rating_lines", "movie_lines", "ingest_runs")
+    landing, warehouse = scratch_folder(spark, "landing"), Warehouse.temporary(spark)
+    ratings_root, movies_path = f"{landing}/ratings", f"{landing}/movies"
+    land_run_folders(lines, RATINGS_HEADER, ratings_root)
+    land_lines(movies, MOVIES_HEADER, movies_path)
+
+    loads = lookup(lines.select("run_key").distinct(), runs, "run_key")
+    measured = history.measure_landed_runs(loads, ratings_root, movies_path, RUN_TIME)
+    history.record_runs(warehouse, measured)
+    prefix = F.lit(f"{landing}/")
+    paths = {name: F.replace(name, prefix) for name in ("ratings_path", "movies_path")}
+    return warehouse.read(history.RUN_HISTORY).withColumns(paths).drop("started_at", FRESHNESS)
+
+
 def archive_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zipped drops to the four Parquet layers. Returns Gold, and logs what was refused."""
     output = ParquetFolders.temporary(spark)
-    source = archive_source(_landed_archives(spark, data_dir), data_dir, output)
+    archives, names = _landed_archives(spark, data_dir)
+    source = archive_source(archives, data_dir, output, names=names)
     report = run_medallion(source, output, RunContext.create(RUN_TIME), as_of=MEASURE_TIME)
     warn_of_failure(report.gates)
     return output.read(GOLD)
@@ -75,7 +100,7 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "rating_lines")
     with warehouse.transaction() as transaction:
         publish_deliveries(transaction, lines, type_movies(spark, data_dir), RUN_TIME)
-    return warehouse.read(GOLD)
+    return current_gold(warehouse.snapshot())
 
 
 def bronze_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +144,8 @@ def gold_local_days(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE)
 
 def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text fields of every ratings.csv in every readable archive."""
-    records = scan_rating_members(
-        _landed_archives(spark, data_dir), ParquetFolders.temporary(spark)
-    )
+    archives, file_names = _landed_archives(spark, data_dir)
+    records = scan_rating_members(archives, ParquetFolders.temporary(spark), names=file_names)
     names = ("user_text", "movie_text", "rating_text", "timestamp_text")
     fields = [F.col(source).alias(name) for source, name in zip(RATINGS_HEADER, names)]
     return records.select(archive_id(), "member", "record_no", *fields)
@@ -247,6 +271,6 @@ def _landed_source(spark: SparkSession, data_dir: str) -> Source:
     return csv_source(spark, _land_ratings(spark, data_dir), _land_movies(spark, data_dir))
 
 
-def _landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed_archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     drops = read_table(spark, data_dir, "source_archives")
-    return land_archives(drops, scratch_folder(spark, "archives"))
+    return land_archives(drops, scratch_folder(spark, "archives")), archive_names(drops)

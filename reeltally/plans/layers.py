@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from reeltally.functions.calendar import is_dated
 from reeltally.model import (
@@ -41,10 +41,10 @@ def typed_movies(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     return type_columns(raw, MOVIES_HEADER, BRONZE_MOVIES.schema, strict=strict)
 
 
-def movie_catalog(movies: DataFrame) -> DataFrame:
+def movie_catalog(movies: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per movie id: the one with the lowest title and genres, whatever the row order."""
     described = movies.select("movie_id", "title", "genres")
-    return first_per_key(described, ["movie_id"], ["title", "genres"])
+    return first_per_key(described, ["movie_id"], ["title", "genres"], **aggregates)
 
 
 def bronze_ratings(ratings: DataFrame, run_time: datetime) -> DataFrame:
@@ -52,9 +52,9 @@ def bronze_ratings(ratings: DataFrame, run_time: datetime) -> DataFrame:
     return stamp(with_instant(ratings, "rating_ts", "rated_at"), run_time)
 
 
-def bronze_movies(movies: DataFrame, run_time: datetime) -> DataFrame:
-    """The deduplicated catalogue with the run's ingestion time."""
-    return stamp(movie_catalog(movies), run_time)
+def bronze_movies(movies: DataFrame, run_time: datetime, **aggregates: Column) -> DataFrame:
+    """The deduplicated catalogue with the run's ingestion time, and any aggregates per movie."""
+    return stamp(movie_catalog(movies, **aggregates), run_time)
 
 
 def valid_ratings(ratings: DataFrame, *required: str) -> DataFrame:

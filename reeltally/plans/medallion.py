@@ -3,6 +3,7 @@
 `run_medallion` overwrites plain Parquet folders and gates afterwards, so the layers are there to
 inspect when a gate fails. `publish_medallion` gates first, so readers never see a failing run.
 Either way the ratings source is parsed once, and each layer is built from the stored one before.
+The sources are measured as they are written, and every run is added to the output's history.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.context import RunContext
-from reeltally.maintenance.product import LOADED_BRONZE, MONTHLY_GOLD, MONTHLY_SILVER
+from reeltally.functions.calendar import moment
+from reeltally.functions.columns import zero_if_null
+from reeltally.maintenance import product
 from reeltally.model import (
     BRONZE_MOVIES,
     BRONZE_RATINGS,
@@ -26,12 +29,12 @@ from reeltally.model import (
     Table,
 )
 from reeltally.plans import layers
+from reeltally.plans.history import record_runs
 from reeltally.quality.gates import enforce, gate_report
-from reeltally.quality.measures import run_metrics
+from reeltally.quality.measures import derive_metrics, rating_tallies, stored_counts
 from reeltally.sources.csv import read_csv
 from reeltally.storage.folders import ParquetFolders
 from reeltally.storage.journal import Journal
-from reeltally.storage.scratch import checkpoint
 from reeltally.storage.warehouse import Transaction, Warehouse
 
 LayerStore = ParquetFolders | Transaction
@@ -39,31 +42,48 @@ LayerStore = ParquetFolders | Transaction
 
 @dataclass(frozen=True)
 class Source:
-    """Typed ratings and movies, and the location that a summary names for them."""
+    """Typed ratings and movies, and their `location`, or that of the ratings if they lie apart."""
 
     location: str
     ratings: DataFrame
     movies: DataFrame
+    movies_location: str | None = None
+
+    @property
+    def paths(self) -> dict[str, str]:
+        return {"ratings_path": self.location, "movies_path": self.movies_location or self.location}
 
 
 @dataclass(frozen=True)
 class RunReport:
     """A finished run: its one row of metrics and one row per gate."""
 
-    source: str
+    source: Source
     context: RunContext
     metrics: DataFrame
     gates: DataFrame
 
     def summary(self) -> dict:
-        """Source, trigger and metrics. Raises `DataQualityError` for the first failed gate."""
+        """Sources, trigger and metrics. Raises `DataQualityError` for the first failed gate."""
         enforce(self.gates)
         return {
-            "source": self.source,
+            "source": self.source.location,
+            "movies_source": self.source.paths["movies_path"],
             "trigger": asdict(self.context),
             "metrics": self.metrics.first().asDict(),
         }
 
+    def record(self) -> DataFrame:
+        """The run as a row for the history. Only runs of a stored feed have a `run_key`."""
+        facts = {**self.source.paths, **asdict(self.context), "run_key": None}
+        facts["started_at"] = facts.pop("run_time")
+        return self.metrics.withColumns(
+            {
+                name: moment(value) if isinstance(value, datetime) else F.lit(value)
+                for name, value in facts.items()
+            }
+        )
+
 
 def csv_source(
     spark: SparkSession, ratings_path: str, movies_path: str, *, strict: bool = False
@@ -73,6 +93,7 @@ def csv_source(
         ratings_path,
         layers.typed_ratings(read_csv(spark, ratings_path, RATINGS_HEADER), strict=strict),
         layers.typed_movies(read_csv(spark, movies_path, MOVIES_HEADER), strict=strict),
+        movies_path,
     )
 
 
@@ -86,7 +107,10 @@ def run_medallion(
 ) -> RunReport:
     """Overwrite the four layers, then measure them at `as_of`, which defaults to now."""
     context = write_layers(source, output, context or RunContext.create(), resume=resume)
-    return _report(source, output, context, as_of)
+    stored = [output.read(layer) for layer in LAYERS]
+    report = _report(source, context, run_status(output)["tallies"], stored, as_of)
+    record_runs(Warehouse(output.spark, output.root), report.record())
+    return report
 
 
 def publish_medallion(
@@ -98,16 +122,25 @@ def publish_medallion(
 ) -> RunReport:
     """Replace all four layers in one commit, or raise at a failed gate and replace none.
 
-    Silver and Gold are stored by month, so that later loads and streams can build on them.
+    Silver and Gold are stored by month, so that later loads and streams can build on them. Gold is
+    also exported, as plain Parquet at the path where `run_medallion` would put it.
     """
     context = context or RunContext.create()
-    stored_as = (LOADED_BRONZE, BRONZE_MOVIES, MONTHLY_SILVER, MONTHLY_GOLD)
-    with warehouse.transaction() as transaction:
-        for layer, table in zip(LAYERS, stored_as):
-            rows = _layer_rows(layer, source, transaction, context)
-            transaction.overwrite(table, rows.withColumn("run_key", F.lit(None)))
-        report = _report(source, transaction, context, as_of)
-        enforce(report.gates)
+    tables = (product.LOADED_BRONZE, BRONZE_MOVIES, product.MONTHLY_SILVER, product.MONTHLY_GOLD)
+    stored, tallies, report = [], {}, None
+    try:
+        with warehouse.transaction() as transaction:
+            for layer, table in zip(LAYERS, tables):
+                rows, observation = _layer_rows(layer, source, transaction, context)
+                rows = product.with_versions(rows, transaction).withColumn("run_key", F.lit(None))
+                stored.append(transaction.overwrite(table, rows))
+                tallies |= observation.get if observation else {}
+            report = _report(source, context, tallies, stored, as_of)
+            enforce(report.gates)
+    finally:
+        if report:
+            record_runs(warehouse, report.record())
+    product.export_gold(warehouse)
     return report
 
 
@@ -121,36 +154,39 @@ def write_layers(
 ) -> RunContext:
     """Write the layers up to `through` in order, recording each once it is whole.
 
-    With `resume`, layers that the same run id has already finished are kept, and so is that
-    run's ingestion time. Returns the context in force.
+    With `resume`, an unfinished run of the same id and source locations keeps its finished layers
+    and its ingestion time. Anything else is rebuilt. Returns the context in force.
     """
     journal = _run_journal(output)
-    earlier = journal.last()
-    finished = []
-    if resume and earlier.get("run_id") == context.run_id:
-        finished = earlier["finished"]
+    earlier, run = journal.last(), {"run_id": context.run_id, **source.paths}
+    finished, tallies = [], {}
+    if resume and run.items() <= earlier.items() and not earlier["complete"]:
+        finished, tallies = earlier["finished"], earlier["tallies"]
         context = replace(context, run_time=datetime.fromisoformat(earlier["run_time"]))
 
     def record() -> None:
         journal.append(
             {
-                "run_id": context.run_id,
+                **run,
                 "run_time": context.run_time.isoformat(),
                 "finished": finished,
+                "tallies": tallies,
                 "complete": len(finished) == len(LAYERS),
             }
         )
 
     record()
     for layer in LAYERS[len(finished) : LAYERS.index(through) + 1]:
-        output.overwrite(layer, _layer_rows(layer, source, output, context))
+        rows, observation = _layer_rows(layer, source, output, context)
+        output.overwrite(layer, rows)
         finished.append(layer.name)
+        tallies |= observation.get if observation else {}
         record()
     return context
 
 
 def run_status(output: ParquetFolders) -> dict:
-    """The latest run's id, its finished layers, and whether the four layers belong together."""
+    """The latest run's id, sources and finished layers, and whether the layers belong together."""
     return _run_journal(output).last()
 
 
@@ -158,19 +194,37 @@ def _run_journal(output: ParquetFolders) -> Journal:
     return Journal(output.spark, f"{output.root}/_runs")
 
 
-def _layer_rows(layer: Table, source: Source, store: LayerStore, context: RunContext) -> DataFrame:
+def _layer_rows(
+    layer: Table, source: Source, store: LayerStore, context: RunContext
+) -> tuple[DataFrame, Observation | None]:
+    """A layer's rows and, for Bronze, what writing them will reveal about their source.
+
+    Observations stand after the last shuffle, where a repeated task doesn't count twice.
+    """
+    observation = Observation()
     if layer is BRONZE_RATINGS:
-        return layers.bronze_ratings(source.ratings, context.run_time)
+        ratings = layers.bronze_ratings(source.ratings, context.run_time)
+        return ratings.observe(observation, *rating_tallies()), observation
     if layer is BRONZE_MOVIES:
-        return layers.bronze_movies(source.movies, context.run_time)
+        movies = layers.bronze_movies(source.movies, context.run_time, copies=F.count("*"))
+        source_rows = zero_if_null(F.sum("copies")).alias("source_movies_rows")
+        return movies.observe(observation, source_rows), observation
+    catalog = store.read(BRONZE_MOVIES)
     if layer is SILVER:
-        return layers.silver_ratings(store.read(BRONZE_RATINGS), store.read(BRONZE_MOVIES))
-    return layers.titled_totals(layers.daily_totals(store.read(SILVER)), store.read(BRONZE_MOVIES))
+        return layers.silver_ratings(store.read(BRONZE_RATINGS), catalog), None
+    return layers.titled_totals(layers.daily_totals(store.read(SILVER)), catalog), None
 
 
 def _report(
-    source: Source, store: LayerStore, context: RunContext, as_of: datetime | None
+    source: Source,
+    context: RunContext,
+    tallies: dict[str, int | None],
+    stored: list[DataFrame],
+    as_of: datetime | None,
 ) -> RunReport:
-    stored = [store.read(layer) for layer in LAYERS]
-    metrics = checkpoint(run_metrics(source.movies, *stored, as_of or datetime.now(timezone.utc)))
-    return RunReport(source.location, context, metrics, gate_report(metrics))
+    observed = {name: F.lit(value).cast("long") for name, value in tallies.items()}
+    counts = stored_counts(*stored).withColumns(observed)
+    measured = derive_metrics(counts, as_of or datetime.now(timezone.utc))
+    # The one row is held here, so that it outlives the layers that it describes.
+    metrics = counts.sparkSession.createDataFrame(measured.toArrow())
+    return RunReport(source, context, metrics, gate_report(metrics))

@@ -33,14 +33,10 @@ def dq_metrics_report(
 ) -> DataFrame:
     """The six layer counts and the quality measures as one row, without storing any layer."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return measures.run_metrics(
-        source_movies=movies,
-        bronze_ratings=ratings,
-        bronze_movies=layers.movie_catalog(movies),
-        silver=None,
-        gold=layers.daily_totals(ratings),
-        as_of=as_of,
+    counts = side_by_side(
+        measures.projected_rating_counts(ratings), measures.projected_movie_counts(movies)
     )
+    return measures.derive_metrics(counts, as_of)
 
 
 def quality_gate_report(

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.calendar import HOUR, moment
-from reeltally.functions.columns import ColumnOrName
+from reeltally.functions.calendar import HOUR, epoch_day, moment
+from reeltally.functions.columns import ColumnOrName, zero_if_null
 from reeltally.functions.numbers import percentage
 from reeltally.functions.ratings import is_valid_rating
-from reeltally.operators.joins import side_by_side
+from reeltally.operators.joins import side_by_side, stack
 
 LAYER_COUNTS = (
     "source_ratings_rows",
@@ -89,25 +89,72 @@ def movie_measures(source_movies: DataFrame, bronze_movies: DataFrame) -> DataFr
     )
 
 
-def run_metrics(
-    source_movies: DataFrame,
-    bronze_ratings: DataFrame,
-    bronze_movies: DataFrame,
-    silver: DataFrame | None,
-    gold: DataFrame,
-    as_of: datetime,
+def rating_tallies() -> list[Column]:
+    """What `derive_metrics` needs of stamped ratings, as aggregates that can ride on a write."""
+    return [
+        F.count("*").alias("source_ratings_rows"),
+        F.count("rating").alias("present_rows"),
+        F.count_if(is_valid_rating()).alias("valid_rows"),
+        F.max(F.unix_seconds("ingested_at")).alias("last_ingested"),
+    ]
+
+
+def stored_counts(
+    bronze_ratings: DataFrame, bronze_movies: DataFrame, silver: DataFrame, gold: DataFrame
 ) -> DataFrame:
-    """All counts and measures as one row. A measure over an empty table is null.
+    """One row: the rows of the four layers, and the catalogue's distinct `movie_ids`."""
+    layers = {
+        "bronze_ratings_rows": bronze_ratings.select(),
+        "bronze_movies_rows": bronze_movies.select("movie_id"),
+        "silver_rows": silver.select(),
+        "gold_rows": gold.select(),
+    }
+    tagged = stack(*(rows.withColumn("layer", F.lit(name)) for name, rows in layers.items()))
+    groups, layer = tagged.groupBy("layer", "movie_id").count(), F.col("layer")
+    return groups.agg(
+        *(_total(F.when(layer == name, F.col("count")), name) for name in layers),
+        F.count_if(layer == "bronze_movies_rows").alias("movie_ids"),
+    )
+
+
+def projected_rating_counts(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the `rating_tallies` and the rows that each layer would get, from one pass."""
+    gold_key = {"day": epoch_day("rating_ts"), "movie": F.col("movie_id")}
+    if_valid = (F.when(is_valid_rating(), part).alias(name) for name, part in gold_key.items())
+    days = ratings.groupBy(*keys, *if_valid).agg(*rating_tallies())
+    return days.groupBy(*keys).agg(
+        *(_total(name, name) for name in ("source_ratings_rows", "present_rows", "valid_rows")),
+        _total("source_ratings_rows", "bronze_ratings_rows"),
+        _total("valid_rows", "silver_rows"),
+        F.count_if(F.col("valid_rows") > 0).alias("gold_rows"),
+        F.max("last_ingested").alias("last_ingested"),
+    )
+
 
-    Bronze keeps every source rating, so one count serves both and the source isn't parsed again.
-    Without a stored `silver` to count, its rows are Bronze's valid ones, which saves a pass.
+def projected_movie_counts(movies: DataFrame) -> DataFrame:
+    """One row: the catalogue's rows before and after deduplication, from one pass."""
+    return key_uniqueness(movies, "movie_id").select(
+        F.col("row_count").alias("source_movies_rows"),
+        F.col("distinct_keys").alias("bronze_movies_rows"),
+        F.col("distinct_keys").alias("movie_ids"),
+    )
+
+
+def derive_metrics(counts: DataFrame, as_of: datetime, *kept: str) -> DataFrame:
+    """The layer counts and measures, after any `kept` columns. A measure of no rows is null.
+
+    `counts` has the `rating_tallies`, the `stored_counts` and `source_movies_rows`.
     """
-    ratings = [rating_measures(bronze_ratings, as_of)]
-    if silver is not None:
-        ratings = [ratings[0].drop("silver_rows"), row_count(silver, "silver_rows")]
-    movies = movie_measures(source_movies, bronze_movies)
-    return (
-        side_by_side(*ratings, movies, row_count(gold, "gold_rows"))
-        .withColumn("source_ratings_rows", F.col("bronze_ratings_rows"))
-        .select(*LAYER_COUNTS, *MEASURES, SOURCE_UNIQUENESS)
+    return counts.select(
+        *kept,
+        *LAYER_COUNTS,
+        percentage("present_rows", "source_ratings_rows").alias(COMPLETENESS),
+        percentage("movie_ids", "bronze_movies_rows").alias(UNIQUENESS),
+        percentage("valid_rows", "source_ratings_rows").alias(VALIDITY),
+        hours_between(F.timestamp_seconds("last_ingested"), moment(as_of)).alias(FRESHNESS),
+        percentage("movie_ids", "source_movies_rows").alias(SOURCE_UNIQUENESS),
     )
+
+
+def _total(counts: ColumnOrName, name: str) -> Column:
+    return zero_if_null(F.sum(counts)).alias(name)

@@ -5,25 +5,28 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reeltally.model import STRING, Table, columns
 from reeltally.storage.folders import ParquetFolders
 
 log = logging.getLogger(__name__)
 
-REFUSED_SOURCES = Table("errors/refused_sources", columns(source=STRING, error=STRING))
+REFUSED_SOURCES = Table(
+    "errors/refused_sources", columns(source=STRING, error=STRING, source_key=STRING)
+)
 
 _LOGGED_EXAMPLES = 3
 
 
 def report_refusals(
-    refused: DataFrame, source: str, error: Column, output: ParquetFolders
+    refused: DataFrame, key: str, error: Column, output: ParquetFolders
 ) -> DataFrame:
-    """Store one error per refused file and return them. The log only points at the table."""
-    stored = output.overwrite(
-        REFUSED_SOURCES, refused.select(F.col(source).alias("source"), error.alias("error"))
-    )
+    """Store one error per refused file and return them. The log only points at the table.
+
+    Files are reported by their `file_name`; the column `key` tells equally named ones apart.
+    """
+    refusals = refused.select("file_name", error, key).toDF(*REFUSED_SOURCES.schema.names)
+    stored = output.overwrite(REFUSED_SOURCES, refusals)
     if examples := stored.orderBy("source").take(_LOGGED_EXAMPLES):
         log.error(
             "Source files were refused, among them %s. All are listed in %s",

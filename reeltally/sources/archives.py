@@ -9,7 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Collection
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ from reeltally.errors import DataQualityError, required_source
 from reeltally.functions.columns import computed_once
 from reeltally.functions.text import csv_field, csv_fields
 from reeltally.model import MOVIES_HEADER, RATINGS_HEADER
+from reeltally.operators.joins import estimated_bytes
 from reeltally.sources import zipfiles
-from reeltally.storage.scratch import materialize
 
 # Tasks receive this helper with their code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(zipfiles)
@@ -37,46 +39,46 @@ _ARCHIVES_PER_TASK = 1_000
 
 
 def read_archives(spark: SparkSession, path: str, *, required: bool = True) -> DataFrame:
-    """The files at a path or glob as (archive, content), each named by its location.
-
-    Spark passes over files of length zero. If no other is there, a `required` source is missing.
-    """
+    """All files at a path or glob as (archive, content), each named by its location."""
     with required_source(path):
         files = spark.read.format("binaryFile").load(path)
-    count, size = files.agg(F.count("*"), F.sum("length")).first()
-    if required and not count:
+    locations = [unquote(uri.replace(":///", ":/", 1)) for uri in files.inputFiles()]
+    if required and not locations:
         raise DataQualityError(f"No source file at {path}")
+    # Spark lists files of length zero but doesn't read them, and they must still be refused.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(locations, pa.string())}))
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
     # Spark would start a task, and with it a Python call, for every few dozen small files.
     tasks = max(
         spark.sparkContext.defaultParallelism,
-        math.ceil((size or 0) / _BYTES_PER_TASK),
-        math.ceil(count / _ARCHIVES_PER_TASK),
+        math.ceil(estimated_bytes(files) / _BYTES_PER_TASK),
+        math.ceil(len(locations) / _ARCHIVES_PER_TASK),
     )
-    return files.select(F.col("path").alias("archive"), "content").coalesce(tasks)
+    return files.select("path", "content").union(empty).toDF("archive", "content").coalesce(tasks)
 
 
 def land_archives(drops: DataFrame, folder: str) -> DataFrame:
-    """Write stored drops as zip files and read them back, each named `<archive_id>_<file_name>`.
+    """Write stored drops as zip files and read them back, each going by its `archive_id`.
 
-    Names are reduced to a safe alphabet and length; the id keeps them apart.
+    Their own names may repeat or be unfit for a file system; `archive_names` gives them back.
     """
-    safe_name = F.right(F.regexp_replace("file_name", r"[^A-Za-z0-9._-]", "-"), F.lit(200))
     named = drops.select(
-        F.concat_ws("_", "archive_id", safe_name).alias("name"), F.col("zip_bytes").alias("content")
+        F.concat("archive_id", F.lit(".zip")).alias("name"), F.col("zip_bytes").alias("content")
     )
     write = partial(zipfiles.write_files, folder=folder)
-    empty = materialize(named.mapInArrow(write, "name string, content binary"))
+    named.mapInArrow(write, "name string").write.save(format="noop", mode="append")
+    landed = read_archives(drops.sparkSession, folder, required=False)
+    return landed.withColumn("archive", F.regexp_extract("archive", r"([^/]+)\.zip$", 1))
 
-    landed = read_archives(drops.sparkSession, folder, required=False).withColumn(
-        "archive", F.substring_index("archive", "/", -1)
-    )
-    # Spark doesn't read the empty files back, but they must still be reported as unreadable.
-    return landed.union(empty)
+
+def archive_names(drops: DataFrame) -> DataFrame:
+    """The `file_name` of every landed `archive`."""
+    return drops.select(F.col("archive_id").cast("string").alias("archive"), "file_name")
 
 
 def archive_id(archive: str = "archive") -> Column:
-    """The id of a stored drop, from its landed name."""
-    return F.substring_index(archive, "_", 1).cast("long").alias("archive_id")
+    """The id of a stored drop, as a number again."""
+    return F.col(archive).cast("long").alias("archive_id")
 
 
 def unpack(

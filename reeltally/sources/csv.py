@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.errors import DataQualityError, required_source
 from reeltally.functions.columns import computed_once
 from reeltally.functions.text import csv_field, csv_fields, is_record
-from reeltally.model import STRING, columns
-from reeltally.operators.joins import lookup
+from reeltally.model import LONG, STRING, columns
+from reeltally.operators.joins import lookup, shuffle_partitions
 from reeltally.storage.files import Files
 from reeltally.storage.scratch import materialize
 
@@ -38,6 +38,12 @@ def read_csv(spark: SparkSession, path: str, header: Collection[str]) -> DataFra
     return raw.select(*header)
 
 
+def read_run_folders(spark: SparkSession, folder: str, header: Collection[str]) -> DataFrame:
+    """The CSV files under a folder's `run_key=N` subfolders, as text columns and that key."""
+    schema = columns(**dict.fromkeys(header, STRING), run_key=LONG)
+    return spark.read.schema(schema).options(**_READER_OPTIONS).csv(folder).select(schema.names)
+
+
 def read_csv_stream(spark: SparkSession, folder: str, header: Collection[str]) -> DataFrame:
     """The CSV files that land in a folder, as a stream of text columns in `header` order."""
     schema = columns(**dict.fromkeys(header, STRING))
@@ -76,19 +82,36 @@ def land_lines(
     lines: DataFrame, header: Collection[str], folder: str, line: str = "csv_line"
 ) -> str:
     """Add stored lines to a folder as CSV files, one per task, each starting with the header."""
-    header_line = ",".join(header) + "\n"
-    # Spark's CSV reader skips a line of tabs; an empty surplus field keeps it a record.
-    looks_blank = F.col(line).rlike(r"\A[\x00-\x20]*\z") & is_record(line)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    text = F.concat(
-        F.when(opens_file, header_line).otherwise(""), line, F.when(looks_blank, ",").otherwise("")
-    )
+    text = _file_text(line, header, opens_file)
     lines.select(text).write.mode("append").option("maxRecordsPerFile", 0).text(folder)
     # Even a feed without lines must land as a source with a header.
-    Files(lines.sparkSession, folder).create_text("header.csv", header_line)
+    Files(lines.sparkSession, folder).create_text("header.csv", ",".join(header) + "\n")
     return folder
 
 
+def land_run_folders(lines: DataFrame, header: Collection[str], folder: str) -> None:
+    """Write a feed's lines to a new folder as CSV files with headers, under `run_key=N`.
+
+    A run gets one file for each input split that holds lines of it, so a large run gets many.
+    """
+    file = ("run_key", "split")
+    opens_file = F.row_number().over(Window.partitionBy(*file).orderBy("line_id")) == 1
+    texts = (
+        lines.withColumn("split", F.spark_partition_id())
+        .repartition(shuffle_partitions(lines), *file)
+        .select(*file, _file_text("csv_line", header, opens_file))
+    )
+    texts.write.option("maxRecordsPerFile", 0).partitionBy(*file).text(folder)
+
+
+def _file_text(line: str, header: Collection[str], opens_file: Column) -> Column:
+    header_line = F.when(opens_file, ",".join(header) + "\n").otherwise("")
+    # Spark's CSV reader skips a line of tabs; an empty surplus field keeps it a record.
+    looks_blank = F.col(line).rlike(r"\A[\x00-\x20]*\z") & is_record(line)
+    return F.concat(header_line, line, F.when(looks_blank, ",").otherwise("")).alias("text")
+
+
 def _numbered(text: DataFrame) -> DataFrame:
     """Number each file's lines from 1, although many tasks read it in splits.
 

@@ -16,7 +16,6 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 
 # Spark reads stored blocks thousands at a time, so each must be small.
@@ -101,7 +100,7 @@ def _member_blocks(member: io.BufferedIOBase, size: int) -> Iterator[dict]:
 
 
 def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write (name, content) rows as files, and return the rows without content.
+    """Write (name, content) rows as files, and return their names.
 
     A retried task replaces each file with its equal.
     """
@@ -115,4 +114,4 @@ def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.R
             with system.open_output_stream(draft) as stream:
                 stream.write(content.as_buffer())
             system.move(draft, f"{base}/{name.as_py()}")
-        yield batch.filter(pc.equal(batch["content"], b""))
+        yield batch.select(["name"])

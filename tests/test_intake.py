@@ -3,8 +3,8 @@
 import pytest
 
 from reeltally.errors import DataQualityError
-from reeltally.maintenance.product import MONTHLY_SILVER
-from reeltally.model import BRONZE_RATINGS, GOLD, LAYERS
+from reeltally.maintenance.product import MONTHLY_GOLD, MONTHLY_SILVER
+from reeltally.model import BRONZE_RATINGS, LAYERS
 from reeltally.plans import intake
 from reeltally.plans.deliveries import DELIVERY_VERDICTS, publish_deliveries
 from reeltally.quality.refusals import REFUSED_SOURCES
@@ -32,7 +32,8 @@ def test_delivered_files_keep_their_line_numbers_across_splits(spark, settings,
 
 def test_strict_loading_names_the_line_and_column_of_each_refusal(spark, awkward_dir, output):
     intake.load_strictly(read_table(spark, awkward_dir, "rating_lines"), output, RUN_TIME)
-    assert rows(output.read(REFUSED_SOURCES)) == bag(("faulty.csv", "line 11: malformed rating"))
+    refused = rows(output.read(REFUSED_SOURCES), "source", "error")
+    assert refused == bag(("faulty.csv", "line 11: malformed rating"))
     assert output.read(BRONZE_RATINGS).count() == 199
 
 
@@ -64,7 +65,7 @@ def test_refused_repeated_and_interrupted_deliveries_change_nothing(spark, wareh
                 raise InterruptedError
 
     def published():
-        return [rows(warehouse.read(layer)) for layer in LAYERS]
+        return [rows(warehouse.read(layer)) for layer in (*LAYERS[:-1], MONTHLY_GOLD)]
 
     deliver("a.csv", 4.0, "Old")
     before = published()
@@ -75,7 +76,7 @@ def test_refused_repeated_and_interrupted_deliveries_change_nothing(spark, wareh
     assert published() == before
 
     deliver("b.csv", 3.0, "New")
-    gold = warehouse.read(GOLD)
+    gold = warehouse.read(MONTHLY_GOLD)
     assert rows(gold, "title", "ratings_count", "avg_rating") == bag(("New", 2, 3.5))
     assert rows(warehouse.read(MONTHLY_SILVER), "title") == bag(("New",), ("New",))
     assert rows(warehouse.read(DELIVERY_VERDICTS), "file_name", "first_failed_gate") == bag(

@@ -6,6 +6,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.functions.calendar import DAY
 from reeltally.maintenance import catalog, jobs, product, votes
 from reeltally.maintenance.compaction import compact
 from reeltally.maintenance.editions import gold_history, read_edition
@@ -13,7 +14,7 @@ from reeltally.maintenance.product import LOADED_BRONZE, MONTHLY_GOLD, MONTHLY_S
 from reeltally.model import GOLD, SILVER
 from reeltally.plans.layers import bronze_ratings, gold_metrics, silver_ratings
 from reeltally.storage.warehouse import Batch, Transaction
-from tests.support import Database, bag, frame, rating, rows, utc
+from tests.support import Database, bag, epoch, frame, rating, rows, utc, written_rows
 
 
 @pytest.fixture
@@ -53,17 +54,29 @@ def change(warehouse, step, *args):
 
 
 def assert_built_from(warehouse, ratings, movies):
-    assert rows(warehouse.read(GOLD)) == rows(gold_metrics(ratings, movies))
+    assert rows(product.current_gold(warehouse.snapshot())) == rows(gold_metrics(ratings, movies))
     assert rows(warehouse.read(SILVER)) == rows(SILVER.conform(silver_ratings(ratings, movies)))
 
 
-def test_increments_add_up_to_a_rebuild_and_count_once(warehouse, ratings, movies):
-    for run in (1, 2, 2, 1):
+@pytest.mark.parametrize("runs", [(1, 2, 2, 1), (2, 1, 1, 2)])
+def test_increments_add_up_to_a_rebuild_and_count_once(warehouse, ratings, movies, runs):
+    for run in runs:
         increment = ratings.where(F.col("run_key") == run)
         warehouse.apply(Batch("ratings", run), product.load_ratings, increment, movies)
     assert_built_from(warehouse, ratings, movies)
 
 
+def test_twenty_late_ratings_rewrite_none_of_their_month(spark, warehouse, movies):
+    month = [rating(movie=at // 30, at=epoch("2024-01-01") + at % 30 * DAY) for at in range(90_000)]
+    late = [rating(movie=at % 3, value=0.5, at=f"2024-01-{29 + at % 3}") for at in range(20)]
+    for number, load in enumerate([month, *([row] for row in late)]):
+        batch = frame(spark, "ratings", load)
+        warehouse.apply(Batch("ratings", number), product.merge_gold, batch, movies)
+    assert sum(written_rows(warehouse)) <= len(month) + 2 * len(late)
+    rebuilt = gold_metrics(frame(spark, "ratings", month + late), movies)
+    assert rows(product.current_gold(warehouse.snapshot())) == rows(rebuilt)
+
+
 def test_a_backfill_replaces_only_its_months_even_with_nothing(loaded, ratings, movies):
     corrected = ratings.where("user_id != 3")
     for replaced in ({"2024-02-01"}, set()):
@@ -102,6 +115,16 @@ def test_an_older_change_never_undoes_a_delete(spark, warehouse, movies):
         assert rows(catalog.current_catalog(warehouse.snapshot())) == bag((2, "Two", "y", None))
 
 
+def test_one_change_to_a_large_catalogue_writes_one_row(spark, warehouse):
+    movies = frame(spark, "movies", [(movie, "Old", "x") for movie in range(5_000)])
+    renamed = frame(spark, "movie_changes", [(1, 7, "New", "x", False, utc("2024-01-01"))])
+    change(warehouse, catalog.store_catalog, movies)
+    change(warehouse, catalog.merge_changes, renamed)
+    assert sum(written_rows(warehouse)) == 5_001
+    titles = rows(catalog.current_catalog(warehouse.snapshot()), "title")
+    assert titles == {("Old",): 4_999, ("New",): 1}
+
+
 @pytest.mark.parametrize("upsert", [votes.upsert_votes, votes.upsert_changed_votes])
 def test_the_same_vote_wins_in_every_order_of_arrival(spark, warehouse, upsert):
     contenders = [(5.0, None, "2024-09-01"), (4.0, 7, "2024-01-01"), (1.0, 7, "2024-01-02")]

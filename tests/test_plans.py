@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.analytics import jobs as analytics
+from reeltally.learning.recommendations import offered_movies
 from reeltally.operators.bipartite import Bipartite
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import hot_values, lookup
 from reeltally.plans.layers import gold_metrics, movie_catalog, silver_ratings
+from reeltally.quality.jobs import dq_metrics_report
 from reeltally.sources.csv import parse_lines
 from reeltally.sources.tables import read_table, read_tables
 from tests.support import final_plan, rows
@@ -61,6 +63,24 @@ def test_silver_spreads_even_identical_ratings_of_a_hot_movie(hot_movie, setting
     assert rows(silver, "movie_id", "title") == rows(expected, "movie_id", "title")
 
 
+def test_the_first_places_of_a_chart_are_spread_over_many_tasks(spark, hot_movie, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    users = spark.range(20_000, numPartitions=16).selectExpr("id user_id", "0 segment", "1L degree")
+    chart = spark.range(1, 100).selectExpr("0 AS segment", "id AS place", "id AS movie_id")
+    tasks = rows(offered_movies(chart, users, count=2).select(F.spark_partition_id()))
+    assert tasks.total() == 60_000 and max(tasks.values()) < 7_000
+
+
+@pytest.mark.parametrize(("partitions", "hot"), [("8", []), ("400", [0])])
+def test_a_key_is_hot_once_it_would_fill_a_partition(spark, settings, partitions, hot):
+    settings({"spark.sql.shuffle.partitions": partitions})
+    assert hot_values(spark.range(4_000).selectExpr("if(id % 200 = 0, 0, id)")) == hot
+
+
+def test_the_metrics_report_scans_each_feed_once(spark, sample_dir):
+    assert final_plan(dq_metrics_report(spark, sample_dir)).count("FileScan") == 2
+
+
 @pytest.mark.parametrize("shuffle_partitions", ["3", "200"])
 def test_a_pass_over_a_graph_leaves_its_edges_in_place(spark, settings, shuffle_partitions):
     settings({"spark.sql.shuffle.partitions": shuffle_partitions})
