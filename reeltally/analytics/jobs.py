@@ -14,9 +14,10 @@ from reeltally.analytics import (
     series,
     sketches,
 )
-from reeltally.model import GOLD
+from reeltally.model import GOLD, GOLD_KEY
+from reeltally.operators.totals import single_totals, with_mean
 from reeltally.plans.jobs import gold_daily_metrics
-from reeltally.plans.layers import movie_catalog, with_title
+from reeltally.plans.layers import dated_ratings, movie_catalog, with_title
 from reeltally.sources.tables import read_table
 from reeltally.storage.folders import ParquetFolders
 
@@ -39,9 +40,15 @@ def sql_top_daily_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.top_daily_movies(spark)
 
 
+def gold_consumer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's activity, movement and stability by month, from the published folder alone."""
+    return published.monthly_report(scan_gold_parquet(spark, data_dir))
+
+
 def most_active_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated movies of every month."""
-    top = popularity.most_rated(_ratings(spark, data_dir))
+    dated = dated_ratings(_ratings(spark, data_dir), "movie_id")
+    top = popularity.most_rated(single_totals(dated, *GOLD_KEY))
     return with_title(top, _catalog(spark, data_dir)).select(
         "month_start", "rank", "movie_id", "title", "ratings_count"
     )
@@ -62,12 +69,12 @@ def popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_avg_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each movie's daily mean moves from one rated day to the next."""
-    return series.mean_changes(_days(spark, data_dir))
+    return series.mean_changes(with_mean(_days(spark, data_dir)))
 
 
 def rating_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which titles have stable ratings, by the spread of their daily means."""
-    spread = series.stability(_days(spark, data_dir))
+    spread = series.stability(with_mean(_days(spark, data_dir)))
     return with_title(spread, _catalog(spark, data_dir)).select(
         "movie_id",
         "title",

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import zero_if_null
 from reeltally.functions.numbers import ratio_half_up
+from reeltally.model import GOLD_KEY
 from reeltally.operators.ranking import top_per_group
+from reeltally.operators.rows import keep_present
 from reeltally.operators.totals import rating_totals
 from reeltally.plans.layers import dated_ratings
 
@@ -18,10 +20,15 @@ def movie_periods(ratings: DataFrame, grain: str) -> DataFrame:
     return rating_totals(dated_ratings(ratings, "movie_id"), start, "movie_id")
 
 
-def most_rated(ratings: DataFrame, grain: str = "month", top: int = 10) -> DataFrame:
-    """Each period's most rated movies, with their `rank`."""
-    order = [F.desc("ratings_count"), "movie_id"]
-    return top_per_group(movie_periods(ratings, grain), [f"{grain}_start"], order, top)
+def most_rated(gold: DataFrame, grain: str = "month", top: int = 10) -> DataFrame:
+    """Each period's most rated movies with their `rank`, from Gold or any finer counts."""
+    start = f"{grain}_start"
+    periods = (
+        keep_present(gold, *GOLD_KEY)
+        .groupBy(F.trunc("rating_date", grain).alias(start), "movie_id")
+        .agg(F.sum("ratings_count").alias("ratings_count"))
+    )
+    return top_per_group(periods, [start], [F.desc("ratings_count"), "movie_id"], top)
 
 
 def fastest_risers(ratings: DataFrame, top: int = 10) -> DataFrame:

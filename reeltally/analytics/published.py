@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.analytics.series import mean_changes, spread_of_days
 from reeltally.errors import DataQualityError
+from reeltally.functions.calendar import calendar_day, month_start
+from reeltally.functions.ratings import to_mean_places
+from reeltally.maintenance.product import current_gold, gold_months
 from reeltally.model import GOLD
+from reeltally.operators.ordered import scan, slice_in_order
+from reeltally.storage.files import Files
+from reeltally.storage.warehouse import Warehouse
 
 TOP_DAILY_MOVIES = f"""
     SELECT rating_date, title, avg_rating, ratings_count
@@ -16,14 +25,63 @@ TOP_DAILY_MOVIES = f"""
 """
 
 
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """A published Gold folder, checked against the declared columns, order and types."""
+def read_gold(
+    spark: SparkSession, path: str, between: tuple[date, date] | None = None
+) -> DataFrame:
+    """The Gold at a path, whole or `between` two days, both included.
+
+    Gold that is merged or streamed into is read as of its last commit, exported or not, and months
+    outside the range are never opened.
+    """
+    maintained = Warehouse(spark, path.rstrip("/").removesuffix(GOLD.folder) or ".").snapshot()
+    # Only a run that overwrites the folder leaves this marker, and then the folder is the newer.
+    if maintained.folders(GOLD) and not Files(spark, path).exists("_SUCCESS"):
+        gold = current_gold(maintained, between and gold_months(maintained, *between))
+    else:
+        gold = read_plain_gold(spark, path)
+    if between:
+        gold = gold.where(F.col("rating_date").between(*map(calendar_day, between)))
+    return gold
+
+
+def read_plain_gold(spark: SparkSession, path: str) -> DataFrame:
+    """A folder as any Parquet reader sees it, checked against Gold's columns, order and types."""
     gold = spark.read.parquet(path)
     if gold.schema != GOLD.schema:
         raise DataQualityError(f"{path} is not Gold: it holds {gold.schema.simpleString()}")
     return gold
 
 
+def monthly_report(gold: DataFrame, max_stddev: float = 0.5) -> DataFrame:
+    """Per movie and month, from Gold alone: its activity, how its mean moved and its stability."""
+    months = (
+        mean_changes(gold, "title", "ratings_count")
+        .groupBy("movie_id", month_start("rating_date").alias("month_start"))
+        .agg(
+            F.max_by("title", "rating_date").alias("title"),
+            *spread_of_days(),
+            to_mean_places(F.sum("avg_change")).alias("net_change"),
+            F.max(F.abs("avg_change")).alias("largest_change"),
+        )
+        .withColumn("fewer", -F.col("ratings_count"))
+    )
+    # A month can hold the whole catalogue, which is too much for the one task of a window.
+    order = ["fewer", "movie_id"]
+    sliced = slice_in_order(months, ["month_start", *order])
+    return scan(sliced, ["month_start"], order, running={"activity_rank": F.lit(1)}).select(
+        "month_start",
+        "movie_id",
+        "title",
+        "rated_days",
+        "ratings_count",
+        F.col("activity_rank").cast("int"),
+        "net_change",
+        "largest_change",
+        "daily_stddev",
+        (F.col("daily_stddev") <= max_stddev).alias("is_stable"),
+    )
+
+
 def latest_rows(gold: DataFrame, rows: int = 20) -> DataFrame:
     """The most recent rows. Each task keeps only its own best, so nothing is sorted whole."""
     return gold.orderBy(F.desc_nulls_last("rating_date"), F.asc_nulls_last("movie_id")).limit(rows)

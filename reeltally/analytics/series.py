@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import zero_if_null
 from reeltally.functions.numbers import ratio_half_up
-from reeltally.functions.ratings import MEAN_PLACES, published_mean
+from reeltally.functions.ratings import to_mean_places
+from reeltally.model import GOLD_KEY
 from reeltally.operators.ranking import top_per_group
+from reeltally.operators.rows import keep_present
 from reeltally.operators.totals import STATISTICS, combine_totals, rating_totals, with_mean
 from reeltally.plans.layers import dated_ratings
 
@@ -36,30 +38,37 @@ def by_period(days: DataFrame, grains: Sequence[str]) -> DataFrame:
     return days.select("*", F.inline(F.array(*map(period, grains))))
 
 
-def mean_changes(days: DataFrame) -> DataFrame:
-    """How the published mean moved since the movie's previous rated day."""
-    scale = float(10**MEAN_PLACES)
+def mean_changes(gold: DataFrame, *kept: str) -> DataFrame:
+    """How each dated Gold row's mean moved since its movie's previous rated day."""
     previous_date = F.lag("rating_date").over(_in_time_order())
     change = F.col("avg_rating") - F.lag("avg_rating").over(_in_time_order())
-    return with_mean(days).select(
+    return keep_present(gold, *GOLD_KEY).select(
         "movie_id",
         "rating_date",
         "avg_rating",
         previous_date.alias("previous_date"),
         F.datediff("rating_date", previous_date).alias("gap_days"),
-        (F.rint(change * scale) / scale).alias("avg_change"),
+        to_mean_places(change).alias("avg_change"),
+        *kept,
     )
 
 
-def stability(days: DataFrame, min_days: int = 2, max_stddev: float = 0.5) -> DataFrame:
-    """The spread of each movie's published daily means, every day weighing the same."""
+def spread_of_days() -> list[Column]:
+    """Aggregates of Gold rows: their days, their ratings and the deviation of their means."""
+    return [
+        F.count("*").alias("rated_days"),
+        F.sum("ratings_count").alias("ratings_count"),
+        F.round(F.stddev_samp("avg_rating"), 6).alias("daily_stddev"),
+    ]
+
+
+def stability(gold: DataFrame, min_days: int = 2, max_stddev: float = 0.5) -> DataFrame:
+    """The spread of each movie's means over its dated Gold rows, every day weighing the same."""
+    extremes = F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating")
     return (
-        combine_totals(
-            days,
-            "movie_id",
-            rated_days=F.count("*"),
-            daily_stddev=F.round(F.stddev_samp(published_mean()), 6),
-        )
+        keep_present(gold, *GOLD_KEY)
+        .groupBy("movie_id")
+        .agg(*spread_of_days(), *extremes)
         .where(F.col("rated_days") >= min_days)
         .withColumn("is_stable", F.col("daily_stddev") <= max_stddev)
     )

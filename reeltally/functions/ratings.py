@@ -25,6 +25,12 @@ def published_mean(
     return ratio_half_up(total, count, MEAN_PLACES)
 
 
+def to_mean_places(value: Column) -> Column:
+    """A sum or difference of published means, without the noise of binary arithmetic."""
+    scale = float(10**MEAN_PLACES)
+    return F.floor(value * scale + 0.5) / scale
+
+
 def rating_month() -> Column:
     """The first day of the UTC month in which a row was rated; null for an undated row."""
     return month_start(epoch_day("rating_ts"))

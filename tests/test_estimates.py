@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reeltally.analytics import jobs as analytics
+from reeltally.analytics.sketches import heavy_movies
 from reeltally.learning import jobs as learning
 from tests.support import Database
 
@@ -53,6 +54,16 @@ def test_heavy_movies_are_found(spark, data_dir):
     )
 
 
+def test_heavy_movies_stand_out_among_more_movies_than_the_sketch_has_counters(spark):
+    # Of 200,000 ratings, three movies get 1%, 0.5% and 0.3%, and every other movie gets one.
+    heavy = "WHEN id % 1000 < 10 THEN -1 WHEN id % 1000 < 15 THEN -2 WHEN id % 1000 < 18 THEN -3"
+    ratings = spark.range(200_000, numPartitions=4).selectExpr(
+        f"CASE {heavy} ELSE id END AS movie_id", "4D AS rating", "id AS rating_ts"
+    )
+    found = {row.movie_id: row.count_estimate for row in heavy_movies(ratings).collect()}
+    assert found == pytest.approx({-1: 2_000, -2: 1_000}, abs=200)
+
+
 def test_same_audience_pairs_are_true_and_nearly_complete(spark, data_dir):
     database = Database(data_dir, result=analytics.approx_audience_overlap(spark, data_dir))
     true = database.rows(

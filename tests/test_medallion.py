@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from reeltally.analytics.published import read_gold
+from reeltally.analytics.published import read_gold, read_plain_gold
 from reeltally.cli import main
 from reeltally.context import RunContext
 from reeltally.errors import DataQualityError
-from reeltally.maintenance.product import load_ratings
+from reeltally.maintenance.product import export_gold, load_ratings
 from reeltally.model import BRONZE_MOVIES, BRONZE_RATINGS, GOLD, LAYERS, RATINGS_HEADER, SILVER
+from reeltally.plans.history import RUN_HISTORY, record_runs
 from reeltally.plans.jobs import medallion_run
 from reeltally.plans.medallion import (
     csv_source,
@@ -24,7 +25,7 @@ from reeltally.quality.reconciliation import layer_inventory
 from reeltally.sources.archives import read_archives
 from reeltally.sources.csv import read_csv
 from reeltally.storage.folders import ParquetFolders
-from reeltally.storage.warehouse import Batch
+from reeltally.storage.warehouse import Batch, Warehouse
 from tests.feeds import drop
 from tests.support import bag, frame, rating, rows, utc
 
@@ -133,20 +134,52 @@ def test_strict_typing_fails_on_a_malformed_number(source):
         source("faulty", strict=True).ratings.collect()
 
 
-def test_a_failing_run_never_replaces_published_layers(source, warehouse):
+def test_a_failing_run_never_replaces_published_layers(spark, source, warehouse):
     publish_medallion(source("clean"), warehouse)
     published = rows(layer_inventory(warehouse.snapshot()))
     with pytest.raises(DataQualityError):
         publish_medallion(source("faulty"), warehouse)
     assert rows(layer_inventory(warehouse.snapshot())) == published
     assert rows(warehouse.read(GOLD)) == CLEAN_GOLD
+    assert rows(read_plain_gold(spark, f"{warehouse.root}/{GOLD.folder}")) == CLEAN_GOLD
+    verdicts = rows(warehouse.read(RUN_HISTORY), "first_failed_gate")
+    assert verdicts == bag((None,), ("dq_completeness_rating_pct",))
+
+
+def test_the_history_holds_each_run_once_with_both_its_sources(spark, source, files, output):
+    reports = [run_medallion(source(name), output) for name in ("clean", "empty")]
+    history = Warehouse(spark, output.root)
+    record_runs(history, reports[0].record())
+    names = ("ratings_path", "movies_path", "run_id", "silver_rows", "first_failed_gate")
+    assert rows(history.read(RUN_HISTORY), *names) == bag(
+        (files["clean"], files["movies"], "local-run", 2, None),
+        (files["empty"], files["movies"], "local-run", 0, "source_ratings_rows"),
+    )
+
+
+def test_rows_lost_between_source_and_bronze_show_in_the_counts(spark, source, output):
+    write_layers(source("faulty"), output, RunContext.create(), through=BRONZE_RATINGS)
+    output.overwrite(BRONZE_RATINGS, spark.createDataFrame([], BRONZE_RATINGS.schema))
+    metrics = run_medallion(source("faulty"), output, resume=True).metrics
+    assert rows(metrics, "source_ratings_rows", "bronze_ratings_rows") == bag((11, 0))
+
+
+def test_resuming_rebuilds_for_other_sources_and_after_a_finished_run(source, files, output):
+    write_layers(source("clean"), output, RunContext.create(), through=SILVER)
+    write_layers(source("faulty"), output, RunContext.create(), resume=True)
+    assert rows(output.read(GOLD)) == FAULTY_GOLD
+    Path(files["faulty"]).write_text(CLEAN)
+    write_layers(source("faulty"), output, RunContext.create(), resume=True)
+    assert rows(output.read(GOLD)) == CLEAN_GOLD
 
 
 def test_later_loads_build_on_a_published_run(spark, source, warehouse):
     publish_medallion(source("clean"), warehouse)
     late = frame(spark, "ratings", [rating(movie=10, value=5.0)])
     warehouse.apply(Batch("ratings"), load_ratings, late, warehouse.read(BRONZE_MOVIES))
-    assert rows(warehouse.read(GOLD), "ratings_count", "avg_rating") == bag((3, 4.0))
+    maintained = read_gold(spark, f"{warehouse.root}/{GOLD.folder}")
+    assert rows(maintained, "ratings_count", "avg_rating") == bag((3, 4.0))
+    assert rows(read_plain_gold(spark, export_gold(warehouse))) == rows(maintained)
     assert warehouse.read(SILVER).count() == 3
 
 
@@ -198,7 +231,7 @@ def test_the_command_prints_source_trigger_and_metrics(files, output, capsys, mo
     sources = ["--ratings", files["clean"], "--movies", files["movies"]]
     assert main(["run", *sources, "--output", output.root, "--scheduled-at", "2025-01-01T02Z"]) == 0
     summary = json.loads(capsys.readouterr().out)
-    assert summary["source"] == files["clean"]
+    assert (summary["source"], summary["movies_source"]) == (files["clean"], files["movies"])
     assert summary["trigger"]["trigger_source"] == "airflow"
     assert summary["trigger"]["scheduled_at"] == "2025-01-01T02:00:00+00:00"
     assert summary["metrics"]["gold_rows"] == 1
