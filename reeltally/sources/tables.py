@@ -33,6 +33,7 @@ SCHEMAS = {
         is_delete=BOOLEAN,
         changed_at=TIMESTAMP,
     ),
+    "change_arrivals": columns(change_id=LONG, arrived_at=TIMESTAMP),
     "ingest_runs": columns(
         run_key=LONG,
         started_at=TIMESTAMP,

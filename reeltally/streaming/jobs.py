@@ -3,46 +3,91 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.model import BRONZE_MOVIES, GOLD, RATINGS_HEADER, SILVER
+from reeltally.analytics.published import read_plain_gold
+from reeltally.functions.calendar import moment
+from reeltally.maintenance import product
+from reeltally.maintenance.catalog import with_arrivals
+from reeltally.model import GOLD, RATINGS_HEADER, SILVER
+from reeltally.operators.joins import stack
 from reeltally.plans.jobs import type_movies
-from reeltally.plans.layers import bronze_movies, movie_catalog
-from reeltally.quality.gates import STREAM_GATES, enforce, gate_report
+from reeltally.plans.layers import movie_catalog
+from reeltally.quality.gates import RUN_GATES, STREAM_GATES, enforce, gate_report, warn_of_failure
 from reeltally.quality.measures import COMPLETENESS, VALIDITY
 from reeltally.sources.csv import land_lines
 from reeltally.sources.replay import in_waves, split_at, wave_borders
-from reeltally.sources.tables import RUN_TIME, read_table, read_tables
+from reeltally.sources.tables import MEASURE_TIME, RUN_TIME, read_table, read_tables
 from reeltally.storage.folders import ParquetFolders
-from reeltally.storage.scratch import scratch_folder
-from reeltally.storage.warehouse import Warehouse
-from reeltally.streaming import closing, layers, monitors, queue, raters
+from reeltally.storage.scratch import materialize, scratch_folder
+from reeltally.storage.warehouse import Batch, Warehouse
+from reeltally.streaming import closing, layers, medallion, monitors, queue, raters
 from reeltally.streaming.runner import StreamSink, replay
 
+# Maintained Gold is rebuilt up to the first ingestion time, and streamed from the second.
+MERGED_FROM = datetime(2024, 1, 1, tzinfo=timezone.utc)
+STREAMED_FROM = datetime(2024, 7, 1, tzinfo=timezone.utc)
+
 _ARRIVAL = {"ratings": "ingested_at", "queue_messages": "enqueued_at"}
 
 
 def stream_ingest_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, appended to as ratings CSV files land."""
-    output = ParquetFolders.temporary(spark)
-    sink = StreamSink(Warehouse(spark, output.root), "silver")
-    catalog = output.overwrite(BRONZE_MOVIES, bronze_movies(type_movies(spark, data_dir), RUN_TIME))
+    sink = StreamSink(Warehouse.temporary(spark), "silver")
+    catalog = materialize(movie_catalog(type_movies(spark, data_dir)))
     landing = scratch_folder(spark, "landing")
     for lines in in_waves(read_table(spark, data_dir, "rating_lines"), F.col("line_id")):
         land_lines(lines, RATINGS_HEADER, landing)
-        layers.ingest_silver(landing, catalog, output.path(SILVER), sink).awaitTermination()
-    return output.read(SILVER).drop("ingested_at")
+        layers.ingest_silver(landing, catalog, sink).awaitTermination()
+    return sink.warehouse.read(SILVER).drop("ingested_at")
 
 
 def stream_publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, updated batch by batch and gated on batches having come in and gone out."""
-    catalog = movie_catalog(read_table(spark, data_dir, "movies"))
+    catalog = materialize(movie_catalog(read_table(spark, data_dir, "movies")))
     sink = _replayed(spark, data_dir, "ratings", layers.publish_gold, catalog)
     enforce(gate_report(sink.counters(), STREAM_GATES))
-    return sink.warehouse.read(GOLD)
+    return product.current_gold(sink.warehouse.snapshot())
+
+
+def maintained_gold_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader of Gold's plain folder sees after a rebuild, a merge and a stream."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    catalog, warehouse = materialize(movie_catalog(movies)), Warehouse.temporary(spark)
+    ingested = F.col("ingested_at")
+    is_rebuilt, is_streamed = ingested < moment(MERGED_FROM), ingested >= moment(STREAMED_FROM)
+
+    def reading(stage: str) -> DataFrame:
+        gold = read_plain_gold(spark, f"{warehouse.root}/{GOLD.folder}")
+        return materialize(gold.select(F.lit(stage).alias("stage"), "*"))
+
+    def publish(stage: str, step: Callable[..., None], taken: Column) -> DataFrame:
+        warehouse.apply(Batch(stage), step, ratings.where(taken), catalog)
+        product.export_gold(warehouse)
+        return reading(stage)
+
+    rebuilt = publish("rebuilt", product.rebuild_gold, is_rebuilt)
+    merged = publish("merged", product.merge_gold, ~is_rebuilt & ~is_streamed)
+    sink = StreamSink(warehouse, "streamed", after_commit=product.export_gold)
+    waves = in_waves(ratings.where(is_streamed), F.unix_micros(ingested))
+    replay(lambda stream: layers.publish_gold(stream, catalog, sink), waves)
+    return stack(rebuilt, merged, reading("streamed"))
+
+
+def queue_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued ratings through all layers to outbound notices. Returns Gold; logs a failed gate."""
+    movies = read_table(spark, data_dir, "movies")
+    sink = _replayed(
+        spark, data_dir, "queue_messages", medallion.run_between_queues, movies, run_time=RUN_TIME
+    )
+    published = sink.warehouse.snapshot()
+    metrics = medallion.queue_metrics(published, movies, MEASURE_TIME)
+    warn_of_failure(gate_report(metrics, RUN_GATES + STREAM_GATES))
+    return product.current_gold(published)
 
 
 def stream_dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +98,19 @@ def stream_dedup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_catalog_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ratings with the catalogue as known at their ingestion, both feeds on one clock."""
-    ratings, movies, changes = read_tables(spark, data_dir, "ratings", "movies", "movie_changes")
+    """Valid ratings with the catalogue as known at their ingestion, both feeds on one clock.
+
+    Changes are replayed by their first logged arrival, or without one, as they took effect.
+    """
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    changes = with_arrivals(*read_tables(spark, data_dir, "movie_changes", "change_arrivals"))
     sink = StreamSink(Warehouse.temporary(spark), "enrich_live")
     borders = wave_borders(ratings, F.unix_micros("ingested_at"))
+    arrival = F.coalesce("arrived_at", "changed_at")
     replay(
-        lambda *streams: layers.enrich_live(*streams, movie_catalog(movies), sink),
+        lambda *streams: layers.enrich_live(*streams, movies, sink),
         split_at(ratings, F.unix_micros("ingested_at"), borders),
-        split_at(changes, F.unix_micros("changed_at"), borders),
+        split_at(materialize(changes), F.unix_micros(arrival), borders),
     )
     return sink.warehouse.read(layers.LIVE_RATINGS)
 
@@ -116,10 +166,15 @@ def stream_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, feed: str, start: Callable[..., StreamingQuery], *args
+    spark: SparkSession,
+    data_dir: str,
+    feed: str,
+    start: Callable[..., StreamingQuery],
+    *args,
+    **options,
 ) -> StreamSink:
-    """Run `start(stream, *args, sink)` over a whole feed, into a warehouse of its own."""
+    """Run `start(stream, *args, sink, **options)` over a whole feed, into a new warehouse."""
     sink = StreamSink(Warehouse.temporary(spark), start.__name__)
     waves = in_waves(read_table(spark, data_dir, feed), F.unix_micros(_ARRIVAL[feed]))
-    replay(lambda stream: start(stream, *args, sink), waves)
+    replay(lambda stream: start(stream, *args, sink, **options), waves)
     return sink

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.maintenance.catalog import enrich_as_of
+from reeltally.maintenance.catalog import (
+    MOVIE_STATES,
+    enrich_as_known,
+    merge_changes,
+    store_catalog,
+    usable_from,
+)
 from reeltally.maintenance.product import merge_gold
 from reeltally.model import (
     DOUBLE,
@@ -25,31 +31,42 @@ from reeltally.operators.joins import stack
 from reeltally.plans.layers import silver_ratings, typed_ratings, valid_ratings
 from reeltally.sources.csv import read_csv_stream
 from reeltally.sources.tables import SCHEMAS
-from reeltally.storage.warehouse import Transaction
+from reeltally.storage.scratch import materialize
+from reeltally.storage.warehouse import Batch, Transaction
 from reeltally.streaming.runner import StreamSink
 
 _EVENT = {"user_id": LONG, "movie_id": LONG, "rating": DOUBLE, "rating_ts": LONG}
 
 DISTINCT_RATINGS = Table("silver/distinct_ratings", columns(**_EVENT))
-CHANGE_LOG = Table("bronze/movie_changes", SCHEMAS["movie_changes"])
+PENDING_CHANGES = Table("state/pending_changes", SCHEMAS["movie_changes"]).extended(
+    arrived_at=TIMESTAMP
+)
 LIVE_RATINGS = Table(
     "silver/ratings_live",
     columns(**_EVENT, ingested_at=TIMESTAMP, title=STRING, genres=STRING, change_id=LONG),
 )
 
 
-def ingest_silver(
-    landing: str, catalog: DataFrame, output: str, sink: StreamSink
-) -> StreamingQuery:
-    """Append the valid ratings of each new CSV file in `landing` to the folder `output`."""
+def ingest_silver(landing: str, catalog: DataFrame, sink: StreamSink) -> StreamingQuery:
+    """Append the valid ratings of each new CSV file in `landing` to the warehouse's Silver.
+
+    Each batch is joined as a table of its own, so its hot movies can be found and salted.
+    """
     raw = read_csv_stream(catalog.sparkSession, landing, RATINGS_HEADER)
     # In a stream this is the batch's recorded time, so a repeated batch repeats it.
     bronze = typed_ratings(raw).withColumn("ingested_at", F.current_timestamp())
-    return sink.start_files(SILVER.conform(silver_ratings(bronze, catalog)), output)
+
+    def step(transaction: Transaction, batch: DataFrame) -> None:
+        transaction.append(SILVER, silver_ratings(batch, catalog))
+
+    return sink.start(bronze, step)
 
 
 def publish_gold(ratings: DataFrame, catalog: DataFrame, sink: StreamSink) -> StreamingQuery:
-    """Keep Gold equal to a batch build over all ratings so far."""
+    """Keep Gold equal to a batch build over all ratings so far, at the cost of each batch alone.
+
+    Every batch reads `catalog`, so pass a stored one.
+    """
     return sink.start(ratings, merge_gold, catalog)
 
 
@@ -71,20 +88,28 @@ def drop_resent(ratings: DataFrame, output: str, sink: StreamSink) -> StreamingQ
 
 
 def enrich_live(
-    ratings: DataFrame, changes: DataFrame, catalog: DataFrame, sink: StreamSink
+    ratings: DataFrame, changes: DataFrame, movies: DataFrame, sink: StreamSink
 ) -> StreamingQuery:
-    """Give each valid rating at once the title and genres in force when it was ingested.
+    """Give each valid rating at once the title and genres that were known when it was ingested.
 
-    That goes by the changes received so far, on top of `catalog`. A rating never waits for
-    a change, and one that comes later doesn't restate it; `change_id` tells what was used.
+    That goes by `movies` and the changes that had arrived and taken effect by then; `changes` may
+    tell when in an `arrived_at` column. A rating never waits for a change, and one that comes later
+    doesn't restate it. Ratings should come in order of ingestion: once they have passed a change,
+    it becomes part of its movie's stored state.
     """
     is_change = F.col("change_id").isNotNull()
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(CHANGE_LOG, batch.where(is_change))
         arrived = batch.where(~is_change).select(*_EVENT, "ingested_at")
-        known = transaction.read(CHANGE_LOG)
-        enriched = enrich_as_of(arrived, catalog, known, F.col("ingested_at"))
+        recent = stack(transaction.read(PENDING_CHANGES), batch.where(is_change))
+        states = materialize(transaction.read_keys(MOVIE_STATES, arrived))
+        enriched = enrich_as_known(arrived, states, recent, F.col("ingested_at"))
         transaction.append(LIVE_RATINGS, enriched)
 
+        (clock,) = arrived.agg(F.max(F.unix_micros("ingested_at"))).first()
+        passed = (F.unix_micros(usable_from()) <= F.lit(clock)).eqNullSafe(True)
+        merge_changes(transaction, recent.where(passed))
+        transaction.overwrite(PENDING_CHANGES, recent.where(~passed))
+
+    sink.warehouse.apply(Batch(f"{sink.name}/movies"), store_catalog, movies)
     return sink.start(stack(valid_ratings(ratings), changes), step)

@@ -29,6 +29,13 @@ def _month_of_window() -> Column:
     return month_start(utc_day("window_start"))
 
 
+def _fullest(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start", "movie_id").agg(
+        F.max("ratings_count").alias("ratings_count"),
+        F.max_by("avg_rating", "ratings_count").alias("avg_rating"),
+    )
+
+
 _QUALITY_COUNTS = (*RATING_COUNTS, "unmatched_rows")
 DAILY_QUALITY = Table(
     "audit/daily_quality",
@@ -43,7 +50,7 @@ BUSY_WINDOWS = Table(
     "gold/busy_windows",
     columns(window_start=TIMESTAMP, movie_id=LONG, ratings_count=LONG, avg_rating=DOUBLE),
     _month_of_window,
-)
+).keyed("window_start", "movie_id", combine=_fullest)
 
 
 def monitor_quality(ratings: DataFrame, movies: DataFrame, sink: StreamSink) -> StreamingQuery:
@@ -84,14 +91,8 @@ def watch_activity(
     windows = _sliding_totals(timed, slide_hours * HOUR, slides_per_window)
     busy = with_mean(windows.where(F.col("ratings_count") >= min_ratings))
 
-    def fullest(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("window_start", "movie_id").agg(
-            F.max("ratings_count").alias("ratings_count"),
-            F.max_by("avg_rating", "ratings_count").alias("avg_rating"),
-        )
-
     def step(transaction: Transaction, updates: DataFrame) -> None:
-        transaction.merge(BUSY_WINDOWS, updates, fullest)
+        transaction.add(BUSY_WINDOWS, updates)
 
     return sink.start_updates(BUSY_WINDOWS.conform(busy), step)
 

@@ -40,38 +40,52 @@ def consume_ratings(messages: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append each accepted message's ratings to Bronze and each refused one to the dead letters."""
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        first_seen = transaction.append_unseen(_ledger(sink), batch)
-        fresh = batch.distinct().join(first_seen, "message_id", "left_semi")
-        opened = materialize(open_messages(fresh))
-        transaction.append(QUEUE_RATINGS, message_ratings(opened))
-        transaction.append(DEAD_LETTERS, opened.where(F.col("refusal").isNotNull()))
+        first_seen = note_deliveries(transaction, batch, sink)
+        transaction.append(QUEUE_RATINGS, accept_messages(transaction, batch, first_seen))
 
     return sink.start(messages, step)
 
 
 def count_traffic(messages: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Count per day of sending: deliveries, distinct messages, and those by channel."""
-    day = utc_day("enqueued_at").alias("queue_date")
-    inbound, outbound = (F.count_if(F.col("channel") == name) for name in (INBOUND, OUTBOUND))
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        first_seen = transaction.append_unseen(_ledger(sink), batch)
-        pushed = first_seen.groupBy(day).agg(
-            F.count("*").alias("push_count"),
-            inbound.alias("in_messages"),
-            outbound.alias("out_messages"),
-            (F.count("*") - inbound - outbound).alias("mismatched_messages"),
-        )
-        popped = batch.groupBy(day).agg(F.count("*").alias("pop_count"))
-        transaction.merge(
-            QUEUE_COUNTERS,
-            stack(pushed, popped).fillna(0),
-            lambda counts: counts.groupBy("queue_date").agg(*sums(_COUNTERS)),
-        )
+        add_traffic(transaction, batch, note_deliveries(transaction, batch, sink))
 
     return sink.start(messages.drop("payload"), step)
 
 
+def note_deliveries(transaction: Transaction, batch: DataFrame, sink: StreamSink) -> DataFrame:
+    """Record and return, without payloads, the messages that a consumer sees for the first time."""
+    return transaction.append_unseen(_ledger(sink), batch)
+
+
+def accept_messages(transaction: Transaction, batch: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """The ratings in a batch's new messages. Refused messages go to the dead letters."""
+    fresh = batch.distinct().join(first_seen, "message_id", "left_semi")
+    opened = materialize(open_messages(fresh))
+    transaction.append(DEAD_LETTERS, opened.where(F.col("refusal").isNotNull()))
+    return message_ratings(opened)
+
+
+def add_traffic(transaction: Transaction, deliveries: DataFrame, sent: DataFrame) -> None:
+    """Count every delivery as a pop, and every newly `sent` message as a push."""
+    day = utc_day("enqueued_at").alias("queue_date")
+    inbound, outbound = (F.count_if(F.col("channel") == name) for name in (INBOUND, OUTBOUND))
+    pushed = sent.groupBy(day).agg(
+        F.count("*").alias("push_count"),
+        inbound.alias("in_messages"),
+        outbound.alias("out_messages"),
+        (F.count("*") - inbound - outbound).alias("mismatched_messages"),
+    )
+    popped = deliveries.groupBy(day).agg(F.count("*").alias("pop_count"))
+    transaction.merge(
+        QUEUE_COUNTERS,
+        stack(pushed, popped).fillna(0),
+        lambda counts: counts.groupBy("queue_date").agg(*sums(_COUNTERS)),
+    )
+
+
 def _ledger(sink: StreamSink) -> Table:
     """The messages that one consumer has seen. A redelivery keeps its time, and so its month."""
 

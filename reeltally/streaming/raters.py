@@ -2,98 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.functions.calendar import DAY, WEEK, month_start, utc_day
 from reeltally.functions.columns import sums, zero_if_null
 from reeltally.functions.ratings import published_mean
 from reeltally.maintenance.votes import upsert_changed_votes
 from reeltally.model import DOUBLE, LONG, TIMESTAMP, Table, columns
 from reeltally.operators.sessions import merge_spans
 from reeltally.plans.layers import dated_ratings
-from reeltally.storage.warehouse import NULL_PARTITION, Transaction, partitions_of
+from reeltally.storage.warehouse import Transaction
 from reeltally.streaming.runner import StreamSink
 
+SESSION_GAP_SECONDS = 1800
 
-def _month_of_session() -> Column:
-    """The month in which a session starts. The few that outlast a day are kept apart."""
-    length = F.unix_seconds("session_end") - F.unix_seconds("session_start")
-    return F.when(length <= DAY, month_start(utc_day("session_start")))
 
+def sessions_table(gap_seconds: int) -> Table:
+    """Each user's sittings, in which no two ratings in a row are further apart than the gap."""
+    if gap_seconds < 1:
+        raise ValueError("The gap between sessions must be at least a second.")
 
-SESSIONS = Table(
-    "gold/rating_sessions",
-    columns(
+    def regroup(sessions: DataFrame) -> DataFrame:
+        spans = sessions.withColumns(
+            {"first": F.unix_seconds("session_start"), "last": F.unix_seconds("session_end")}
+        )
+        joined = merge_spans(spans, "user_id", gap_seconds, ["ratings_count", "rating_sum"])
+        return joined.withColumns(
+            {
+                "session_start": F.timestamp_seconds("first"),
+                "session_end": F.timestamp_seconds("last"),
+                "avg_rating": F.col("rating_sum") / F.col("ratings_count"),
+            }
+        )
+
+    schema = columns(
         user_id=LONG,
         session_start=TIMESTAMP,
         session_end=TIMESTAMP,
         ratings_count=LONG,
         avg_rating=DOUBLE,
         rating_sum=DOUBLE,
-    ),
-    _month_of_session,
-)
+    )
+    return Table(f"gold/rating_sessions_{gap_seconds}s", schema).keyed("user_id", combine=regroup)
+
+
+def _rescore(parts: DataFrame) -> DataFrame:
+    scores = parts.groupBy("movie_id").agg(*sums(["voters", "vote_sum"]))
+    return scores.withColumn("avg_vote", published_mean(F.col("vote_sum").cast("double"), "voters"))
+
+
+SESSIONS = sessions_table(SESSION_GAP_SECONDS)
 
 # Votes are added and taken back as decimals, so that a replaced vote leaves no residue.
 _VOTE = T.DecimalType(17, 15)
 SCORES = Table(
     "gold/current_scores",
     columns(movie_id=LONG, voters=LONG, avg_vote=DOUBLE, vote_sum=T.DecimalType(28, 15)),
-)
+).keyed("movie_id", combine=_rescore)
 
 
-def track_sessions(ratings: DataFrame, sink: StreamSink, gap_seconds: int = 1800) -> StreamingQuery:
-    """Keep each user's sittings. A late rating can extend a stored one or join two.
+def track_sessions(
+    ratings: DataFrame, sink: StreamSink, gap_seconds: int = SESSION_GAP_SECONDS
+) -> StreamingQuery:
+    """Keep the `sessions_table` of a gap. A late rating can extend a session or join two.
 
-    A batch reads and rewrites only the long sessions and the months within its reach.
+    A batch adds its own sessions as a delta, and only its users' sessions are ever regrouped.
     """
-    if not 0 < gap_seconds <= WEEK:
-        raise ValueError("The gap between sessions must be from a second to a week.")
-    # The earliest and latest start of a short session that a rating could join.
-    reach = F.array(F.col("rating_ts") - gap_seconds - DAY, F.col("rating_ts") + gap_seconds)
-    first, last = F.unix_seconds("session_start"), F.unix_seconds("session_end")
-    totals = ["ratings_count", "rating_sum"]
+    table = sessions_table(gap_seconds)
+    singles = dated_ratings(ratings, "user_id").select(
+        "user_id",
+        F.timestamp_seconds("rating_ts").alias("session_start"),
+        F.timestamp_seconds("rating_ts").alias("session_end"),
+        F.lit(1).alias("ratings_count"),
+        F.col("rating").alias("rating_sum"),
+    )
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        starts = batch.select(F.explode(reach).alias("start"))
-        at = F.timestamp_seconds("start")
-        reached = starts.withColumns({"session_start": at, "session_end": at})
-        months = [NULL_PARTITION, *partitions_of(SESSIONS, reached)]
-
-        stored = transaction.read(SESSIONS, months).select("user_id", first, last, *totals)
-        arrived = batch.select("user_id", "rating_ts", "rating_ts", F.lit(1), "rating")
-        spans = stored.union(arrived).toDF("user_id", "first", "last", *totals)
-        sessions = merge_spans(spans, "user_id", gap_seconds, totals).withColumns(
-            {
-                "session_start": F.timestamp_seconds("first"),
-                "session_end": F.timestamp_seconds("last"),
-                "avg_rating": F.col("rating_sum") / F.col("ratings_count"),
-            }
-        )
-        transaction.replace(SESSIONS, sessions, months)
+        transaction.add(table, table.combine(batch))
 
-    timed = dated_ratings(ratings, "user_id").select("user_id", "rating", "rating_ts")
-    return sink.start(timed, step)
+    return sink.start(singles, step)
 
 
 def track_scores(ratings: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Keep each movie's mean of current votes, adjusted by only the votes that a batch changes."""
     replaced = F.col("replaced_rating")
 
-    def rescore(parts: DataFrame) -> DataFrame:
-        scores = parts.groupBy("movie_id").agg(*sums(["voters", "vote_sum"]))
-        mean = published_mean(F.col("vote_sum").cast("double"), "voters")
-        return scores.withColumn("avg_vote", mean)
-
     def step(transaction: Transaction, batch: DataFrame) -> None:
         adjustments = upsert_changed_votes(transaction, batch).select(
             "movie_id",
             replaced.isNull().cast("long").alias("voters"),
             (F.col("rating").cast(_VOTE) - zero_if_null(replaced).cast(_VOTE)).alias("vote_sum"),
         )
-        transaction.merge(SCORES, adjustments, rescore)
+        transaction.add(SCORES, _rescore(adjustments))
 
     return sink.start(ratings, step)

@@ -241,6 +241,10 @@ def awkward_feeds():
         ],
         "queue_messages": _messages(),
         "movie_changes": _changes(generator),
+        "change_arrivals": [
+            (change_id % 110, utc("2024-01-01 14:00:00.25") + timedelta(days=change_id * 45 % 400))
+            for change_id in range(130)
+        ],
         "ingest_runs": [
             (
                 run,
