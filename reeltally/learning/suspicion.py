@@ -16,7 +16,7 @@ from reeltally.functions.columns import zero_if_null
 from reeltally.model import MAX_RATING, MIN_RATING
 from reeltally.operators.joins import salted_lookup, side_by_side
 from reeltally.plans.layers import dated_ratings
-from reeltally.storage.scratch import checkpoint, materialize
+from reeltally.storage.scratch import materialize
 
 # Accounts with fewer ratings than this say too little about usual habits.
 _REGULAR = 10
@@ -39,7 +39,7 @@ def score_raters(ratings: DataFrame, threshold: float = 6.0) -> DataFrame:
         .select("user_id", "movie_id", "rating", "rating_ts", "rating_date")
         .distinct()
     )
-    users = checkpoint(side_by_side(*_habits(events), _raid_exposure(events), on=["user_id"]))
+    users = materialize(side_by_side(*_habits(events), _raid_exposure(events), on=["user_id"]))
     count, peak, share = F.col("ratings_count"), F.col("peak_hour_count"), F.col("favourite_share")
     usual = (
         users.where(count >= _REGULAR)

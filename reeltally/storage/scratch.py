@@ -36,10 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts as long as the application or the current scope."""
-    folder = TemporaryFolder(spark, shared_folder(spark), label)
-    if scope := _scope.get():
-        scope.callback(folder.discard)
-    return folder.root
+    return _folder(spark, label, _scope.get()).root
 
 
 @contextmanager
@@ -52,14 +49,33 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, into Parquet, where its size is known and readers prune columns."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "table")
-    writer = frame.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.parquet(path, mode="append", partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_folder(frame.sparkSession, "table"), partition_by)
+
+
+class Steps:
+    """The states of an iteration, of which only the latest is kept, in the scope that began it."""
+
+    def __init__(self) -> None:
+        self._scope = _scope.get()
+        self._latest: TemporaryFolder | None = None
 
+    def store(self, state: DataFrame) -> DataFrame:
+        """`materialize` a state, and then discard the one that was stored before it."""
+        earlier, self._latest = self._latest, _folder(state.sparkSession, "step", self._scope)
+        stored = _store(state, self._latest.root)
+        if earlier:
+            earlier.discard()
+        return stored
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and cut its lineage, keeping the rows in the shared folder."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+
+def _folder(spark: SparkSession, label: str, scope: ExitStack | None) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if scope:
+        scope.callback(folder.discard)
+    return folder
+
+
+def _store(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    writer = frame.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(path, mode="append", partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

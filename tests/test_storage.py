@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -5,14 +6,21 @@ from pyspark.sql import functions as F
 
 from reeltally.errors import CommitConflictError
 from reeltally.model import LONG, Table, columns
+from reeltally.storage.exports import export_table
 from reeltally.storage.files import Files
 from reeltally.storage.journal import Journal
-from reeltally.storage.scratch import scratch_folder, scratch_scope, shared_folder
+from reeltally.storage.scratch import Steps, scratch_folder, scratch_scope, shared_folder
 from reeltally.storage.warehouse import Batch, Transaction
-from tests.support import bag, frame, rows
+from tests.support import bag, frame, rows, shuffled_rows, written_rows
+
+
+def add_up(table):
+    return table.groupBy("key").agg(F.sum("value").alias("value"))
+
 
 PLAIN = Table("plain", columns(key=LONG, value=LONG))
 SPLIT = Table("split", PLAIN.schema, lambda: F.col("key"))
+SUMS = Table("sums", PLAIN.schema).keyed("key", combine=add_up)
 
 
 def pairs(spark, *values):
@@ -47,10 +55,70 @@ def test_a_batch_is_applied_once(spark, warehouse):
     assert rows(warehouse.read(PLAIN)) == bag((0, 0), (1, 0))
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_keeps_older_versions(spark, warehouse):
-    def add_up(table):
-        return table.groupBy("key").agg(F.sum("value").alias("value"))
+def test_an_older_batch_that_was_never_applied_still_is(warehouse):
+    numbers = (758, 757, 755, 757, 756, 758, 755, 756)
+    applied = [warehouse.apply(Batch("feed", number), lambda _: None) for number in numbers]
+    assert applied == [True, True, True, False, True, False, False, False]
+    assert warehouse.snapshot().batches_applied("feed") == 4
+
+
+def test_small_deltas_neither_rewrite_nor_shuffle_their_base(spark, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    base = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    warehouse.apply(Batch("base"), Transaction.add, SUMS, base)
+    delta = pairs(spark, (None, 1), (7, 1), (-1, 1)).coalesce(1)
+    for number in range(5):
+        warehouse.apply(Batch("deltas", number), Transaction.add, SUMS, delta, 3)
+
+    stored, expected = warehouse.snapshot(), bag((None, 5), (7, 12), (-1, 5))
+    assert sum(written_rows(warehouse)) < 50_030 and len(stored.all_folders()) <= 3
+    assert rows(stored.read(SUMS).where("NOT key <=> value")) == expected
+    assert rows(stored.read_keys(SUMS, delta)) == expected
+    assert 0 < shuffled_rows(stored.read(SUMS)) < 20
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert 0 < shuffled_rows(stored.read_keys(SUMS, delta)) < 20
+    with pytest.raises(ValueError, match="has deltas"):
+        stored.read(Table(SUMS.folder, SUMS.schema))
+
+
+def test_deltas_join_their_base_once_they_are_a_real_share_of_it(spark, warehouse):
+    for number in range(3):
+        warehouse.apply(Batch("feed", number), Transaction.add, SUMS, pairs(spark, (None, 2)), 2)
+    assert len(warehouse.snapshot().all_folders()) == 1
+    assert rows(warehouse.read(SUMS)) == bag((None, 6))
+
+
+def test_an_export_swaps_only_changed_partitions_and_mends_a_stopped_one(
+    spark, warehouse, monkeypatch
+):
+    folder = Path(warehouse.root, PLAIN.folder)
+
+    def exported():
+        path = export_table(warehouse, SPLIT, PLAIN)
+        assert not any(entry.is_dir() for entry in folder.iterdir())
+        return rows(spark.read.parquet(path))
+
+    def move_once(files, *names):
+        monkeypatch.undo()
+        files.move(*names)
+        raise InterruptedError
+
+    assert exported() == bag()
+    warehouse.apply(Batch("first"), Transaction.append, SPLIT, pairs(spark, (1, 1), (2, 1), (3, 1)))
+    assert exported() == bag((1, 1), (2, 1), (3, 1))
+    (untouched,) = folder.glob("1@*")
+    written = untouched.stat().st_mtime_ns
 
+    changes = pairs(spark, (2, 5), (None, 5))
+    warehouse.apply(Batch("second"), Transaction.replace, SPLIT, changes, ["2", "3"])
+    monkeypatch.setattr(Files, "move", move_once)
+    with pytest.raises(InterruptedError):
+        exported()
+    assert exported() == bag((1, 1), (2, 5), (None, 5))
+    assert untouched.stat().st_mtime_ns == written
+
+
+def test_a_merge_rewrites_only_touched_partitions_and_keeps_older_versions(spark, warehouse):
     for values in ([(1, 1), (2, 1), (None, 1)], [(2, 5), (None, 5), (3, 5)]):
         with warehouse.transaction() as transaction:
             transaction.merge(SPLIT, pairs(spark, *values), add_up)
@@ -92,6 +160,15 @@ def test_a_scope_discards_only_the_scratch_folders_made_inside_it(spark):
     assert present == [True, False, True]
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    steps = Steps()
+    first = steps.store(spark.range(1, numPartitions=1))
+    second = steps.store(first.select((first.id + 1).alias("id")))
+    folders = (state.inputFiles()[0].rpartition("/")[0] for state in (first, second))
+    assert [Files(spark, folder).exists(".") for folder in folders] == [False, True]
+    assert rows(second) == bag((1,))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
