@@ -13,7 +13,10 @@ from importlib.resources import files
 
 def sql_definition(job: Callable) -> str | None:
     """One self-contained statement over the feeds, or None if SQL can't state the job."""
-    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = files(package) / "sql" / f"{job.__name__}.sql"
     return with_shared_views(file.read_text()) if file.is_file() else None
 
 
