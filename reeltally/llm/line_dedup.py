@@ -35,7 +35,7 @@ def line_keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int
     """
     dropped = _later_occurrences(materialize(_occurrences(docs, min_length)), min_documents)
     documents = dropped.groupBy(*_DOCUMENT, "n_lines").agg(
-        F.sort_array(F.collect_list("position")).alias("dropped")
+        F.sort_array(F.collect_set("position")).alias("dropped")
     )
     return documents.select(
         *_DOCUMENT,

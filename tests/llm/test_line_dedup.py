@@ -54,10 +54,10 @@ def test_repeated_rows_are_one_document_and_empty_texts_one_line(odd_docs):
     assert rows(cleaned(odd_docs)) == bag(*expected)
 
 
-def test_a_null_id_is_the_smallest(spark):
+def test_a_null_id_is_the_smallest_and_a_repeated_row_loses_each_line_once(spark):
     docs = documents(spark, [document(doc_id, FOOTER) for doc_id in (None, None, -2, -1, -1)])
-    assert rows(cleaned(docs), "doc_id", "text") == bag(
-        (None, ""), (None, ""), (-2, ""), (-1, FOOTER), (-1, FOOTER)
+    assert rows(cleaned(docs), "doc_id", "text", "n_dropped") == bag(
+        (None, "", 1), (None, "", 1), (-2, "", 1), (-1, FOOTER, 0), (-1, FOOTER, 0)
     )
 
 
