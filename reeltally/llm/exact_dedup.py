@@ -87,9 +87,11 @@ def build_index(docs: DataFrame, settings: IndexSettings, store_texts: bool) ->
         F.get(constant_array([values[bucket] for bucket in directory], "int"), slot)
         for values in (first_pages, pages)
     )
+    # Where a row was read tells identical rows apart, so that they too are dealt over the pages.
+    page = first_page + hash_bucket(F.col("pages"), "lot", F.spark_partition_id())
     owned = (
         entries.withColumns({"lot": F.xxhash64(F.col("row").cast("string")), "pages": page_count})
-        .withColumn("page", (first_page + hash_bucket(F.col("pages"), "lot")).cast("int"))
+        .withColumn("page", page.cast("int"))
         .withColumn("doc_id", F.col("row.doc_id"))
         .repartitionById(sum(pages.values()), "page")
     )

@@ -55,6 +55,16 @@ def test_pages_hold_key_ranges_and_share_a_large_group_of_copies(spark):
     assert pages == sorted(pages) and len(set(pages)) > 4
 
 
+def test_one_row_repeated_all_over_the_input_is_dealt_to_several_owners(spark):
+    docs = spark.range(2_000, numPartitions=16).selectExpr("7L AS doc_id", "'again' AS text")
+    settings = IndexSettings(bucket_bytes=12_000)
+    assert max(rows(build_index(docs, settings, store_texts=False), "page").values()) <= 500
+    assert rows(find_exact_duplicates(docs, settings)) == {
+        (7, 7, 2_000, True): 1,
+        (7, 7, 2_000, False): 1_999,
+    }
+
+
 def test_exactly_one_of_repeated_and_unnamed_rows_stays(odd_docs):
     dropped = bag(*(ODD_DOCUMENTS[at] for at in (0, 5, 9)))
     assert rows(drop_exact_duplicates(odd_docs)) == bag(*ODD_DOCUMENTS) - dropped
