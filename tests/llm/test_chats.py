@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from reeltally.llm.chat_layouts import Messages, Turn, canonical_turns
+from reeltally.llm.chat_rows import gather_turns
 from reeltally.llm.chat_template import TURN_END, TURN_START, format_chats, masked_texts, read_turns
 from tests.llm.corpora import LONG_TEXT
 from tests.support import frame
@@ -29,6 +30,28 @@ def messages(turns, role="role", content="content"):
     return [{role: speaker, content: text} for speaker, text in turns]
 
 
+def gathered(spark, records, **options):
+    table = frame(spark, "conv_id long, turn long, role string, text string", records)
+    crowded = table.withColumns(dict.fromkeys(("chat", "part", "place", "count"), F.lit(7)))
+    return gather_turns(crowded, **options).collect()
+
+
+def test_turns_go_by_number_and_then_by_role_and_text(spark):
+    turns = [(0, "user", "z"), (0, "user", "z"), (1, None, "a"), (1, "user", None), (None, "a", "")]
+    records = [(conv_id, *turn) for conv_id in (1, None) for turn in reversed(turns)]
+    expected = [(role or "", text or "") for _, role, text in turns]
+    chats = {chat.conv_id: (chat.part, chat.turns) for chat in gathered(spark, records)}
+    assert chats == {1: (None, expected), None: (None, expected)}
+
+
+def test_only_a_long_conversation_comes_in_parts_and_loses_no_turn(spark):
+    long = [(None, at // 3 * 10**9, "user", f"{at:03d}") for at in range(205)]
+    chats = gathered(spark, [*long[::-1], *[(1, 0, "user", "Hi")] * 10], turns_per_part=10)
+    assert [(chat.part, len(chat.turns)) for chat in chats if chat.conv_id] == [(None, 10)]
+    parts = {chat.part: chat.turns for chat in chats if chat.conv_id is None}
+    assert parts == {at: [turn[2:] for turn in long[10 * at : 10 * at + 10]] for at in range(21)}
+
+
 def test_every_layout_gives_the_same_turns(spark):
     in_parts = [("user", [{"text": "Hi"}]), ("model", [{"text": "Hel"}, {"text": "lo"}])]
     records = {
@@ -120,4 +143,4 @@ def test_other_columns_pass_through_unless_an_output_replaces_them(spark):
 
 
 def test_no_records_give_no_chats(spark):
-    assert converted(spark, []) == formatted(spark, []) == []
+    assert gathered(spark, []) == converted(spark, []) == formatted(spark, []) == []
