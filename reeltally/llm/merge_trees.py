@@ -8,6 +8,8 @@ live token before it. A piece of `n` bytes therefore takes `O(n log n)` steps.
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -63,8 +65,8 @@ class Merger:
     def _merge_alone(self, piece: bytes, width: int) -> list[int]:
         """One long piece. `ends[p]` is where the token at `p` ends, or 0 if none starts there."""
         size, rank_of = len(piece), self._ranks.get
-        ends, before = list(range(1, size + 2)), list(range(-1, size + 1))
-        tree = [_NONE << 32] * (2 * width)
+        ends, before = array("i", range(1, size + 2)), array("i", range(-1, size + 1))
+        tree = array("q", [_NONE << 32]) * (2 * width)
 
         def update(start: int) -> None:
             paired = 0 < ends[start] < size
