@@ -14,7 +14,7 @@ from reeltally.llm.exact_dedup import drop_exact_duplicates
 from reeltally.llm.language import drop_unidentified
 from reeltally.llm.simhash import drop_near_duplicates
 from reeltally.llm.tables import read_corpus
-from reeltally.storage.scratch import materialize
+from reeltally.storage.scratch import Steps, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result in the shared folder."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to `documents`, storing each one's result in the shared folder.
+
+    Once that is stored, the stage's working files and the result before it are discarded.
+    """
+    docs, results = read_corpus(spark, sf_dir), Steps()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
