@@ -109,7 +109,8 @@ class Mix:
         block_start = F.col("block") * self.block_tokens
         start = F.greatest("offset", block_start)
         end = F.least(F.col("offset") + F.col("size"), block_start + zero_if_null("length"))
-        return spans.join(self.slots, ["block", "stream"], how).withColumns(
+        # The schedule grows with the corpus, but compresses so well that Spark would broadcast it.
+        return spans.join(self.slots.hint("merge"), ["block", "stream"], how).withColumns(
             {"start": start - F.col("offset"), "tokens": F.greatest(end - start, F.lit(0))}
         )
 
@@ -163,7 +164,6 @@ def plan_mix(
     slots = spark.range(schedule.sections(), numPartitions=tasks).mapInArrow(
         schedule.slots, ", ".join(f"{name} long" for name in SLOT_COLUMNS)
     )
-    # Stored, the schedule shows its true size, and is not mistaken for a table to broadcast.
     return Mix(docs, sources, _lay_out(sized, sources, seed), materialize(slots), block_tokens)
 
 
