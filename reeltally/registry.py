@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ Job = Callable[[SparkSession, str], DataFrame]
 PACKAGES = ("plans", "quality", "maintenance", "analytics", "learning", "streaming")
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Job]:
     """Every job by its name, package by package."""
-    modules = [import_module(f"reeltally.{package}.jobs") for package in PACKAGES]
+    modules = [import_module(f"reeltally.{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules
