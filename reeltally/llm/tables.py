@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.errors import required_source
-from reeltally.model import INT, LONG, STRING, columns
+from reeltally.model import LONG, STRING, columns
 
 SCHEMAS = {
     "documents": columns(doc_id=LONG, text=STRING, lang=STRING, source=STRING, n_chars=LONG),
-    "labels": columns(doc_id=LONG, quality=INT, toxic=INT),
+    "labels": columns(doc_id=LONG, quality=LONG, toxic=LONG),
     "conversations": columns(conv_id=LONG, turn=LONG, role=STRING, text=STRING),
 }
 
