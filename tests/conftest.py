@@ -7,6 +7,15 @@ from reeltally.storage.folders import ParquetFolders
 from reeltally.storage.warehouse import Warehouse
 from tests.feeds import awkward_feeds, write_feeds
 
+# Tests run thousands of tiny plans, so building and compiling them takes most of the time.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_PLANNING)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
