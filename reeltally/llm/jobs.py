@@ -1,7 +1,7 @@
 """The text operators bound to a stored corpus, with the settings used in production.
 
-Each job reads whole tables from a data folder and reports on every document. Texts and token lists
-are reported as digests, so that two runs can be compared without moving them.
+Each job reads whole tables from a data folder. Reports on documents give texts and token lists as
+digests, so that two runs can be compared without moving them.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm import recipe
+from reeltally.llm.chat_rows import gather_turns
+from reeltally.llm.chat_template import format_chats
 from reeltally.llm.exact_dedup import find_exact_duplicates
 from reeltally.llm.expressions import or_empty, sha256
 from reeltally.llm.language import identify_languages
@@ -112,6 +114,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored conversation, or each part of a long one, as a text with its loss mask."""
+    return format_chats(gather_turns(read_corpus(spark, data_dir, "conversations"))).drop("turns")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
     return recipe.training_mix(read_corpus(spark, data_dir)).usage()

@@ -5,10 +5,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from reeltally.llm import jobs
 from reeltally.llm.chat_layouts import Messages, Turn, canonical_turns
 from reeltally.llm.chat_rows import gather_turns
 from reeltally.llm.chat_template import TURN_END, TURN_START, format_chats, masked_texts, read_turns
-from tests.llm.corpora import LONG_TEXT
+from tests.llm.corpora import LONG_TEXT, stored
 from tests.support import frame
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
@@ -144,3 +145,11 @@ def test_other_columns_pass_through_unless_an_output_replaces_them(spark):
 
 def test_no_records_give_no_chats(spark):
     assert gathered(spark, []) == converted(spark, []) == formatted(spark, []) == []
+
+
+def test_the_job_masks_the_assistant_texts_of_every_conversation(spark, sample_dir):
+    expected = {}
+    for row in sorted(stored(sample_dir, "conversations"), key=lambda row: row["turn"]):
+        expected.setdefault(row["conv_id"], []).extend([row["text"]] * (row["role"] == "assistant"))
+    masked = jobs.training_chats(spark, sample_dir).select("conv_id", masked_texts())
+    assert dict(masked.collect()) == expected
