@@ -5,7 +5,7 @@ Each task cuts its own rows down before the shuffle, so a hot key costs a few ro
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,30 +21,21 @@ def first_per_key(
     Any named `aggregates` are taken over all of the key's rows.
     """
     nulls_last = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
-    return _one_per_key(frame, keys, F.min_by, nulls_last, **aggregates)
-
-
-def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest `order`, null being lowest."""
-    return _one_per_key(frame, keys, F.max_by, order)
-
-
-def _one_per_key(
-    frame: DataFrame,
-    keys: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-    order: Sequence[ColumnOrName],
-    **aggregates: Column,
-) -> DataFrame:
     values = [name for name in frame.columns if name not in keys]
     picked = frame.groupBy(*keys).agg(
-        pick(F.struct(*values), F.struct(*order)).alias("_row"),
+        F.min_by(F.struct(*values), F.struct(*nulls_last)).alias("_row"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     row = (name if name in keys else f"_row.{name}" for name in frame.columns)
     return picked.select(*row, *aggregates)
 
 
+def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row with the greatest `order`, null being lowest."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

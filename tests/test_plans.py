@@ -10,6 +10,7 @@ from reeltally.analytics import jobs as analytics
 from reeltally.learning.recommendations import offered_movies
 from reeltally.operators.bipartite import Bipartite
 from reeltally.operators.joins import hot_values, lookup
+from reeltally.operators.ranking import last_per_key
 from reeltally.plans.layers import gold_metrics, movie_catalog, silver_ratings
 from reeltally.quality.jobs import dq_metrics_report
 from reeltally.sources.csv import parse_lines
@@ -102,6 +103,11 @@ def test_a_top_list_is_cut_down_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_each_task_keeps_one_row_of_a_key_before_the_latest_is_chosen(hot_movie):
+    plan = final_plan(last_per_key(hot_movie[0], ["movie_id"], ["rating_ts"]))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [
