@@ -23,7 +23,7 @@ def export_table(warehouse: Warehouse, stored: Table, shown: Table) -> str:
 
     Only partitions that changed are written. They are complete before any file is swapped, but
     plain Parquet has no commit: a reader who lists the folder during the renames can miss one.
-    Replaced files are kept under `_exports`.
+    Nothing is deleted: whatever no longer belongs in the folder is kept under `_exports`.
     """
     snapshot, files = warehouse.snapshot(), Files(warehouse.spark, warehouse.root)
     states = {name: _state(name, folders) for name, folders in snapshot.folders(stored).items()}
