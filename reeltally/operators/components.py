@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators import union_find
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import salted_lookup
 from reeltally.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(union_find)
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFra
     A group's id is its lowest node. In each pass every node merges into whichever of itself and
     its neighbours has the lowest hash. That shrinks any graph by a constant factor, so even a
     long chain takes only logarithmically many passes. They end when the contracted graph has at
-    most `task_links` links, few enough for one task to finish.
+    most `task_links` links, few enough for one task to finish. Hubs and giant groups are salted.
     """
     edges = materialize(links.toDF("a", "b"))
     merges = []
@@ -27,15 +27,14 @@ def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFra
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 
-    roots = edges.coalesce(1).mapInArrow(union_find.roots_of_links, merges[-1].schema)
+    roots = materialize(edges.coalesce(1).mapInArrow(union_find.roots_of_links, merges[-1].schema))
     for merge in reversed(merges):
-        followed = lookup(merge, roots.toDF("root", "later_root"), "root")
-        roots = followed.select("node", F.coalesce("later_root", "root").alias("root"))
-    roots = materialize(roots)
+        followed = salted_lookup(merge, roots.toDF("root", "later_root"), "root")
+        roots = materialize(followed.select("node", F.coalesce("later_root", "root").alias("root")))
     groups = roots.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup(roots, groups, "root").drop("root")
+    return salted_lookup(roots, groups, "root").drop("root")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -52,11 +51,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    roots = ("root_a", "root_b")
+    roots, merged = ("root_a", "root_b"), edges
     for end, root in zip(("a", "b"), roots):
-        edges = lookup(edges, merge.toDF(end, root), end)
+        merged = salted_lookup(merged, merge.toDF(end, root), end, census=edges)
     return (
-        edges.select(F.least(*roots).alias("a"), F.greatest(*roots).alias("b"))
+        merged.select(F.least(*roots).alias("a"), F.greatest(*roots).alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
