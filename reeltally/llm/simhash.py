@@ -55,7 +55,7 @@ def find_near_duplicates(
     prints = _fingerprints(docs.select("doc_id", "text"), shingle_words)
     members = _components(prints, max_distance, bucket_limit)
     leaders = _leaders(members).select("component", F.col("identity.doc_id").alias("component_id"))
-    labels = lookup(members, leaders, "component").select("fingerprint", "component_id")
+    labels = salted_lookup(members, leaders, "component").select("fingerprint", "component_id")
     labelled = salted_lookup(prints, labels, "fingerprint")
     return labelled.select("identity.doc_id", "fingerprint", "component_id")
 
