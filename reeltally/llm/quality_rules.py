@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.llm.binomial import binomial_cdf
 from reeltally.llm.text_measures import MEASURES, measure_texts
 from reeltally.operators.joins import salted_lookup
 from reeltally.operators.ranking import top_per_group
@@ -137,20 +138,6 @@ def choose_levels(holdout: DataFrame, risk: Risk) -> DataFrame:
     return top_per_group(passed, ["stratum"], best_first, 1).drop("rank")
 
 
-def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
-    """The exact probability of at most so many successes, summed term by term from logarithms."""
-
-    def state(term: Column, total: Column) -> Column:
-        return F.struct(term.alias("term"), total.alias("total"))
-
-    def add_term(sums: Column, count: Column) -> Column:
-        ratio = (trials - count) / (count + 1) * (chance / (1 - chance))
-        return state(sums.term + F.log(ratio), sums.total + F.exp(sums.term))
-
-    first = state(trials * F.log1p(F.lit(-chance)), F.lit(0.0))
-    return F.aggregate(F.sequence(F.lit(0), successes), first, add_term)["total"]
-
-
 def _level_needed(excess: Column) -> Column:
     level = F.ceil(F.log2(excess) * _LEVELS_PER_DOUBLING)
     return F.least(F.greatest(level, F.lit(_STRICTEST)), F.lit(_LOOSEST + 1)).cast("int")

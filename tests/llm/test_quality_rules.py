@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm import jobs
-from reeltally.llm.quality_rules import Risk, binomial_cdf, choose_levels, judge_quality
+from reeltally.llm.binomial import binomial_cdf
+from reeltally.llm.quality_rules import Risk, choose_levels, judge_quality
 from reeltally.llm.text_measures import measure_texts
 from tests.llm.corpora import ODD_DOCUMENTS, document, documents, numbered, prose, stored, words_of
 from tests.support import bag, frame, rows
@@ -50,13 +51,20 @@ def test_measures_match_a_plain_count(spark):
 
 
 def test_binomial_tails_are_exact_even_where_their_first_terms_underflow(spark):
-    cases = [(0, 0), (0, 59), (3, 200), (40, 40), (950, 20_000)]
+    cases = [(0, 0), (0, 59), (3, 200), (40, 40), (700, 20_000), (950, 20_000), (2_000, 20_000)]
     tails = frame(spark, "k long, n long", cases).select(binomial_cdf(F.col("k"), F.col("n"), 0.05))
     for (k, n), (tail,) in zip(cases, tails.collect()):
         ways = 19 ** (n - k) * sum(math.comb(n, at) * 19 ** (k - at) for at in range(k + 1))
         assert tail == pytest.approx(float(Fraction(ways, 20**n)), rel=1e-8)
 
 
+def test_binomial_tails_take_billions_of_trials(spark):
+    # Of an odd number of fair trials, exactly half of all outcomes have fewer hits than misses.
+    case = frame(spark, "k long, n long", [(3 * 10**9, 6 * 10**9 + 1)])
+    (tail,) = case.select(binomial_cdf(F.col("k"), F.col("n"), 0.5)).first()
+    assert tail == pytest.approx(0.5, rel=1e-4)
+
+
 def test_a_guarantee_needs_more_labels_when_strata_share_the_risk(spark):
     def holdout(good):
         return [(True, 0)] * good + [(False, 9)]
