@@ -46,6 +46,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     Every match of `SPLIT_PATTERN` is merged on its own, and there are no special tokens. A null or
     empty text has no tokens, and invalid UTF-8 reads as U+FFFD. With `round_trip`, the same pass
     decodes the ids again, into a binary column `decoded`.
+
+    Letters and digits are those of the Unicode version that `regex` knows, so a tokenizer with
+    older tables splits the newest scripts differently.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
