@@ -6,6 +6,9 @@ to the tiles as short arrays, and a tile counts in memory and returns only what
 In a square grid of `n` tiles, a member of `d` sets ships at most `2 d min(d, sqrt(n))` entries.
 That spares the pairs of busy members, but not those of one with fewer sets than the grid is wide.
 
+Under a limit on similarity, a prefix filter (Chaudhuri, Ganti and Kaushik, 2006) comes first. It
+finds the sets that can have a partner without their busiest members, who make most of the pairs.
+
 Hot keys on either side stay exact:
 - A set with more work than one tile may hold is split over several by member, and Spark adds up
   its partial counts.
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.columns import hash_bucket
 from reeltally.operators import overlap_tiles
 from reeltally.operators.joins import salted_lookup
+from reeltally.operators.ordered import scan, slice_in_order
 from reeltally.storage.scratch import materialize
 
 # Tasks receive this helper with their code, so executors need no copy of the library.
@@ -34,6 +38,7 @@ cloudpickle.register_pickle_by_value(overlap_tiles)
 ADDITIONS_PER_TILE = 1 << 23
 SETS_PER_ARRAY = 1 << 15
 _BUSY_BITS = 7
+_ROUNDING_SLACK = 1e-12
 
 
 def set_overlaps(
@@ -54,33 +59,55 @@ def set_overlaps(
     hold only each anchor's most similar partners, lowest id first on a tie. With `spanning`, it is
     sure only to connect the same sets as all pairs would.
     """
+    entries = linking_entries(memberships, min_shared)
+    if min_similarity > 0:
+        entries = filter_by_prefix(entries, min_shared, min_similarity, additions_per_tile)
+    return _multiply(entries, min_shared, min_similarity, additions_per_tile, top, spanning)
 
-    def count(rows: pa.Table) -> pa.Table:
-        return overlap_tiles.count_tile(rows, min_shared, min_similarity, top, spanning)
 
-    tiles = deal_tiles(memberships, min_shared, min_similarity, additions_per_tile).groupBy("tile")
-    counts = tiles.applyInArrow(
-        count, "anchor long, partner long, counted long, busy long, sizes long"
-    )
-    shared = F.sum("counted") + F.max("busy")
-    return (
-        counts.groupBy("anchor", "partner")
-        .agg(shared.alias("shared"), (shared / (F.max("sizes") - shared)).alias("similarity"))
-        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+def linking_entries(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """The memberships that can link two sets, with the set's size and bits and member's degree."""
+    degrees = _degrees(memberships)
+    busiest = degrees.orderBy(F.desc("degree"), "member").take(min(min_shared - 1, _BUSY_BITS))
+    bits = [F.when(F.col("member") == row.member, 1 << at) for at, row in enumerate(busiest)]
+    bit = F.coalesce(*bits, F.lit(0))
+    sets = memberships.groupBy("id").agg(
+        F.count("*").alias("size"), F.bit_or(bit).cast("byte").alias("busy")
     )
+    linking = salted_lookup(memberships.where(bit == 0), degrees, "member", "inner")
+    return materialize(salted_lookup(linking, sets, "id", census=memberships))
 
 
-def deal_tiles(
-    memberships: DataFrame, min_shared: int, min_similarity: float, additions_per_tile: int
+def filter_by_prefix(
+    entries: DataFrame, min_shared: int, min_similarity: float, additions_per_tile: int
 ) -> DataFrame:
+    """The entries of the sets that may have a partner within the limits, and of all that do.
+
+    A set's prefix leaves out its busiest members, half as many as any partner must share. All sets
+    rank members alike, so the prefixes of two partners still hold half of what the two share, and
+    a similarity of `s` leaves at least `s / (2 + s)`. Candidate pairs are never listed.
+    """
+    order = ["rarity", "member"]
+    sliced = slice_in_order(entries.withColumn("rarity", -F.col("degree")), ["id", *order])
+    ranked = scan(sliced, ["id"], order, running={"rank": F.lit(1)})
+    needed = F.greatest(F.lit(min_shared), F.col("size") * min_similarity)
+    # The members that travel as bits rank before all entries.
+    prefixes = _recounted(ranked.where(F.bit_count("busy") + F.col("rank") > needed / 2))
+
+    left = min_similarity / (2 + min_similarity) - _ROUNDING_SLACK
+    close = _multiply(prefixes, math.ceil(min_shared / 2), left, additions_per_tile, top=1)
+    candidates = materialize(close.select(F.col("anchor").alias("id")).distinct())
+    return _recounted(salted_lookup(entries, candidates, "id", "left_semi"))
+
+
+def deal_tiles(entries: DataFrame, min_similarity: float, additions_per_tile: int) -> DataFrame:
     """All that is shipped: per `tile` and member, the arrays of its anchors and its partners."""
-    entries = _entries(memberships, min_shared)
     work = materialize(
         entries.groupBy("id").agg(F.sum("degree").alias("work"), F.max("degree").alias("longest"))
     )
     total, longest = work.agg(F.sum(F.col("work").cast("double")), F.max("longest")).first()
 
-    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    cores = entries.sparkSession.sparkContext.defaultParallelism
     tiles = max(cores, math.ceil((total or 0) / additions_per_tile))
     tile_columns = max(math.isqrt(tiles), math.ceil((longest or 0) / SETS_PER_ARRAY))
     tile_rows = math.ceil(tiles / tile_columns)
@@ -110,18 +137,39 @@ def deal_tiles(
     )
 
 
-def _entries(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """The memberships that can link two sets, with the set's size and bits and member's degree."""
-    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    degrees = materialize(degrees.where(F.col("degree") > 1))
-    busiest = degrees.orderBy(F.desc("degree"), "member").take(min(min_shared - 1, _BUSY_BITS))
-    bits = [F.when(F.col("member") == row.member, 1 << at) for at, row in enumerate(busiest)]
-    bit = F.coalesce(*bits, F.lit(0))
-    sets = memberships.groupBy("id").agg(
-        F.count("*").alias("size"), F.bit_or(bit).cast("byte").alias("busy")
+def _multiply(
+    entries: DataFrame,
+    min_shared: int,
+    min_similarity: float,
+    additions_per_tile: int,
+    top: int | None = None,
+    spanning: bool = False,
+) -> DataFrame:
+    def count(rows: pa.Table) -> pa.Table:
+        return overlap_tiles.count_tile(rows, min_shared, min_similarity, top, spanning)
+
+    tiles = deal_tiles(entries, min_similarity, additions_per_tile).groupBy("tile")
+    counts = tiles.applyInArrow(
+        count, "anchor long, partner long, counted long, busy long, sizes long"
     )
-    linking = salted_lookup(memberships.where(bit == 0), degrees, "member", "inner")
-    return materialize(salted_lookup(linking, sets, "id", census=memberships))
+    shared = F.sum("counted") + F.max("busy")
+    return (
+        counts.groupBy("anchor", "partner")
+        .agg(shared.alias("shared"), (shared / (F.max("sizes") - shared)).alias("similarity"))
+        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+    )
+
+
+def _degrees(memberships: DataFrame) -> DataFrame:
+    """The members of more than one set, each with its number of sets."""
+    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+    return materialize(degrees.where(F.col("degree") > 1))
+
+
+def _recounted(entries: DataFrame) -> DataFrame:
+    """Those of some entries that can still link two sets, with their degrees among themselves."""
+    kept = materialize(entries.select("id", "member", "size", "busy"))
+    return materialize(salted_lookup(kept, _degrees(kept), "member", "inner"))
 
 
 def _as_arrays(entries: DataFrame, tile: str, role: str, fields: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from reeltally.operators.copies import DistinctSets
 from reeltally.operators.joins import prefilter, salted_lookup
 from reeltally.operators.minhash import near_duplicate_sets
 from reeltally.operators.ordered import SLICE, scan, slice_in_order
-from reeltally.operators.overlap import deal_tiles, set_overlaps
+from reeltally.operators.overlap import deal_tiles, filter_by_prefix, linking_entries, set_overlaps
 from reeltally.operators.ranking import first_per_key, last_per_key, top_per_group
 from reeltally.operators.sessions import merge_spans
 from tests.support import bag, final_plan, frame, rows
@@ -86,7 +86,7 @@ def test_a_prefilter_keeps_every_match_and_few_others(spark, settings):
 def test_many_tiles_ship_far_fewer_entries_than_there_are_pairs(spark):
     memberships = spark.range(20_000).selectExpr("id % 2500 AS id", "id div 1000 AS member")
     pairs = 20 * 1_000 * 999
-    tiles = deal_tiles(memberships, 1, 0.0, additions_per_tile=pairs // 99)
+    tiles = deal_tiles(linking_entries(memberships, 1), 0.0, additions_per_tile=pairs // 99)
     entries = F.sum(F.size("anchor_id") + F.size("partner_id"))
     count, shipped = tiles.agg(F.count_distinct("tile"), entries).first()
     assert count == 100 and shipped <= 2 * 10 * 20_000 < pairs / 40
@@ -136,6 +136,15 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert rows(connected_components(links), "node", "group_id", "group_size") == bag(*expected)
 
 
+def test_a_giant_component_is_labelled_by_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    star = spark.range(1, 8_000).selectExpr("0L AS a", "id AS b")
+    tail = spark.range(7_999, 8_009).selectExpr("id AS a", "id + 1 AS b")
+    groups = connected_components(star.union(tail), task_links=2)
+    assert rows(groups, "node", "group_id") == bag(*((node, 0) for node in range(8_010)))
+    assert max(rows(groups.select(F.spark_partition_id(), "group_size")).values()) < 4_500
+
+
 @pytest.fixture(scope="module")
 def sets():
     """Random sets and near copies, one set with all members, and five members in all sets."""
@@ -187,6 +196,16 @@ def test_set_overlaps_keep_the_best_partners(spark, sets, additions_per_tile):
     assert rows(best(found, 3), "anchor", "partner") == bag(*expected)
 
 
+def test_the_prefix_filter_sheds_sets_that_only_busy_members_link(spark):
+    # Sets share two members at most, except for sets 1 and 2, which just meet both limits.
+    sets = {at: {at % 9, 9 + at % 11, *range(100 * at, 100 * at + 8)} for at in range(10, 400)}
+    sets |= {1: {*range(6), *range(100, 107)}, 2: {*range(6), *range(200, 207)}}
+    table = memberships(spark, sets)
+    kept = filter_by_prefix(linking_entries(table, 6), 6, 0.3, additions_per_tile=1 << 24)
+    assert set(rows(kept, "id")) == {(1,), (2,)}
+    assert rows(set_overlaps(table, 6, min_similarity=0.3)) == bag((1, 2, 6, 0.3), (2, 1, 6, 0.3))
+
+
 @pytest.mark.parametrize("min_similarity", [0.3, 0.5])
 def test_spanning_overlaps_connect_the_same_sets_with_few_links(spark, sets, min_similarity):
     sets = sets | {at: {*range(500, 510), at} for at in range(1_000, 1_200)}
