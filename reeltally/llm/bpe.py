@@ -14,19 +14,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.expressions import or_empty
-from reeltally.llm.merge_trees import Merger, offsets_and_bytes
+from reeltally.llm.merge_trees import Merger
+from reeltally.llm.pieces import Splitter, cut_into_chunks
 
 # The bytes of every token, at the index of its rank; None where a rank is not used.
 Vocabulary = list[bytes | None]
 
-# The pieces that byte-level vocabularies of the GPT-2 family merge separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _BYTES_AT_ONCE = 8 << 20
 
 
@@ -43,21 +40,19 @@ def load_vocabulary(file_name: str, folder: str | None = None) -> Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """For every row, repeated ones too: its `doc_id` and the `token_ids` of its whole text.
 
-    Every match of `SPLIT_PATTERN` is merged on its own, and there are no special tokens. A null or
-    empty text has no tokens, and invalid UTF-8 reads as U+FFFD. With `round_trip`, the same pass
+    Every piece of the text (`pieces`) is merged on its own, and there are no special tokens. A null
+    or empty text has no tokens, and invalid UTF-8 reads as U+FFFD. With `round_trip`, the same pass
     decodes the ids again, into a binary column `decoded`.
-
-    Letters and digits are those of the Unicode version that `regex` knows, so a tokenizer with
-    older tables splits the newest scripts differently.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, splitter = docs.sparkSession.sparkContext.broadcast(vocabulary), Splitter()
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger, tokens = Merger(shared.value), pa.array(shared.value, pa.binary())
         for batch in _bounded(batches):
-            columns = {"doc_id": batch["doc_id"], "token_ids": encode_texts(batch["text"], merger)}
+            ids = encode_texts(batch["text"], splitter, merger)
+            columns = {"doc_id": batch["doc_id"], "token_ids": ids}
             if round_trip:
-                columns["decoded"] = decode_ids(columns["token_ids"], tokens)
+                columns["decoded"] = decode_ids(ids, tokens)
             yield pa.record_batch(columns)
 
     text = F.make_valid_utf8(or_empty()).cast("binary")
@@ -76,12 +71,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(decode_batch, "binary")("token_ids"))
 
 
-def encode_texts(texts: pa.Array, merger: Merger) -> pa.ListArray:
+def encode_texts(texts: pa.Array, splitter: Splitter, merger: Merger) -> pa.ListArray:
     """The token ids of UTF-8 texts. Each distinct chunk is split, and each piece merged, once."""
-    chunks = _chunks(texts.cast(pa.binary()))
+    chunks = cut_into_chunks(texts.cast(pa.binary()))
     distinct_chunks = chunks.values.dictionary_encode()
-    split = regex.compile(SPLIT_PATTERN).findall
-    pieces = pa.array(map(split, distinct_chunks.dictionary.to_pylist()), pa.list_(pa.binary()))
+    pieces = splitter.split(distinct_chunks.dictionary)
     distinct_pieces = pieces.values.dictionary_encode()
     piece_ids = merger.merge(distinct_pieces.dictionary).take(distinct_pieces.indices)
     chunk_ids = _concatenate(piece_ids, pieces.offsets).take(distinct_chunks.indices)
@@ -105,24 +99,6 @@ def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from (batch[start:end] for start, end in pairwise(np.unique(cuts).tolist()))
 
 
-def _chunks(texts: pa.BinaryArray) -> pa.ListArray:
-    """Cut texts, without copying, before each space that touches a printable ASCII character.
-
-    `SPLIT_PATTERN` always starts a piece there, and splits either side as it would without the
-    other. Chunks repeat as words do, so most of them need no pattern matching at all.
-    """
-    offsets, data = offsets_and_bytes(texts)
-    printable = (data > 0x20) & (data < 0x7F)
-    # A text's first byte must not be taken for the neighbour of the previous text's last space.
-    printable[offsets[offsets < len(data)]] = False
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (printable[:-2] | printable[2:])
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), chunks)
-
-
 def _concatenate(lists: pa.ListArray, offsets: pa.Array) -> pa.ListArray:
     """Join the lists between each two offsets into one."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

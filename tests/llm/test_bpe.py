@@ -1,5 +1,6 @@
 import base64
 import random
+import sys
 import unicodedata
 
 import pyarrow as pa
@@ -9,13 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reeltally.llm import jobs
-from reeltally.llm.bpe import SPLIT_PATTERN, decode, encode, encode_texts, load_vocabulary
+from reeltally.llm.bpe import decode, encode, encode_texts, load_vocabulary
 from reeltally.llm.merge_trees import Merger
+from reeltally.llm.pieces import SPLIT_PATTERN, Splitter
 from reeltally.llm.recipe import VOCABULARY_FILE
 from tests.llm.corpora import ODD_DOCUMENTS, digest, stored
 from tests.support import bag, frame, rows
 
 BYTES = [bytes([byte]) for byte in range(256)]
+SPLITTER = Splitter()
 
 
 def tiktoken_encoder(vocabulary):
@@ -39,7 +42,7 @@ def assert_encodes(vocabulary, expected_ids):
     merger = Merger(vocabulary)
 
     def compare(texts):
-        found = encode_texts(pa.array(texts, pa.string()), merger).to_pylist()
+        found = encode_texts(pa.array(texts, pa.string()), SPLITTER, merger).to_pylist()
         for text, ids in zip(texts, found, strict=True):
             assert ids == expected_ids(text), repr(text[:80])
 
@@ -60,6 +63,17 @@ def test_characters_of_all_scripts_split_as_in_tiktoken(assert_encodes):
     assert_encodes([f"a{c} {c}1  {c}'s" for c in characters if unicodedata.category(c) != "Cn"])
 
 
+def test_every_code_point_is_a_letter_or_digit_exactly_if_it_is_one_in_tiktoken():
+    # Any byte merges with an "a", "1" or "." after it, so the ids show which of them share a piece.
+    vocabulary = BYTES + [byte + last for byte in BYTES for last in (b"a", b"1", b".")]
+    characters = map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
+    probes = [f"{c}a{c}1{c}." for c in characters]
+    texts = ["".join(probes[start : start + 64]) for start in range(0, len(probes), 64)]
+    found = encode_texts(pa.array(texts), SPLITTER, Merger(vocabulary)).to_pylist()
+    expected_ids = tiktoken_encoder(vocabulary)
+    assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 def test_pieces_of_every_length_merge_leftmost_first(assert_encodes):
     noise = "".join(random.Random(1).choices("etaoinß語", k=20_000))
     lengths = [2, 3, 4, 127, 128, 254, 255, 256, 257, 1_025]
@@ -71,7 +85,7 @@ def test_pieces_of_every_length_merge_leftmost_first(assert_encodes):
 @given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.text("ab", min_size=1))
 def test_any_ranking_of_merges_is_followed(tokens, text):
     vocabulary, texts = BYTES + [token.encode() for token in tokens], [text, text * 300]
-    found = encode_texts(pa.array(texts), Merger(vocabulary)).to_pylist()
+    found = encode_texts(pa.array(texts), SPLITTER, Merger(vocabulary)).to_pylist()
     assert found == list(map(tiktoken_encoder(vocabulary), texts))
 
 
@@ -83,6 +97,12 @@ def test_odd_rows_survive_the_round_trip(odd_docs, vocabulary, expected_ids):
     )
 
 
+def test_tasks_split_the_newest_scripts_as_in_tiktoken(spark, vocabulary, expected_ids):
+    texts = ["a\U000323b0's", "1\U00011de0's", " \u088f. the", "\U00010940\U00010941'll", "ok"]
+    docs = frame(spark, "doc_id long, text string", list(enumerate(texts)))
+    assert dict(encode(docs, vocabulary).collect()) == dict(enumerate(map(expected_ids, texts)))
+
+
 def test_unknown_ids_decode_to_null(spark):
     lists = [[104, 105], [], None, [104, None], [-1], [256], [258]]
     encoded = frame(spark, "token_ids array<int>", [(ids,) for ids in lists]).coalesce(1)
