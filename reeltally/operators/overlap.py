@@ -1,10 +1,10 @@
 """Exact overlap between sets, such as the audiences of movies.
 
 A self-join on the member would shuffle a row for every two sets that a member belongs to. This
-is instead a sparse matrix product cut into tiles of bounded work. Spark ships each member's sets
-to the tiles as short arrays, and a tile counts in memory and returns only what passes the limits.
-In a square grid of `n` tiles, a member of `d` sets ships at most `2 d min(d, sqrt(n))` entries.
-That spares the pairs of busy members, but not those of one with fewer sets than the grid is wide.
+is instead a sparse matrix product cut into tiles of bounded work. The sets are stored in blocks,
+once as anchors and once as partners. A tile reads one block of each kind, counts in memory and
+returns only what passes the limits. What is shuffled and stored thus follows the memberships,
+however many tiles there are; only the reading of blocks repeats, once per row or column of tiles.
 
 Under a limit on similarity, a prefix filter (Chaudhuri, Ganti and Kaushik, 2006) comes first. It
 finds the sets that can have a partner without their busiest members, who make most of the pairs.
@@ -19,7 +19,7 @@ Hot keys on either side stay exact:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,16 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import hash_bucket
-from reeltally.operators import overlap_tiles
+from reeltally.operators import overlap_tiles, packing
 from reeltally.operators.joins import salted_lookup
 from reeltally.operators.ordered import scan, slice_in_order
 from reeltally.storage.scratch import materialize
 
-# Tasks receive this helper with their code, so executors need no copy of the library.
+# Tasks receive these helpers with their code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(overlap_tiles)
+cloudpickle.register_pickle_by_value(packing)
 
 ADDITIONS_PER_TILE = 1 << 23
-SETS_PER_ARRAY = 1 << 15
+ENTRIES_PER_BLOCK = 1 << 22
 _BUSY_BITS = 7
 _ROUNDING_SLACK = 1e-12
 
@@ -101,39 +102,40 @@ def filter_by_prefix(
 
 
 def deal_tiles(entries: DataFrame, min_similarity: float, additions_per_tile: int) -> DataFrame:
-    """All that is shipped: per `tile` and member, the arrays of its anchors and its partners."""
+    """One row per `tile`, with its block of anchors and its block of partners."""
     work = materialize(
-        entries.groupBy("id").agg(F.sum("degree").alias("work"), F.max("degree").alias("longest"))
+        entries.groupBy("id").agg(F.sum("degree").alias("work"), F.count("*").alias("entries"))
     )
-    total, longest = work.agg(F.sum(F.col("work").cast("double")), F.max("longest")).first()
+    total, count = work.agg(F.sum(F.col("work").cast("double")), F.sum("entries")).first()
 
     cores = entries.sparkSession.sparkContext.defaultParallelism
     tiles = max(cores, math.ceil((total or 0) / additions_per_tile))
-    tile_columns = max(math.isqrt(tiles), math.ceil((longest or 0) / SETS_PER_ARRAY))
-    tile_rows = math.ceil(tiles / tile_columns)
+    fewest_blocks = math.ceil((count or 0) / ENTRIES_PER_BLOCK)
+    tile_columns = max(math.isqrt(tiles), fewest_blocks)
+    tile_rows = max(math.ceil(tiles / tile_columns), fewest_blocks)
 
     ways = F.ceil(F.col("work") / (additions_per_tile * tile_columns)).alias("ways")
     heavy = work.select("id", ways).where(F.col("ways") > 1)
     anchors = salted_lookup(entries, heavy, "id").withColumns(
         {
             "split": F.col("ways").isNotNull(),
-            "tile_row": hash_bucket(tile_rows, "id", hash_bucket(F.col("ways"), "member")),
+            "block": hash_bucket(tile_rows, "id", hash_bucket(F.col("ways"), "member")),
         }
     )
-    partners = entries.withColumn("tile_column", hash_bucket(tile_columns, "id"))
-    tile = (F.col("tile_row") * tile_columns + F.col("tile_column")).cast("int")
+    partners = entries.withColumns(
+        {"split": F.lit(False), "block": hash_bucket(tile_columns, "id")}
+    )
     # Two sets are never more similar than the smaller's size over the larger's.
     best_case = F.least(
-        F.array_max("anchor_size") / F.array_min("partner_size"),
-        F.array_max("partner_size") / F.array_min("anchor_size"),
+        F.col("anchor_largest") / F.col("partner_smallest"),
+        F.col("partner_largest") / F.col("anchor_smallest"),
     )
     return (
-        _as_arrays(anchors, "tile_row", "anchor", ["id", "size", "busy", "split"])
-        .hint("merge")
-        .join(_as_arrays(partners, "tile_column", "partner", ["id", "size", "busy"]), "member")
+        _stored_blocks(anchors, tile_rows, "anchor")
+        .hint("shuffle_replicate_nl")
+        .crossJoin(_stored_blocks(partners, tile_columns, "partner"))
         .where(best_case >= min_similarity)
-        .withColumn("tile", tile)
-        .repartitionById(tile_rows * tile_columns, "tile")
+        .withColumn("tile", F.col("anchor_block") * tile_columns + F.col("partner_block"))
     )
 
 
@@ -145,11 +147,12 @@ def _multiply(
     top: int | None = None,
     spanning: bool = False,
 ) -> DataFrame:
-    def count(rows: pa.Table) -> pa.Table:
-        return overlap_tiles.count_tile(rows, min_shared, min_similarity, top, spanning)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.to_struct_array():
+                yield from overlap_tiles.count_tile(tile, min_shared, min_similarity, top, spanning)
 
-    tiles = deal_tiles(entries, min_similarity, additions_per_tile).groupBy("tile")
-    counts = tiles.applyInArrow(
+    counts = deal_tiles(entries, min_similarity, additions_per_tile).mapInArrow(
         count, "anchor long, partner long, counted long, busy long, sizes long"
     )
     shared = F.sum("counted") + F.max("busy")
@@ -172,10 +175,16 @@ def _recounted(entries: DataFrame) -> DataFrame:
     return materialize(salted_lookup(kept, _degrees(kept), "member", "inner"))
 
 
-def _as_arrays(entries: DataFrame, tile: str, role: str, fields: Sequence[str]) -> DataFrame:
-    """One row per member and row or column of tiles, with one flat array per field."""
-    return (
-        entries.groupBy("member", tile)
-        .agg(F.collect_list(F.struct(*fields)).alias("sets"))
-        .select("member", tile, *(F.col(f"sets.{name}").alias(f"{role}_{name}") for name in fields))
+def _stored_blocks(entries: DataFrame, blocks: int, role: str) -> DataFrame:
+    """One row per `block` of entries, its columns named after the role that the sets play."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            yield overlap_tiles.pack_block(pa.Table.from_batches(parts), role == "partner")
+
+    packed = (
+        entries.select(F.col("block").cast("int"), "id", "member", "size", "busy", "split")
+        .repartitionById(blocks, "block")
+        .mapInArrow(pack, "block int, id array<long>, smallest long, largest long, sets binary")
     )
+    return materialize(packed.toDF(*(f"{role}_{name}" for name in packed.columns)))

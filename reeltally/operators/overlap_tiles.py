@@ -1,6 +1,6 @@
 """Counting shared members within one tile of `overlap`.
 
-This code runs inside tasks and imports nothing else from the library.
+This code runs inside tasks and imports only `packing` from the library.
 """
 
 from __future__ import annotations
@@ -10,39 +10,57 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from reeltally.operators.packing import pack, unpack
+
 # Additions made at a time, which bounds the task's working memory.
-_STRIP = 1 << 20
+_STRIP = 1 << 18
+
+
+def pack_block(entries: pa.Table, by_member: bool) -> pa.RecordBatch:
+    """A block's entries as one row: its sets in order of id, and who belongs to which.
+
+    That is each member's list of sets if `by_member`, and otherwise each set's list of members.
+    """
+    ids, of_set = np.unique(entries["id"].to_numpy(), return_inverse=True)
+    members, of_member = np.unique(entries["member"].to_numpy(), return_inverse=True)
+    owner, item = (of_member, of_set) if by_member else (of_set, of_member)
+    lengths, listed = np.bincount(owner).astype(np.int32), item[np.argsort(owner)].astype(np.int32)
+    entry_of_set = np.empty(len(ids), np.int64)
+    entry_of_set[of_set] = np.arange(len(of_set))
+    sizes, busy, split = (
+        entries[name].to_numpy()[entry_of_set] for name in ("size", "busy", "split")
+    )
+    return pa.record_batch(
+        {
+            "block": [entries["block"][0]],
+            "id": [ids],
+            "smallest": [sizes.min()],
+            "largest": [sizes.max()],
+            "sets": [pack(sizes, busy, split, members, lengths, listed)],
+        }
+    )
 
 
 class _Sets:
-    """A tile's distinct anchors or partners, in order of id, and each row's list of them."""
-
-    def __init__(self, tile: pa.Table, role: str) -> None:
-        self._tile, self._role = tile, role
-        lists = tile[f"{role}_id"].combine_chunks()
-        self.row_lengths = lists.value_lengths().to_numpy().astype(np.int64)
-        self.ids, self._first, self.listed = np.unique(
-            lists.flatten().to_numpy(), return_index=True, return_inverse=True
-        )
-        self.sizes, self.busy = self.attribute("size"), self.attribute("busy")
+    """A tile's anchors or partners, as `pack_block` left them."""
 
-    def attribute(self, name: str) -> np.ndarray:
-        entries = self._tile[f"{self._role}_{name}"].combine_chunks().flatten()
-        return entries.to_numpy(zero_copy_only=False)[self._first]
+    def __init__(self, tile: pa.StructScalar, role: str) -> None:
+        self.ids = tile[f"{role}_id"].values.to_numpy()
+        arrays = unpack(tile[f"{role}_sets"])
+        self.sizes, self.busy, self.split, self.members, self.lengths, self.listed = arrays
 
 
 def count_tile(
-    tile: pa.Table, min_shared: int, min_similarity: float, top: int | None, spanning: bool
-) -> pa.Table:
+    tile: pa.StructScalar, min_shared: int, min_similarity: float, top: int | None, spanning: bool
+) -> Iterator[pa.RecordBatch]:
     """The sparse product of a tile's anchor sets with its partner sets.
 
-    A row holds one member's anchors and partners. For an anchor whose members are all in this
-    tile, only partners that pass the limits come back; a split anchor returns partial counts.
+    For an anchor whose members are all in this tile, only partners that pass the limits come
+    back; a split anchor returns partial counts.
     """
     anchors, partners = _Sets(tile, "anchor"), _Sets(tile, "partner")
-    is_split = anchors.attribute("split")
-    results = []
-    for anchor, partner, counted in _strips(anchors, partners):
+    needed = np.where(anchors.split, 1, min_shared - np.bitwise_count(anchors.busy).astype(int))
+    for anchor, partner, counted in _strips(anchors, partners, needed):
         pairs = {
             "anchor": anchors.ids[anchor],
             "partner": partners.ids[partner],
@@ -52,7 +70,7 @@ def count_tile(
         }
         shared = counted + pairs["busy"]
         similarity = shared / (pairs["sizes"] - shared)
-        split, distinct = is_split[anchor], pairs["anchor"] != pairs["partner"]
+        split, distinct = anchors.split[anchor], pairs["anchor"] != pairs["partner"]
         passing = np.flatnonzero(
             distinct & ~split & (shared >= min_shared) & (similarity >= min_similarity)
         )
@@ -61,27 +79,33 @@ def count_tile(
         if spanning:
             passing = passing[_spanning(anchor[passing], partner[passing])]
         kept = np.concatenate([passing, np.flatnonzero(distinct & split)])
-        results.append(pa.table({name: values[kept] for name, values in pairs.items()}))
-    return pa.concat_tables(results)
-
-
-def _strips(anchors: _Sets, partners: _Sets) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The product's non-zero cells as sorted (anchor, partner, count), some anchors at a time."""
-    by_anchor = np.argsort(anchors.listed)
-    anchor = anchors.listed[by_anchor]
-    row = np.repeat(np.arange(len(anchors.row_lengths)), anchors.row_lengths)[by_anchor]
-    length, end = partners.row_lengths[row], np.cumsum(partners.row_lengths)[row]
+        if len(kept):
+            yield pa.record_batch({name: values[kept] for name, values in pairs.items()})
+
+
+def _strips(
+    anchors: _Sets, partners: _Sets, needed: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The cells with their anchor's `needed` count as sorted (anchor, partner, count), in parts."""
+    rows = np.minimum(np.searchsorted(partners.members, anchors.members), len(partners.members) - 1)
+    row = np.where(partners.members[rows] == anchors.members, rows, -1)[anchors.listed]
+    anchor = np.repeat(np.arange(len(anchors.ids)), anchors.lengths)
+    anchor, row = anchor[row >= 0], row[row >= 0]
+    if not len(row):
+        return
+    length, end = partners.lengths[row], np.cumsum(partners.lengths)[row]
 
     strip_of_anchor = np.cumsum(np.bincount(anchor, length)) // _STRIP
     cuts = np.flatnonzero(np.diff(strip_of_anchor[anchor])) + 1
     width = len(partners.ids)
-    for strip in np.split(np.arange(len(anchor)), cuts):
+    for strip in map(slice, [0, *cuts], [*cuts, None]):
         # Lay the partner lists of the strip's rows end to end, each tagged with its anchor.
         laid = np.cumsum(length[strip])
         entries = np.repeat(end[strip] - laid, length[strip]) + np.arange(laid[-1])
         cells = np.repeat(anchor[strip] * width, length[strip]) + partners.listed[entries]
         cells, counts = np.unique(cells, return_counts=True)
-        yield *np.divmod(cells, width), counts
+        enough = np.flatnonzero(counts >= needed[cells // width])
+        yield *np.divmod(cells[enough], width), counts[enough]
 
 
 def _best(groups: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
