@@ -11,6 +11,7 @@ from reeltally.functions.numbers import ratio_half_up
 from reeltally.functions.ratings import published_mean
 from reeltally.functions.text import genre_names, release_year
 from reeltally.operators.joins import lookup, salted_lookup
+from reeltally.operators.partitions import spread
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.rows import keep_present
 from reeltally.operators.totals import rating_totals, with_mean
@@ -27,8 +28,11 @@ def genre_months(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Activity, audience and mean per month and genre. A rating counts in each of its genres."""
     dated = dated_ratings(ratings, "movie_id").withColumn("month_start", month_start("rating_date"))
     months = dated.groupBy("month_start").agg(F.count("*").alias("month_ratings"))
+    listed = catalog.select("movie_id", genre_names("genres").alias("genres"))
+    # A user's month lies in one task, which counts its raters without shuffling a row per genre.
     genres = (
-        salted_lookup(dated, movie_genres(catalog).drop("title"), "movie_id")
+        spread(salted_lookup(dated, listed, "movie_id"), "month_start", "user_id")
+        .withColumn("genre", F.explode_outer("genres"))
         .groupBy("month_start", "genre")
         .agg(
             F.count("*").alias("ratings_count"),
