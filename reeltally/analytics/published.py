@@ -14,6 +14,7 @@ from reeltally.functions.ratings import to_mean_places
 from reeltally.maintenance.product import current_gold, gold_months
 from reeltally.model import GOLD
 from reeltally.operators.ordered import scan, slice_in_order
+from reeltally.operators.partitions import spread
 from reeltally.storage.files import Files
 from reeltally.storage.warehouse import Warehouse
 
@@ -55,7 +56,7 @@ def read_plain_gold(spark: SparkSession, path: str) -> DataFrame:
 def monthly_report(gold: DataFrame, max_stddev: float = 0.5) -> DataFrame:
     """Per movie and month, from Gold alone: its activity, how its mean moved and its stability."""
     months = (
-        mean_changes(gold, "title", "ratings_count")
+        mean_changes(spread(gold, "movie_id"), "title", "ratings_count")
         .groupBy("movie_id", month_start("rating_date").alias("month_start"))
         .agg(
             F.max_by("title", "rating_date").alias("title"),
