@@ -15,6 +15,7 @@ from reeltally.functions.columns import zero_if_null
 from reeltally.functions.numbers import ratio_half_up
 from reeltally.functions.ratings import to_mean_places
 from reeltally.model import GOLD_KEY
+from reeltally.operators.partitions import spread
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.rows import keep_present
 from reeltally.operators.totals import STATISTICS, combine_totals, rating_totals, with_mean
@@ -80,7 +81,7 @@ def period_rollup(
     """Each movie's figures per period, with means of ratings and not of daily means."""
     keys = ("movie_id", "grain", "period_start")
     # All of a movie's periods are then combined where its days lie, not shuffled once per grain.
-    periods = by_period(days.repartition("movie_id"), grains)
+    periods = by_period(spread(days, "movie_id"), grains)
     totals = combine_totals(periods, *keys, rated_days=F.count("*"))
     return with_mean(totals).select(*keys, "rated_days", *STATISTICS)
 
