@@ -124,10 +124,12 @@ def restate_titles(transaction: Transaction, catalog: DataFrame) -> None:
     The rows are joined only to the titles that change, which are far fewer than the catalogue's.
     """
     for table in (MONTHLY_SILVER, MONTHLY_GOLD):
-        stored = _monthly_values(transaction.read(table), "movie_id", F.col("title").alias("old"))
-        stale = materialize(with_title(stored, catalog).where(~F.equal_null("old", "title")))
-        if months := partitions_of(table, stale):
-            changes = stale.select("movie_id", F.struct("title").alias("new")).distinct()
+        stored = transaction.read(table)
+        titles = stored.select("movie_id", F.col("title").alias("old")).distinct()
+        stale = with_title(titles, catalog).where(~F.equal_null("old", "title"))
+        changes = materialize(stale.select("movie_id", F.struct("title").alias("new")).distinct())
+        touched = lookup(_monthly_values(stored, "movie_id"), changes, "movie_id", "left_semi")
+        if months := partitions_of(table, touched):
             title = F.coalesce("new", F.struct("title"))["title"]
             rows = salted_lookup(transaction.read(table, months), changes, "movie_id")
             transaction.replace(table, rows.withColumn("title", title), months, rebalance=False)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reeltally.model import Table
 from reeltally.operators.joins import prefilter
+from reeltally.settings import default_settings
 from reeltally.storage.files import Files
 from reeltally.storage.journal import Journal
 from reeltally.storage.scratch import scratch_folder
@@ -34,6 +35,13 @@ DELTAS_PER_FOLD = 16
 # A base is rewritten only for deltas that amount to this share of its rows.
 _FOLD_SHARE = 0.25
 
+# Every version is kept, so it pays to store them small. With a file open per partition, a task
+# needn't sort its rows before it writes them, unless they fall into more partitions than this.
+_WRITE_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+
 
 class Batch(NamedTuple):
     """Names a unit of work so that it is applied once. Numbers may come in any order."""
@@ -205,13 +213,15 @@ class Transaction(Snapshot):
         path = f"{self._files.root}/{folder}"
         rows = table.conform(rows)
         if table.partition is None:
-            rows.write.parquet(path)
+            with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+                rows.write.parquet(path)
             written = {NULL_PARTITION: folder}
         else:
             rows = rows.withColumn(PARTITION, partition_name(table))
             if rebalance:
                 rows = rows.hint("rebalance", PARTITION)
-            rows.write.partitionBy(PARTITION).parquet(path)
+            with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+                rows.write.partitionBy(PARTITION).parquet(path)
             written = {
                 entry.removeprefix(f"{PARTITION}="): f"{folder}/{entry}"
                 for entry in self._files.names_in(folder)
