@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import hash_bucket
-from reeltally.operators.joins import lookup, salted_lookup
+from reeltally.operators.joins import hot_values, lookup, salted_lookup
+from reeltally.operators.partitions import spread
 from reeltally.storage.scratch import materialize
 
 # Two sets with similarity 0.5 meet in some band with a probability of about 0.998.
@@ -56,13 +57,19 @@ def near_duplicate_sets(
 
 
 def _signatures(memberships: DataFrame) -> DataFrame:
-    """Each set's size and minimum hashes."""
+    """Each set's size and minimum hashes.
+
+    Every task ships a whole signature for each set that it sees, so a set's members are brought
+    together first. Only the few sets that would fill a task stay spread over all of them.
+    """
+    lane = F.when(F.col("id").isin(hot_values(memberships.select("id"))), F.col("member"))
     minima = ", ".join(
         f"min(xxhash64(hash ^ {seed}) & {~_TAG_MASK} | hash & {_TAG_MASK})"
         for seed in range(BANDS * HASHES_PER_BAND)
     )
     return (
-        memberships.withColumn("hash", F.xxhash64("member"))
+        spread(memberships, "id", lane)
+        .withColumn("hash", F.xxhash64("member"))
         .groupBy("id")
         .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
     )
