@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup, salted_lookup
+from reeltally.operators.joins import lookup, without_keys
 from reeltally.operators.ranking import top_per_group
-from reeltally.storage.scratch import materialize
+from reeltally.storage.scratch import Steps, materialize
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,8 @@ class DistinctSets:
     @classmethod
     def of(cls, memberships: DataFrame, min_size: int) -> DistinctSets:
         """From two columns, the set and the member, without nulls or repeats."""
-        memberships = materialize(memberships.toDF("id", "member"))
+        steps = Steps()
+        memberships = steps.store(memberships.toDF("id", "member"))
         halves = [F.bit_xor(F.xxhash64(F.lit(name), "member")).alias(name) for name in "ab"]
         fingerprints = memberships.groupBy("id").agg(F.count("*").alias("size"), *halves)
         key, is_large = ["size", "a", "b"], F.col("size") >= min_size
@@ -37,8 +38,7 @@ class DistinctSets:
             )
         )
         aside = sets.where(~is_large | (F.col("id") != F.col("original")))
-        kept = salted_lookup(memberships, aside.select("id"), "id", "left_anti")
-        return cls(sets, materialize(kept))
+        return cls(sets, steps.store(without_keys(memberships, aside.select("id"))))
 
     @property
     def copies(self) -> DataFrame:

@@ -1,17 +1,18 @@
 """Exact overlap between sets, such as the audiences of movies.
 
 A self-join on the member would shuffle a row for every two sets that a member belongs to. This
-is instead a sparse matrix product cut into tiles of bounded work. The sets are stored in blocks,
-once as anchors and once as partners. A tile reads one block of each kind, counts in memory and
-returns only what passes the limits. What is shuffled and stored thus follows the memberships,
+is instead a sparse matrix product cut into tiles of bounded work. The sets are shuffled once, into
+stored blocks. A tile reads one block as anchors and one as partners, counts in memory and returns
+only what passes the limits. A task takes a run of tiles and can keep just each anchor's best
+partners across them. What is shuffled and stored thus follows the memberships and the result,
 however many tiles there are; only the reading of blocks repeats, once per row or column of tiles.
 
 Under a limit on similarity, a prefix filter (Chaudhuri, Ganti and Kaushik, 2006) comes first. It
 finds the sets that can have a partner without their busiest members, who make most of the pairs.
 
 Hot keys on either side stay exact:
-- A set with more work than one tile may hold is split over several by member, and Spark adds up
-  its partial counts.
+- However large a set is, it meets each entry of a tile's partners at most once. The largest sets
+  enter their block without the members that belong to no other set.
 - The busiest `min_shared - 1` members can't make a pair qualify by themselves, so they are left
   out of the product and travel as one bit each on the sets they belong to.
 """
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,19 +29,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import hash_bucket
-from reeltally.operators import overlap_tiles, packing
-from reeltally.operators.joins import salted_lookup
+from reeltally.operators import overlap_tiles
+from reeltally.operators.bundles import bundled
+from reeltally.operators.joins import lookup, salted_lookup, stack
 from reeltally.operators.ordered import scan, slice_in_order
+from reeltally.operators.ranking import top_per_group
 from reeltally.storage.scratch import materialize
 
 # Tasks receive these helpers with their code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(overlap_tiles)
-cloudpickle.register_pickle_by_value(packing)
 
 ADDITIONS_PER_TILE = 1 << 23
 ENTRIES_PER_BLOCK = 1 << 22
 _BUSY_BITS = 7
 _ROUNDING_SLACK = 1e-12
+_LARGE_SET = ENTRIES_PER_BLOCK // 16
+
+# A row of tiles is cut into enough runs to give every core this many tasks.
+_TASKS_PER_CORE = 4
+_FEWEST_RUNS = 2
+
+
+@dataclass(frozen=True)
+class Entries:
+    """The (id, member) `rows` to count, with their `sets` and their members' `degrees`.
+
+    `sets` has each set's whole `size` and `busy` bits. The three are kept apart, since every join
+    would shuffle all the rows.
+    """
+
+    rows: DataFrame
+    sets: DataFrame
+    degrees: DataFrame
+
+    def only(self, rows: DataFrame) -> Entries:
+        """Some of the rows, with their degrees among themselves."""
+        kept = materialize(rows.select("id", "member"))
+        return Entries(kept, self.sets, _degrees(kept))
 
 
 def set_overlaps(
@@ -62,12 +88,13 @@ def set_overlaps(
     """
     entries = linking_entries(memberships, min_shared)
     if min_similarity > 0:
-        entries = filter_by_prefix(entries, min_shared, min_similarity, additions_per_tile)
+        passed = filter_by_prefix(entries, min_shared, min_similarity, additions_per_tile)
+        entries = entries.only(passed)
     return _multiply(entries, min_shared, min_similarity, additions_per_tile, top, spanning)
 
 
-def linking_entries(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """The memberships that can link two sets, with the set's size and bits and member's degree."""
+def linking_entries(memberships: DataFrame, min_shared: int) -> Entries:
+    """The memberships that go into the product: all but those that travel as bits."""
     degrees = _degrees(memberships)
     busiest = degrees.orderBy(F.desc("degree"), "member").take(min(min_shared - 1, _BUSY_BITS))
     bits = [F.when(F.col("member") == row.member, 1 << at) for at, row in enumerate(busiest)]
@@ -75,72 +102,66 @@ def linking_entries(memberships: DataFrame, min_shared: int) -> DataFrame:
     sets = memberships.groupBy("id").agg(
         F.count("*").alias("size"), F.bit_or(bit).cast("byte").alias("busy")
     )
-    linking = salted_lookup(memberships.where(bit == 0), degrees, "member", "inner")
-    return materialize(salted_lookup(linking, sets, "id", census=memberships))
+    return Entries(memberships.where(bit == 0), materialize(sets), degrees.where(bit == 0))
 
 
 def filter_by_prefix(
-    entries: DataFrame, min_shared: int, min_similarity: float, additions_per_tile: int
+    entries: Entries, min_shared: int, min_similarity: float, additions_per_tile: int
 ) -> DataFrame:
-    """The entries of the sets that may have a partner within the limits, and of all that do.
+    """The rows of the sets that may have a partner within the limits, and of all that do.
 
     A set's prefix leaves out its busiest members, half as many as any partner must share. All sets
     rank members alike, so the prefixes of two partners still hold half of what the two share, and
     a similarity of `s` leaves at least `s / (2 + s)`. Candidate pairs are never listed.
     """
+    linking = salted_lookup(entries.rows, entries.degrees, "member", "inner")
+    linking = materialize(salted_lookup(linking, entries.sets, "id", census=entries.rows))
     order = ["rarity", "member"]
-    sliced = slice_in_order(entries.withColumn("rarity", -F.col("degree")), ["id", *order])
+    sliced = slice_in_order(linking.withColumn("rarity", -F.col("degree")), ["id", *order])
     ranked = scan(sliced, ["id"], order, running={"rank": F.lit(1)})
     needed = F.greatest(F.lit(min_shared), F.col("size") * min_similarity)
     # The members that travel as bits rank before all entries.
-    prefixes = _recounted(ranked.where(F.bit_count("busy") + F.col("rank") > needed / 2))
+    prefixes = entries.only(ranked.where(F.bit_count("busy") + F.col("rank") > needed / 2))
 
     left = min_similarity / (2 + min_similarity) - _ROUNDING_SLACK
     close = _multiply(prefixes, math.ceil(min_shared / 2), left, additions_per_tile, top=1)
     candidates = materialize(close.select(F.col("anchor").alias("id")).distinct())
-    return _recounted(salted_lookup(entries, candidates, "id", "left_semi"))
+    return salted_lookup(linking, candidates, "id", "left_semi")
 
 
-def deal_tiles(entries: DataFrame, min_similarity: float, additions_per_tile: int) -> DataFrame:
-    """One row per `tile`, with its block of anchors and its block of partners."""
-    work = materialize(
-        entries.groupBy("id").agg(F.sum("degree").alias("work"), F.count("*").alias("entries"))
-    )
-    total, count = work.agg(F.sum(F.col("work").cast("double")), F.sum("entries")).first()
-
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    tiles = max(cores, math.ceil((total or 0) / additions_per_tile))
-    fewest_blocks = math.ceil((count or 0) / ENTRIES_PER_BLOCK)
-    tile_columns = max(math.isqrt(tiles), fewest_blocks)
-    tile_rows = max(math.ceil(tiles / tile_columns), fewest_blocks)
-
-    ways = F.ceil(F.col("work") / (additions_per_tile * tile_columns)).alias("ways")
-    heavy = work.select("id", ways).where(F.col("ways") > 1)
-    anchors = salted_lookup(entries, heavy, "id").withColumns(
-        {
-            "split": F.col("ways").isNotNull(),
-            "block": hash_bucket(tile_rows, "id", hash_bucket(F.col("ways"), "member")),
-        }
-    )
-    partners = entries.withColumns(
-        {"split": F.lit(False), "block": hash_bucket(tile_columns, "id")}
+def deal_tiles(entries: Entries, min_similarity: float, additions_per_tile: int) -> DataFrame:
+    """One row per `tile`, with its block of anchors and its block of partners.
+
+    The number of partitions that hold an anchor's tiles follows the cores, not the data.
+    """
+    work = entries.degrees.agg(F.sum(F.pow("degree", 2))).first()[0] or 0
+    cores = entries.rows.sparkSession.sparkContext.defaultParallelism
+    tiles = max(cores, math.ceil(work / additions_per_tile))
+    side = max(math.ceil(math.sqrt(tiles)), math.ceil(entries.rows.count() / ENTRIES_PER_BLOCK))
+    runs = max(_FEWEST_RUNS, math.ceil(_TASKS_PER_CORE * cores / side))
+
+    blocks = _stored_blocks(entries, side)
+    anchors, partners = (
+        blocks.toDF(*(f"{role}_{name}" for name in blocks.columns))
+        for role in ("anchor", "partner")
     )
     # Two sets are never more similar than the smaller's size over the larger's.
     best_case = F.least(
         F.col("anchor_largest") / F.col("partner_smallest"),
         F.col("partner_largest") / F.col("anchor_smallest"),
     )
+    # A task holds the join's right side and streams its left.
     return (
-        _stored_blocks(anchors, tile_rows, "anchor")
+        partners.coalesce(runs)
         .hint("shuffle_replicate_nl")
-        .crossJoin(_stored_blocks(partners, tile_columns, "partner"))
+        .crossJoin(anchors)
         .where(best_case >= min_similarity)
-        .withColumn("tile", F.col("anchor_block") * tile_columns + F.col("partner_block"))
+        .withColumn("tile", F.col("anchor_block") * side + F.col("partner_block"))
     )
 
 
 def _multiply(
-    entries: DataFrame,
+    entries: Entries,
     min_shared: int,
     min_similarity: float,
     additions_per_tile: int,
@@ -148,19 +169,20 @@ def _multiply(
     spanning: bool = False,
 ) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in batch.to_struct_array():
-                yield from overlap_tiles.count_tile(tile, min_shared, min_similarity, top, spanning)
-
-    counts = deal_tiles(entries, min_similarity, additions_per_tile).mapInArrow(
-        count, "anchor long, partner long, counted long, busy long, sizes long"
-    )
-    shared = F.sum("counted") + F.max("busy")
-    return (
-        counts.groupBy("anchor", "partner")
-        .agg(shared.alias("shared"), (shared / (F.max("sizes") - shared)).alias("similarity"))
-        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+        found = (
+            pairs
+            for batch in batches
+            for tile in batch.to_struct_array()
+            for pairs in overlap_tiles.count_tile(tile, min_shared, min_similarity, top, spanning)
+        )
+        yield from found if top is None else overlap_tiles.best_pairs(found, top)
+
+    pairs = deal_tiles(entries, min_similarity, additions_per_tile).mapInArrow(
+        count, "anchor long, partner long, shared long, similarity double"
     )
+    if top is None:
+        return pairs
+    return top_per_group(pairs, ["anchor"], [F.desc("similarity"), "partner"], top).drop("rank")
 
 
 def _degrees(memberships: DataFrame) -> DataFrame:
@@ -169,22 +191,22 @@ def _degrees(memberships: DataFrame) -> DataFrame:
     return materialize(degrees.where(F.col("degree") > 1))
 
 
-def _recounted(entries: DataFrame) -> DataFrame:
-    """Those of some entries that can still link two sets, with their degrees among themselves."""
-    kept = materialize(entries.select("id", "member", "size", "busy"))
-    return materialize(salted_lookup(kept, _degrees(kept), "member", "inner"))
-
-
-def _stored_blocks(entries: DataFrame, blocks: int, role: str) -> DataFrame:
-    """One row per `block` of entries, its columns named after the role that the sets play."""
+def _stored_blocks(entries: Entries, blocks: int) -> DataFrame:
+    """One row per `block` of whole sets."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
-            yield overlap_tiles.pack_block(pa.Table.from_batches(parts), role == "partner")
-
-    packed = (
-        entries.select(F.col("block").cast("int"), "id", "member", "size", "busy", "split")
-        .repartitionById(blocks, "block")
-        .mapInArrow(pack, "block int, id array<long>, smallest long, largest long, sets binary")
+            yield from overlap_tiles.pack_block(pa.Table.from_batches(parts))
+
+    large = F.broadcast(entries.sets.where(F.col("size") > _LARGE_SET).select("id"))
+    of_large, others = (entries.rows.join(large, "id", how) for how in ("left_semi", "left_anti"))
+    rows = others.unionByName(lookup(of_large, entries.degrees, "member", "left_semi"))
+    block = hash_bucket(blocks, "id")
+    bundles = stack(
+        bundled(rows.select("id", "member"), block, "entries"), bundled(entries.sets, block, "sets")
+    )
+    schema = (
+        "block int, id array<long>, smallest long, largest long, "
+        "sets binary, members binary, listed binary"
     )
-    return materialize(packed.toDF(*(f"{role}_{name}" for name in packed.columns)))
+    return materialize(bundles.repartitionById(blocks, "block").mapInArrow(pack, schema))

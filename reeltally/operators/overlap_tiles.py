@@ -1,42 +1,43 @@
 """Counting shared members within one tile of `overlap`.
 
-This code runs inside tasks and imports only `packing` from the library.
+This code runs inside tasks and imports only `bundle_rows` from the library.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from reeltally.operators.packing import pack, unpack
+from reeltally.operators.bundle_rows import compress, decompress, gathered
 
 # Additions made at a time, which bounds the task's working memory.
 _STRIP = 1 << 18
 
 
-def pack_block(entries: pa.Table, by_member: bool) -> pa.RecordBatch:
-    """A block's entries as one row: its sets in order of id, and who belongs to which.
+def pack_block(bundles: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A block's bundles of `entries` and `sets` as one row, unless there are no entries.
 
-    That is each member's list of sets if `by_member`, and otherwise each set's list of members.
+    The row has the sets in order of id, and for each member the list of its sets.
     """
-    ids, of_set = np.unique(entries["id"].to_numpy(), return_inverse=True)
-    members, of_member = np.unique(entries["member"].to_numpy(), return_inverse=True)
-    owner, item = (of_member, of_set) if by_member else (of_set, of_member)
-    lengths, listed = np.bincount(owner).astype(np.int32), item[np.argsort(owner)].astype(np.int32)
-    entry_of_set = np.empty(len(ids), np.int64)
-    entry_of_set[of_set] = np.arange(len(of_set))
-    sizes, busy, split = (
-        entries[name].to_numpy()[entry_of_set] for name in ("size", "busy", "split")
-    )
-    return pa.record_batch(
+    if bundles["entries"].null_count == len(bundles):
+        return
+    entries, sets = (decompress(*bundles[name].drop_null()) for name in ("entries", "sets"))
+    sets = sets.sort_by("id")
+    ids, sizes = sets["id"].to_numpy(), sets["size"].to_numpy()
+    member = entries["member"].to_numpy()
+    members, lengths = np.unique(member, return_counts=True)
+    listed = np.searchsorted(ids, entries["id"].to_numpy()).astype(np.int32)[np.argsort(member)]
+    yield pa.record_batch(
         {
-            "block": [entries["block"][0]],
+            "block": [bundles["block"][0]],
             "id": [ids],
             "smallest": [sizes.min()],
             "largest": [sizes.max()],
-            "sets": [pack(sizes, busy, split, members, lengths, listed)],
+            "sets": [compress(sets.select(["size", "busy"]))],
+            "members": [compress(pa.table({"member": members, "length": lengths}))],
+            "listed": [compress(pa.table({"set": listed}))],
         }
     )
 
@@ -46,51 +47,53 @@ class _Sets:
 
     def __init__(self, tile: pa.StructScalar, role: str) -> None:
         self.ids = tile[f"{role}_id"].values.to_numpy()
-        arrays = unpack(tile[f"{role}_sets"])
-        self.sizes, self.busy, self.split, self.members, self.lengths, self.listed = arrays
+        self.sizes, self.busy, self.members, self.lengths, self.listed = (
+            column.to_numpy()
+            for name in ("sets", "members", "listed")
+            for column in decompress(tile[f"{role}_{name}"]).columns
+        )
 
 
 def count_tile(
     tile: pa.StructScalar, min_shared: int, min_similarity: float, top: int | None, spanning: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The sparse product of a tile's anchor sets with its partner sets.
-
-    For an anchor whose members are all in this tile, only partners that pass the limits come
-    back; a split anchor returns partial counts.
-    """
+    """The pairs within the limits, from the sparse product of a tile's anchors and partners."""
     anchors, partners = _Sets(tile, "anchor"), _Sets(tile, "partner")
-    needed = np.where(anchors.split, 1, min_shared - np.bitwise_count(anchors.busy).astype(int))
+    needed = min_shared - np.bitwise_count(anchors.busy).astype(int)
     for anchor, partner, counted in _strips(anchors, partners, needed):
+        shared = counted + np.bitwise_count(anchors.busy[anchor] & partners.busy[partner])
+        similarity = shared / (anchors.sizes[anchor] + partners.sizes[partner] - shared)
         pairs = {
             "anchor": anchors.ids[anchor],
             "partner": partners.ids[partner],
-            "counted": counted,
-            "busy": np.bitwise_count(anchors.busy[anchor] & partners.busy[partner]).astype(int),
-            "sizes": anchors.sizes[anchor] + partners.sizes[partner],
+            "shared": shared,
+            "similarity": similarity,
         }
-        shared = counted + pairs["busy"]
-        similarity = shared / (pairs["sizes"] - shared)
-        split, distinct = anchors.split[anchor], pairs["anchor"] != pairs["partner"]
-        passing = np.flatnonzero(
-            distinct & ~split & (shared >= min_shared) & (similarity >= min_similarity)
-        )
+        distinct = pairs["anchor"] != pairs["partner"]
+        kept = np.flatnonzero(distinct & (shared >= min_shared) & (similarity >= min_similarity))
         if top is not None:
-            passing = passing[_best(anchor[passing], similarity[passing], top)]
+            kept = kept[_best(anchor[kept], similarity[kept], top)]
         if spanning:
-            passing = passing[_spanning(anchor[passing], partner[passing])]
-        kept = np.concatenate([passing, np.flatnonzero(distinct & split)])
+            kept = kept[_spanning(anchor[kept], partner[kept])]
         if len(kept):
             yield pa.record_batch({name: values[kept] for name, values in pairs.items()})
 
 
+def best_pairs(pairs: Iterable[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
+    """Each anchor's `top` most similar partners over many tiles, lowest id first on a tie."""
+    best = None
+    for found in gathered(pairs):
+        held = (found if best is None else pa.concat_tables([best, found])).sort_by("partner")
+        best = held.take(_best(held["anchor"].to_numpy(), held["similarity"].to_numpy(), top))
+    if best is not None:
+        yield from best.to_batches(_STRIP)
+
+
 def _strips(
     anchors: _Sets, partners: _Sets, needed: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The cells with their anchor's `needed` count as sorted (anchor, partner, count), in parts."""
-    rows = np.minimum(np.searchsorted(partners.members, anchors.members), len(partners.members) - 1)
-    row = np.where(partners.members[rows] == anchors.members, rows, -1)[anchors.listed]
-    anchor = np.repeat(np.arange(len(anchors.ids)), anchors.lengths)
-    anchor, row = anchor[row >= 0], row[row >= 0]
+    anchor, row = _matches(anchors, partners)
     if not len(row):
         return
     length, end = partners.lengths[row], np.cumsum(partners.lengths)[row]
@@ -108,6 +111,16 @@ def _strips(
         yield *np.divmod(cells[enough], width), counts[enough]
 
 
+def _matches(anchors: _Sets, partners: _Sets) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted (anchor, place among the partners' members), for the members on both sides."""
+    rows = np.minimum(np.searchsorted(partners.members, anchors.members), len(partners.members) - 1)
+    found = partners.members[rows] == anchors.members
+    matches = anchors.listed[np.repeat(found, anchors.lengths)].astype(np.int64) << 32
+    matches |= np.repeat(rows[found], anchors.lengths[found])
+    matches.sort()
+    return matches >> 32, matches & 0xFFFFFFFF
+
+
 def _best(groups: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
     """The positions of each group's `top` highest scores, the earliest on a tie."""
     order = np.lexsort((-scores, groups))

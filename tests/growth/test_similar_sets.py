@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from reeltally.analytics.audiences import most_similar
 from reeltally.operators.overlap import set_overlaps
+from reeltally.storage import scratch
 from tests.support import bag, rows, shuffled_rows
 
 
@@ -12,3 +14,35 @@ def test_a_wide_grid_shuffles_only_each_tiles_best_partners(spark):
     assert shuffled_rows(found) <= 60 * 10
     lowest = found.groupBy("anchor", "shared").agg(F.min("partner"))
     assert rows(lowest) == bag(*((at, 100, at // 20 * 20 + (at % 20 == 0)) for at in range(60)))
+
+
+def test_the_best_partners_are_kept_across_a_run_of_tiles(spark):
+    memberships = spark.range(1_800).selectExpr("id % 200 AS id", "id div 200 AS member")
+    found = set_overlaps(memberships, 5, top=2, additions_per_tile=500)
+    assert shuffled_rows(found) <= 200 * 2 * max(2, spark.sparkContext.defaultParallelism // 2)
+    lowest = {at: [other for other in range(3) if other != at][:2] for at in range(200)}
+    assert rows(found) == bag(*((at, other, 9, 1.0) for at in lowest for other in lowest[at]))
+
+
+def test_all_steps_together_shuffle_fewer_rows_than_there_are_ratings(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled, store = [], scratch._store
+
+    def counting_store(frame, *where):
+        shuffled.append(shuffled_rows(frame))
+        return store(frame, *where)
+
+    monkeypatch.setattr(scratch, "_store", counting_store)
+    ratings = spark.range(40_000).selectExpr(
+        "id div 200 AS movie_id", "id div 200 + id % 200 AS user_id", "3D AS rating"
+    )
+    found = most_similar(ratings, top=1)
+    assert shuffled_rows(found) + sum(shuffled) < 40_000
+    assert rows(found) == bag(*((at, 1, abs(at - 1), 199, 199 / 201) for at in range(200)))
+
+
+def test_a_large_set_keeps_its_size_when_few_members_link_it(spark):
+    large = spark.range(300_000).selectExpr("1L AS id", "id AS member")
+    small = spark.range(-5, 30).selectExpr("2L AS id", "id AS member")
+    found = set_overlaps(large.union(small), 5, top=1)
+    assert rows(found) == bag((1, 2, 30, 30 / 300_005), (2, 1, 30, 30 / 300_005))
